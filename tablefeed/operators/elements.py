@@ -135,3 +135,40 @@ def read_json_array(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     elements = element_rows(parsed).select("archive_path", "member_idx", "pos", "element", "kind")
     not_arrays = member_rows(parsed).where(F.col("reason").isin(jsontext.NOT_JSON, jsontext.NOT_ARRAY))
     return elements, not_arrays
+
+
+CHECK_FIELDS = [
+    T.StructField("reason", T.StringType()),
+    T.StructField("elements", T.IntegerType()),
+    T.StructField("objects", T.IntegerType()),
+]
+
+
+def check_members(members: DataFrame) -> DataFrame:
+    """Each member's check only: reason, top-level elements and object elements.
+
+    Lighter than :func:`parse_members` when element rows are not needed; works
+    on streaming DataFrames too.
+    """
+    ship_package(members.sparkSession)
+    passed = [f for f in members.schema.fields if f.name != "content"]
+    out_schema = T.StructType(passed + CHECK_FIELDS)
+    pass_names = [f.name for f in passed]
+
+    def check(batches):
+        from pyspark.sql.pandas.types import to_arrow_schema
+
+        arrow_schema = to_arrow_schema(out_schema)
+        for batch in batches:
+            index = batch.schema.get_field_index
+            reasons, counts, objects = [], [], []
+            for text in batch.column(index("content")).to_pylist():
+                reason, spans, _ = jsontext.classify(text)
+                reasons.append(reason)
+                counts.append(len(spans))
+                objects.append(sum(1 for start, _ in spans if text[start] == "{"))
+            arrays = [batch.column(index(n)) for n in pass_names]
+            arrays += [pa.array(reasons, pa.string()), pa.array(counts, pa.int32()), pa.array(objects, pa.int32())]
+            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+
+    return members.mapInArrow(check, out_schema)
