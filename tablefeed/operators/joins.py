@@ -39,6 +39,7 @@ class Arm:
     links: DataFrame
     relation: DataFrame
     config_column: str
+    broadcast: bool | None = None  # None: check the relation's size when joining
 
     @property
     def attributes(self) -> list[str]:
@@ -48,7 +49,10 @@ class Arm:
 def arm_entries(arm: Arm, tag: str) -> DataFrame:
     """Per root key, one entry per (bridge row, matching relation row); a bridge
     row without a match keeps its config id with NULL attributes."""
-    rel = broadcast_if_small(arm.relation)
+    if arm.broadcast is None:
+        rel = broadcast_if_small(arm.relation)
+    else:
+        rel = F.broadcast(arm.relation) if arm.broadcast else arm.relation
     joined = arm.links.join(rel, arm.links["config_key"] == rel["rel_key"], "left")
     return joined.select(
         F.col("link_key").alias(tag),

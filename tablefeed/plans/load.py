@@ -56,7 +56,10 @@ class FeedLoad:
             rt.table_name_of(F.col("member_name")).alias("table_name"),
             "content",
         )
-        parsed = el.parse_members(loadable, element_text=element_text)
+        # Spread members over tasks before the Python splitter runs, so a few
+        # large input files do not leave the parsing to a few tasks.
+        spread = loadable.repartition(spark.sparkContext.defaultParallelism * 2, "archive_path", "member_idx")
+        parsed = el.parse_members(spread, element_text=element_text)
         path = f"{self.work_dir}/parsed"
         parsed.write.mode("errorifexists").parquet(path)
         self.parsed = spark.read.parquet(path)
@@ -180,9 +183,9 @@ class FeedLoad:
         """Write every staging table, quarantined members, rejected elements and
         dropped keys under ``path``. Staging tables go to
         ``path/tables/dataset=<d>/release=<r>/table_name=<T>``."""
-        self.staging_frame().write.mode("errorifexists").partitionBy("dataset", "release", "table_name").parquet(
-            f"{path}/tables"
-        )
+        parts = ["dataset", "release", "table_name"]
+        frame = self.staging_frame().hint("rebalance", *parts)
+        frame.write.mode("errorifexists").partitionBy(*parts).parquet(f"{path}/tables")
         self.quarantine.write.mode("errorifexists").parquet(f"{path}/quarantine")
         self.rejects.write.mode("errorifexists").parquet(f"{path}/rejects")
         self.dropped_keys.write.mode("errorifexists").parquet(f"{path}/dropped_keys")

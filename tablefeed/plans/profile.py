@@ -74,7 +74,8 @@ def null_profile(wide: DataFrame) -> DataFrame:
 def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """A reproducible Bernoulli sample: a row is kept when the hash of its values
     and ``seed`` falls below ``fraction``, whatever the partitioning."""
-    unit = (F.xxhash64(*[F.col(c) for c in df.columns], F.lit(seed)) & F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
+    bits = F.xxhash64(*[F.col(c) for c in df.columns], F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))
+    unit = bits / F.lit(float(1 << 53))
     return df.where(unit < F.lit(fraction))
 
 

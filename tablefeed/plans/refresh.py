@@ -105,7 +105,7 @@ def live_vehicle_data(spark: SparkSession, wh: zones.Warehouse, dataset: str, ba
             links = links.unionByName(p)
     else:
         links = spark.createDataFrame([], "bridge string, vehicle_id string, config_id string")
-    return VehicleData(base.vehicles, links, base.relations)
+    return VehicleData(base.vehicles, links, base.relations, base._sized)
 
 
 def run_release(

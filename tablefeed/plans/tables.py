@@ -122,16 +122,34 @@ def register_plain(spark: SparkSession, db: str, table: str, data: str, from_dir
     )
 
 
+def register_zone_folder(spark: SparkSession, db: str, data: str) -> str:
+    """Register a zone folder once as an external table partitioned by
+    ``table_name`` (schema given, so no file is read); returns its name.
+    Feed tables are views over it."""
+    import hashlib
+
+    name = "zone_" + hashlib.sha1(data.encode("utf-8")).hexdigest()[:16]
+    full = qualified(db, name)
+    if not spark.catalog.tableExists(full):
+        props = _properties(**{KIND: "zone", DATA: data})
+        spark.sql(
+            f"CREATE TABLE {full} (from_dir STRING, header BOOLEAN, row ARRAY<STRING>, table_name STRING) "
+            f"USING parquet PARTITIONED BY (table_name) LOCATION {_literal(data)} TBLPROPERTIES ({props})"
+        )
+        spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
+    return name
+
+
 def register_feed(
-    spark: SparkSession, db: str, table: str, data: str, columns: list[str], from_dir: str, where: str = ""
+    spark: SparkSession, db: str, table: str, data: str, columns: list[str], from_dir: str, zone: str | None = None
 ) -> None:
-    """Name one partition of a zone folder as a table with string columns."""
+    """Name one table of a zone folder as a view with string columns."""
+    zone = zone or register_zone_folder(spark, db, data)
     props = _properties(**{KIND: "table", DATA: data, PART: table, NAME: table, FROM_DIR: from_dir})
     select = ", ".join(f"row[{i}] AS {quote(c)}" for i, c in enumerate(columns)) or "NULL AS `_`"
-    cond = f"table_name = {_literal(table)} AND NOT header" + (f" AND {where}" if where else "")
     spark.sql(
         f"CREATE OR REPLACE VIEW {qualified(db, table)} TBLPROPERTIES ({props}) "
-        f"AS SELECT {select} FROM parquet.{quote(data)} WHERE {cond}"
+        f"AS SELECT {select} FROM {qualified(db, zone)} WHERE table_name = {_literal(table)} AND NOT header"
     )
 
 

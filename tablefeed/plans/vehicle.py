@@ -8,7 +8,7 @@ without building it.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +30,7 @@ class VehicleData:
     vehicles: DataFrame
     links: DataFrame
     relations: dict[str, DataFrame]
+    _sized: dict = field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "VehicleData":
@@ -53,7 +54,9 @@ class VehicleData:
         key = (lambda c: F.col(c).cast("string")) if as_text else F.col
         links = self.bridge(spec).select(key("vehicle_id").alias("link_key"), key("config_id").alias("config_key"))
         rel = self.relation(spec).select(key("id").alias("rel_key"), *[F.col(src).alias(dst) for dst, src in spec.attributes])
-        return Arm(links, rel, spec.config_column)
+        if spec.bridge not in self._sized:
+            self._sized[spec.bridge] = _is_small(self.relation(spec))
+        return Arm(links, rel, spec.config_column, broadcast=self._sized[spec.bridge])
 
     def relation_ids(self) -> DataFrame:
         """``(bridge, id, copies)``: every configuration id of each bridge's relation
@@ -68,6 +71,13 @@ class VehicleData:
         return out
 
 
+def _is_small(df: DataFrame, max_rows: int | None = None) -> bool:
+    from tablefeed.session import BROADCAST_ROWS
+
+    limit = max_rows or BROADCAST_ROWS
+    return df.limit(limit + 1).count() <= limit
+
+
 def root_frame(vehicles: DataFrame) -> DataFrame:
     """The root columns of the wide table, renamed and in order."""
     return vehicles.select(*[F.col(src).alias(dst) for dst, src in presets.ROOT_COLUMNS])

@@ -74,7 +74,7 @@ def zone_frame(rows: DataFrame, headers: DataFrame) -> DataFrame:
 def write_zone(spark: SparkSession, frame: DataFrame, db: str) -> str:
     """Write a zone frame into a fresh folder of ``db``; returns the folder."""
     data = f"{tb.database_location(spark, db).rstrip('/')}/zone-{uuid.uuid4().hex[:16]}"
-    frame.write.mode("errorifexists").partitionBy("table_name").parquet(data)
+    frame.hint("rebalance", "table_name").write.mode("errorifexists").partitionBy("table_name").parquet(data)
     return data
 
 
@@ -89,13 +89,34 @@ def headers_of(spark: SparkSession, data: str) -> list[FeedTable]:
     return sorted((FeedTable(h["table_name"], list(h["row"]), h["from_dir"]) for h in heads), key=lambda t: t.table_name)
 
 
+# Feed tables of the databases this process has listed or changed. The catalog
+# stays the source of truth; every change made here updates both, so a refresh
+# does not list the catalog again after each step.
+_KNOWN: dict[tuple[str, str], dict[str, tb.TableInfo]] = {}
+
+
+def _known(spark: SparkSession, db: str) -> dict[str, tb.TableInfo]:
+    key = (spark.sparkContext.applicationId, db.lower())
+    if key not in _KNOWN:
+        _KNOWN[key] = {i.part.lower(): i for i in tb.managed_tables(spark, db) if i.is_feed}
+    return _KNOWN[key]
+
+
 def register_zone(spark: SparkSession, db: str, data: str, feed: list[FeedTable]) -> None:
+    known = _known(spark, db)
+    zone = tb.register_zone_folder(spark, db, data) if feed else None
     for t in feed:
-        tb.register_feed(spark, db, t.table_name, data, t.columns, t.from_dir)
+        tb.register_feed(spark, db, t.table_name, data, t.columns, t.from_dir, zone)
+        known[t.table_name.lower()] = tb.TableInfo(t.table_name, data, t.table_name, t.from_dir, list(t.columns))
+
+
+def drop_feed_table(spark: SparkSession, db: str, table_name: str) -> None:
+    spark.sql(f"DROP VIEW IF EXISTS {tb.qualified(db, table_name)}")
+    _known(spark, db).pop(table_name.lower(), None)
 
 
 def feed_tables(spark: SparkSession, db: str) -> list[tb.TableInfo]:
-    return [i for i in tb.managed_tables(spark, db) if i.is_feed]
+    return sorted(_known(spark, db).values(), key=lambda i: i.name)
 
 
 def zone_rows(spark: SparkSession, db: str, with_headers: bool = False) -> DataFrame:
@@ -194,7 +215,7 @@ def restore_snapshot(spark: SparkSession, wh: Warehouse, dataset: str, yyyymmdd:
     keep = {i.part.lower() for i in restored}
     for info in feed_tables(spark, live):
         if info.part.lower() not in keep:
-            spark.sql(f"DROP VIEW IF EXISTS {tb.qualified(live, info.part)}")
+            drop_feed_table(spark, live, info.part)
 
 
 def live_rows(spark: SparkSession, db: str) -> DataFrame:

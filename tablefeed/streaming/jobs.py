@@ -25,9 +25,14 @@ LATE_DAYS = 7
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
     """A table's Parquet files as a stream, ``files_per_batch`` files per micro-batch."""
-    path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    schema = spark.read.parquet(path).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    folder = data_dir.rstrip("/")
+    schema = spark.read.parquet(f"{folder}/{name}.parquet").schema
+    return (
+        spark.readStream.schema(schema)
+        .option("pathGlobFilter", f"{name}.parquet")
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(folder)
+    )
 
 
 def release_midnight(archive_path):
