@@ -23,7 +23,7 @@ from tablefeed.operators.joins import left_join as plain_left_join
 from tablefeed.plans import history, profile, refresh, zones
 from tablefeed.plans import tables as tb
 from tablefeed.plans.load import FeedLoad, load_chunked
-from tablefeed.plans.vehicle import VehicleData, build_full_vehicle as wide_build, root_frame, vehicle_fanout as fanout
+from tablefeed.plans.vehicle import VEHICLE_FANOUT_SQL, VehicleData, build_full_vehicle as wide_build, root_frame, vehicle_fanout as fanout
 from tablefeed.session import new_work_dir
 from tablefeed.sources import archives as ar
 
@@ -412,3 +412,47 @@ def publish_table(spark: SparkSession, data_dir: str) -> DataFrame:
     tb.replace_table(spark, wide_build(vehicle_data(spark, data_dir)), staging, presets.WIDE_TABLE)
     tb.publish_table(spark, tb.qualified(staging, presets.WIDE_TABLE), live, presets.WIDE_TABLE)
     return spark.table(tb.qualified(live, presets.WIDE_TABLE))
+
+
+# SQL (DuckDB) over the input tables stating what the jobs above return.
+PROJECT_COLUMNS_SQL = """
+SELECT vehicle_id AS VEHICLEID, base_vehicle_id AS BASE_VEHICLE_ID, sub_model_id AS SUB_MODEL_ID,
+       region_id AS REGION_ID, make_id AS MAKE_ID, model_id AS MODEL_ID, year_id AS YEAR_ID,
+       make AS MAKE, model AS MODEL, year AS YEAR, sub_model AS SUB_MODEL, region AS REGION
+FROM vehicles
+"""
+
+LEFT_JOIN_SQL = """
+SELECT v.vehicle_id, v.make, l.link_id, l.bridge, l.config_id
+FROM vehicles v LEFT JOIN vehicle_links l ON l.vehicle_id = v.vehicle_id
+"""
+
+BRIDGE_LOOKUP_SQL = (
+    "SELECT v.vehicle_id AS VEHICLEID, b.config_id AS ENGINECONFIGID, "
+    + ", ".join(f"e.{src} AS {dst}" for dst, src in presets.arm("VehicleToEngineConfig").attributes)
+    + " FROM vehicles v"
+    " LEFT JOIN (SELECT * FROM vehicle_links WHERE bridge = 'VehicleToEngineConfig') b ON b.vehicle_id = v.vehicle_id"
+    " LEFT JOIN engine_configs e ON e.id = b.config_id"
+)
+
+DENORMALIZE_SQL = """
+SELECT v.vehicle_id AS VEHICLEID,
+       d.config_id AS DRIVETYPEID, dc.code AS DRIVE_TYPE,
+       b.config_id AS BRAKECONFIGID, bc.brake_system AS BRAKE_SYSTEM, bc.brake_abs AS BRAKE_ABS,
+       t.config_id AS TRANSMISSIONID, tc.transmission_type AS TRANSMISSION_TYPE,
+       tc.transmission_num_speeds AS TRANSMISSION_NUM_SPEEDS
+FROM vehicles v
+LEFT JOIN (SELECT * FROM vehicle_links WHERE bridge = 'VehicleToDriveType') d ON d.vehicle_id = v.vehicle_id
+LEFT JOIN (SELECT * FROM code_configs WHERE arm = 'drive') dc ON dc.id = d.config_id
+LEFT JOIN (SELECT * FROM vehicle_links WHERE bridge = 'VehicleToBrakeConfig') b ON b.vehicle_id = v.vehicle_id
+LEFT JOIN brake_configs bc ON bc.id = b.config_id
+LEFT JOIN (SELECT * FROM vehicle_links WHERE bridge = 'VehicleToTransmission') t ON t.vehicle_id = v.vehicle_id
+LEFT JOIN transmissions tc ON tc.id = t.config_id
+"""
+
+DISTINCT_ROWS_SQL = "SELECT DISTINCT link_id, bridge, vehicle_id, config_id, source FROM vehicle_links"
+
+APPROX_FULL_VEHICLE_ROWS_SQL = (
+    "WITH f AS (" + VEHICLE_FANOUT_SQL + ") SELECT v.make_id, CAST(sum(f.wide_rows) AS DOUBLE) AS rows_estimate "
+    "FROM f JOIN vehicles v ON v.vehicle_id = f.vehicle_id GROUP BY v.make_id"
+)

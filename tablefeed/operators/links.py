@@ -156,3 +156,90 @@ def config_heavy_hitters(data: VehicleData, share: float = 0.05) -> DataFrame:
         "bridge", "config_id", (F.col("n") / F.col("total")).cast("double").alias("share_estimate")
     )
     return shares.where(F.col("share_estimate") >= share)
+
+
+# SQL (DuckDB) over the input tables stating what the checks above return.
+RELATION_IDS_SQL = """
+    SELECT 'VehicleToBedConfig' AS bridge, id FROM bed_configs
+    UNION ALL SELECT 'VehicleToBodyStyleConfig', id FROM body_style_configs
+    UNION ALL SELECT 'VehicleToBrakeConfig', id FROM brake_configs
+    UNION ALL SELECT 'VehicleToEngineConfig', id FROM engine_configs
+    UNION ALL SELECT 'VehicleToSpringTypeConfig', id FROM spring_configs
+    UNION ALL SELECT 'VehicleToTransmission', id FROM transmissions
+    UNION ALL SELECT 'VehicleToDriveType', id FROM code_configs WHERE arm = 'drive'
+    UNION ALL SELECT 'VehicleToMfrBodyCode', id FROM code_configs WHERE arm = 'mfr_body_code'
+    UNION ALL SELECT 'VehicleToWheelBase', id FROM code_configs WHERE arm = 'wheel_base'
+    UNION ALL SELECT 'VehicleToSteeringConfig', id FROM code_configs WHERE arm = 'steering'
+"""
+
+ORPHAN_CONFIG_LINKS_SQL = f"""
+WITH rel AS ({RELATION_IDS_SQL})
+SELECT l.bridge, l.config_id, count(*) AS links, count(DISTINCT l.vehicle_id) AS vehicles
+FROM vehicle_links l
+WHERE l.config_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM rel r WHERE r.bridge = l.bridge AND r.id = l.config_id)
+GROUP BY l.bridge, l.config_id
+"""
+
+DANGLING_VEHICLE_LINKS_SQL = """
+SELECT l.bridge,
+       count(*) AS links,
+       count(*) FILTER (WHERE l.vehicle_id IS NULL) AS null_vehicle_links,
+       count(*) FILTER (WHERE l.vehicle_id IS NOT NULL AND v.vehicle_id IS NULL) AS dangling_links,
+       count(DISTINCT CASE WHEN l.vehicle_id IS NOT NULL AND v.vehicle_id IS NULL THEN l.vehicle_id END) AS dangling_vehicles
+FROM vehicle_links l
+LEFT JOIN (SELECT DISTINCT vehicle_id FROM vehicles) v ON v.vehicle_id = l.vehicle_id
+GROUP BY l.bridge
+"""
+
+DUPLICATE_LINKS_SQL = """
+SELECT link_id, bridge, vehicle_id, config_id, source, count(*) AS copies
+FROM vehicle_links
+GROUP BY link_id, bridge, vehicle_id, config_id, source
+HAVING count(*) > 1
+"""
+
+ARM_COVERAGE_SQL = f"""
+WITH rel AS ({RELATION_IDS_SQL}),
+known AS (SELECT DISTINCT vehicle_id FROM vehicles WHERE vehicle_id IS NOT NULL),
+ids AS (SELECT DISTINCT bridge, id FROM rel WHERE id IS NOT NULL),
+per_vehicle AS (
+    SELECT l.bridge, l.vehicle_id, max(CASE WHEN i.id IS NOT NULL THEN 1 ELSE 0 END) AS resolved
+    FROM vehicle_links l JOIN known k ON k.vehicle_id = l.vehicle_id
+    LEFT JOIN ids i ON i.bridge = l.bridge AND i.id = l.config_id
+    GROUP BY l.bridge, l.vehicle_id),
+per_bridge AS (SELECT bridge, count(*) AS linked, sum(resolved) AS resolved FROM per_vehicle GROUP BY bridge),
+total AS (SELECT count(*) AS vehicles FROM vehicles)
+SELECT b.bridge, t.vehicles,
+       coalesce(p.linked, 0) AS linked, coalesce(p.resolved, 0) AS resolved,
+       coalesce(p.linked, 0) / t.vehicles AS linked_share, coalesce(p.resolved, 0) / t.vehicles AS resolved_share
+FROM (SELECT DISTINCT bridge FROM vehicle_links) b CROSS JOIN total t
+LEFT JOIN per_bridge p ON p.bridge = b.bridge
+"""
+
+TOP_CONFIGS_PER_ARM_SQL = """
+WITH counts AS (
+    SELECT l.bridge, l.config_id, count(DISTINCT l.vehicle_id) AS vehicles
+    FROM vehicle_links l JOIN (SELECT DISTINCT vehicle_id FROM vehicles) v ON v.vehicle_id = l.vehicle_id
+    WHERE l.config_id IS NOT NULL
+    GROUP BY l.bridge, l.config_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY bridge ORDER BY vehicles DESC, config_id) AS rk FROM counts)
+SELECT bridge, CAST(rk AS INTEGER) AS rank, config_id, vehicles FROM ranked WHERE rk <= 5
+"""
+
+VEHICLE_CONFIG_LISTS_SQL = "SELECT v.vehicle_id, " + ", ".join(
+    f"coalesce(list_sort(list_distinct(list(l.config_id) FILTER (WHERE l.bridge = '{a.bridge}' AND l.config_id IS NOT NULL))),"
+    f" CAST([] AS BIGINT[])) AS {a.list_column}"
+    for a in presets.ARMS
+) + " FROM vehicles v LEFT JOIN vehicle_links l ON l.vehicle_id = v.vehicle_id GROUP BY v.vehicle_id"
+
+VEHICLES_PER_CONFIG_SQL = f"""
+WITH rel AS (SELECT DISTINCT bridge, id FROM ({RELATION_IDS_SQL}) WHERE id IS NOT NULL),
+used AS (
+    SELECT l.bridge, l.config_id, count(DISTINCT v.vehicle_id) AS vehicles, min(v.year) AS first_year, max(v.year) AS last_year
+    FROM vehicle_links l JOIN vehicles v ON v.vehicle_id = l.vehicle_id
+    GROUP BY l.bridge, l.config_id)
+SELECT r.bridge, r.id AS config_id, coalesce(u.vehicles, 0) AS vehicles,
+       CAST(u.first_year AS INTEGER) AS first_year, CAST(u.last_year AS INTEGER) AS last_year
+FROM rel r LEFT JOIN used u ON u.bridge = r.bridge AND u.config_id = r.id
+"""

@@ -296,3 +296,14 @@ def merge_with_journal(load: FeedLoad, state_dir: str) -> DataFrame:
     if not state["table"]:
         return spark.createDataFrame([], "dataset string, table_name string, key_value string, column_name string, value string, from_dir string")
     return keyed_columns(spark.read.parquet(state["table"]))
+
+
+# SQL (DuckDB) over the input tables stating what duplicate_members returns.
+DUPLICATE_MEMBERS_SQL = """
+WITH j AS (SELECT * FROM feed_members WHERE content IS NOT NULL AND lower(member_name) LIKE '%.json'),
+f AS (
+    SELECT *, first_value(archive_path) OVER w AS first_archive_path, first_value(member_idx) OVER w AS first_member_idx
+    FROM j WINDOW w AS (PARTITION BY content ORDER BY archive_path, member_idx))
+SELECT archive_path, member_idx, member_name, first_archive_path, first_member_idx
+FROM f WHERE NOT (archive_path = first_archive_path AND member_idx = first_member_idx)
+"""

@@ -144,3 +144,48 @@ def full_vehicle_diff(old: DataFrame, new: DataFrame, key: str = "VEHICLEID") ->
     return per_vehicle.where((F.col("added") > 0) | (F.col("removed") > 0)).select(
         F.col(key).alias("vehicle_id"), *[F.col(c).cast("long").alias(c) for c in ("old_rows", "new_rows", "added", "removed")]
     )
+
+
+# SQL (DuckDB) over the input tables stating what the functions above return.
+VEHICLE_FANOUT_SQL = """
+WITH rel AS (
+    SELECT 'VehicleToBedConfig' AS bridge, id FROM bed_configs
+    UNION ALL SELECT 'VehicleToBodyStyleConfig', id FROM body_style_configs
+    UNION ALL SELECT 'VehicleToBrakeConfig', id FROM brake_configs
+    UNION ALL SELECT 'VehicleToEngineConfig', id FROM engine_configs
+    UNION ALL SELECT 'VehicleToSpringTypeConfig', id FROM spring_configs
+    UNION ALL SELECT 'VehicleToTransmission', id FROM transmissions
+    UNION ALL SELECT 'VehicleToDriveType', id FROM code_configs WHERE arm = 'drive'
+    UNION ALL SELECT 'VehicleToMfrBodyCode', id FROM code_configs WHERE arm = 'mfr_body_code'
+    UNION ALL SELECT 'VehicleToWheelBase', id FROM code_configs WHERE arm = 'wheel_base'
+    UNION ALL SELECT 'VehicleToSteeringConfig', id FROM code_configs WHERE arm = 'steering'),
+copies AS (SELECT bridge, id, count(*) AS n FROM rel WHERE id IS NOT NULL GROUP BY bridge, id),
+entries AS (
+    SELECT l.vehicle_id, l.bridge, sum(greatest(1, coalesce(c.n, 0))) AS e
+    FROM vehicle_links l LEFT JOIN copies c ON c.bridge = l.bridge AND c.id = l.config_id
+    WHERE l.vehicle_id IS NOT NULL
+    GROUP BY l.vehicle_id, l.bridge)
+SELECT v.vehicle_id, CAST(coalesce(product(greatest(1, e.e)), 1) AS BIGINT) AS wide_rows
+FROM vehicles v LEFT JOIN entries e ON e.vehicle_id = v.vehicle_id
+GROUP BY v.vehicle_id
+"""
+
+
+def _wide_sql() -> str:
+    """The wide table as a plain left-deep chain of left joins (root, then each
+    bridge, then its relation), in the published column order."""
+    select = [f"r.{src} AS {dst}" for dst, src in presets.ROOT_COLUMNS]
+    joins = []
+    by_column = {}
+    for i, a in enumerate(presets.ARMS):
+        by_column[a.config_column] = f"b{i}.config_id"
+        for dst, src in a.attributes:
+            by_column[dst] = f"d{i}.{src}"
+        rel = a.relation if a.code_arm is None else f"(SELECT * FROM code_configs WHERE arm = '{a.code_arm}')"
+        joins.append(f"LEFT JOIN (SELECT * FROM vehicle_links WHERE bridge = '{a.bridge}') b{i} ON b{i}.vehicle_id = r.vehicle_id")
+        joins.append(f"LEFT JOIN {rel} d{i} ON d{i}.id = b{i}.config_id")
+    select = [s for s in select] + [f"{by_column[c]} AS {c}" for c in presets.FULL_VEHICLE_COLUMNS[len(presets.ROOT_COLUMNS):]]
+    return "SELECT " + ", ".join(select) + " FROM vehicles r " + " ".join(joins)
+
+
+BUILD_FULL_VEHICLE_SQL = _wide_sql()

@@ -172,3 +172,14 @@ def stream_member_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest = MemberIngest(work, archives)
     run_to_end(selected.writeStream.foreachBatch(ingest), f"{work}/checkpoint")
     return ingest.staging_rows(spark)
+
+
+# SQL (DuckDB) over the input tables stating the final result of the streams above.
+STREAM_LATE_MEMBERS_SQL = """
+WITH m AS (SELECT *, strptime(split_part(archive_path, '/', 3), '%Y%m%d') AS midnight FROM feed_members)
+SELECT archive_path, member_idx, member_name,
+       CAST(floor(date_diff('microsecond', midnight, modified_at) / 86400000000.0) AS INTEGER) AS delay_days
+FROM m WHERE modified_at > midnight + INTERVAL 7 DAY
+"""
+
+STREAM_LINK_DEDUP_SQL = "SELECT DISTINCT link_id, bridge, vehicle_id, config_id, source FROM vehicle_links"
