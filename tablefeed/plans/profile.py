@@ -24,11 +24,12 @@ from tablefeed.sources import archives as ar
 TABLE_KEY = rt.TABLE_KEY
 
 # Text patterns a staging value must match for each inferred type, narrowest first.
+# ``\z`` anchors at the very end: ``$`` would also accept a trailing line break.
 TYPE_PATTERNS = (
-    ("bigint", r"^-?(0|[1-9][0-9]*)$"),
-    ("decimal", r"^-?[0-9]+\.[0-9]+$"),
-    ("boolean", r"^(true|false)$"),
-    ("timestamp", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+    ("bigint", r"^-?(0|[1-9][0-9]*)\z"),
+    ("decimal", r"^-?[0-9]+\.[0-9]+\z"),
+    ("boolean", r"^(true|false)\z"),
+    ("timestamp", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
 )
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 

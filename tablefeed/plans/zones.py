@@ -79,7 +79,15 @@ def write_zone(spark: SparkSession, frame: DataFrame, db: str) -> str:
 
 
 def headers_of(spark: SparkSession, data: str) -> list[FeedTable]:
-    """The tables written to a zone folder, from their header rows."""
+    """The tables written to a zone folder, from their header rows (none when
+    the folder was never written, as for a release that loaded nothing)."""
+    from pyarrow import fs
+
+    from tablefeed.sources.archives import filesystem
+
+    filesys, base = filesystem(data)
+    if filesys.get_file_info(base).type == fs.FileType.NotFound:
+        return []
     heads = (
         spark.read.parquet(data)
         .where(F.col("header"))
