@@ -54,11 +54,7 @@ def arm_entries(arm: Arm, tag: str) -> DataFrame:
     else:
         rel = F.broadcast(arm.relation) if arm.broadcast else arm.relation
     joined = arm.links.join(rel, arm.links["config_key"] == rel["rel_key"], "left")
-    return joined.select(
-        F.col("link_key").alias(tag),
-        F.col("config_key").alias(arm.config_column),
-        *[F.col(c) for c in arm.attributes],
-    )
+    return joined.selectExpr(f"link_key AS `{tag}`", f"config_key AS `{arm.config_column}`", *[f"`{c}`" for c in arm.attributes])
 
 
 def bridge_lookup(root: DataFrame, root_key: str, arm: Arm, tag: str = "__arm0") -> DataFrame:

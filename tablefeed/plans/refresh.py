@@ -74,10 +74,13 @@ def check_dataset(dataset: str) -> str:
     return dataset
 
 
-def stage_release(spark: SparkSession, wh: zones.Warehouse, release: Release, zone_folder: str) -> list[zones.FeedTable]:
-    """Name the staging tables of one release, from its written zone folder."""
+def stage_release(spark: SparkSession, wh: zones.Warehouse, release: Release, zone_folder: str,
+                  feed: list[zones.FeedTable] | None = None) -> list[zones.FeedTable]:
+    """Name the staging tables of one release, from its written zone folder
+    (``feed`` lists them when known; otherwise their header rows are read)."""
     db = wh.ensure(spark, wh.staging(release.dataset))
-    feed = zones.headers_of(spark, zone_folder)
+    if feed is None:
+        feed = zones.headers_of(spark, zone_folder)
     zones.register_zone(spark, db, zone_folder, feed)
     return feed
 
@@ -116,6 +119,7 @@ def run_release(
     load: callable = None,
     vehicle: VehicleData | None = None,
     stop_after: str | None = None,
+    feed: list[zones.FeedTable] | None = None,
 ) -> list[dict]:
     """Apply one release; returns the report rows (one per live table).
 
@@ -132,7 +136,7 @@ def run_release(
     step = journal.get("load")
     if step is None:
         folder = zone_folder if zone_folder is not None else load()
-        feed = stage_release(spark, wh, release, folder)
+        feed = stage_release(spark, wh, release, folder, feed)
         before = sorted(i.part for i in zones.feed_tables(spark, live_db))
         step = journal.done("load", folder=folder, tables=[t.table_name for t in feed], live_before=before)
     if stop_after == "load":
@@ -261,15 +265,33 @@ def replay_releases(
         (r["landing_dir"], r["table_name"]): r["rows"]
         for r in load.rows.groupBy("landing_dir", "table_name").agg(F.count(F.lit(1)).alias("rows")).collect()
     }
-    report = []
+    tables: dict[str, list[zones.FeedTable]] = {}
+    for r in load.winners.select("landing_dir", "table_name", "columns").collect():
+        tables.setdefault(r["landing_dir"], []).append(zones.FeedTable(r["table_name"], list(r["columns"]), r["landing_dir"]))
+
+    def replay(dataset_releases: list[str], dataset: str) -> list[dict]:
+        rows_out = []
+        for landing_dir in dataset_releases:
+            release = Release(dataset, landing_dir)
+            journal = Journal(wh.root, dataset, landing_dir)
+            finished = journal.get("replayed")
+            if finished is None:
+                rows = run_release(spark, wh, release, zone_folder=staging_zone_path(staging_path, landing_dir),
+                                   vehicle=vehicle, feed=sorted(tables.get(landing_dir, []), key=lambda t: t.table_name))
+                finished = journal.done("replayed", rows=rows)
+            rows_out.extend(finished["rows"])
+        return rows_out
+
+    # Datasets share nothing, so their release sequences run side by side;
+    # the releases of one dataset always run one after another.
+    by_dataset: dict[str, list[str]] = {}
     for dataset, landing_dir in releases:
-        release = Release(dataset, landing_dir)
-        journal = Journal(wh.root, dataset, landing_dir)
-        finished = journal.get("replayed")
-        if finished is None:
-            rows = run_release(spark, wh, release, zone_folder=staging_zone_path(staging_path, landing_dir), vehicle=vehicle)
-            finished = journal.done("replayed", rows=rows)
-        report.extend(finished["rows"])
+        by_dataset.setdefault(dataset, []).append(landing_dir)
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(len(by_dataset), 8))) as pool:
+        futures = {ds: pool.submit(replay, dirs, ds) for ds, dirs in by_dataset.items()}
+        report = [row for ds in by_dataset for row in futures[ds].result()]
     out = [
         (r["dataset"], r["landing_dir"], r["table_name"], r["action"], counts.get((r["from_dir"], r["table_name"]), 0), r["from_dir"])
         for r in report

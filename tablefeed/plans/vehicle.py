@@ -43,32 +43,48 @@ class VehicleData:
         """The relation rows of one arm (the arm's slice of the shared code table)."""
         rel = self.relations[spec.relation]
         if spec.code_arm is not None:
-            rel = rel.where(F.col("arm") == spec.code_arm)
+            rel = rel.where(f"arm = '{spec.code_arm}'")
         return rel
 
     def bridge(self, spec: presets.ArmSpec) -> DataFrame:
-        return self.links.where(F.col("bridge") == spec.bridge)
+        return self.links.where(f"bridge = '{spec.bridge}'")
 
     def arm(self, spec: presets.ArmSpec, as_text: bool = False) -> Arm:
-        """The arm's bridge rows and relation, keys as text when ``as_text``."""
-        key = (lambda c: F.col(c).cast("string")) if as_text else F.col
-        links = self.bridge(spec).select(key("vehicle_id").alias("link_key"), key("config_id").alias("config_key"))
-        rel = self.relation(spec).select(key("id").alias("rel_key"), *[F.col(src).alias(dst) for dst, src in spec.attributes])
+        """The arm's bridge rows and relation, keys as text when ``as_text``.
+
+        Projections are given as SQL expression lists, so building the plan of
+        the ten arms costs few calls into the JVM.
+        """
+
+        def key(c: str) -> str:
+            return f"CAST({c} AS STRING)" if as_text else c
+
+        links = self.bridge(spec).selectExpr(f"{key('vehicle_id')} AS link_key", f"{key('config_id')} AS config_key")
+        rel = self.relation(spec).selectExpr(f"{key('id')} AS rel_key", *[f"`{src}` AS `{dst}`" for dst, src in spec.attributes])
         if spec.bridge not in self._sized:
             self._sized[spec.bridge] = _is_small(self.relation(spec))
         return Arm(links, rel, spec.config_column, broadcast=self._sized[spec.bridge])
 
     def relation_ids(self) -> DataFrame:
         """``(bridge, id, copies)``: every configuration id of each bridge's relation
-        with how many relation rows hold it. Relations have a fixed size."""
+        with how many relation rows hold it, from one scan per relation and one
+        aggregation. Relations have a fixed size."""
         parts = []
+        by_relation: dict[str, list[presets.ArmSpec]] = {}
         for spec in presets.ARMS:
-            rel = self.relation(spec).where(F.col("id").isNotNull())
-            parts.append(rel.groupBy(F.lit(spec.bridge).alias("bridge"), "id").agg(F.count(F.lit(1)).alias("copies")))
+            by_relation.setdefault(spec.relation, []).append(spec)
+        for name, specs in by_relation.items():
+            rel = self.relations[name].where(F.col("id").isNotNull())
+            coded = [s for s in specs if s.code_arm is not None]
+            if coded:
+                bridge = F.create_map(*[x for s in coded for x in (F.lit(s.code_arm), F.lit(s.bridge))])[F.col("arm")]
+            else:
+                bridge = F.lit(specs[0].bridge)
+            parts.append(rel.select(bridge.alias("bridge"), "id").where(F.col("bridge").isNotNull()))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return out
+        return out.groupBy("bridge", "id").agg(F.count(F.lit(1)).alias("copies"))
 
 
 def _is_small(df: DataFrame, max_rows: int | None = None) -> bool:
@@ -80,7 +96,7 @@ def _is_small(df: DataFrame, max_rows: int | None = None) -> bool:
 
 def root_frame(vehicles: DataFrame) -> DataFrame:
     """The root columns of the wide table, renamed and in order."""
-    return vehicles.select(*[F.col(src).alias(dst) for dst, src in presets.ROOT_COLUMNS])
+    return vehicles.selectExpr(*[f"`{src}` AS `{dst}`" for dst, src in presets.ROOT_COLUMNS])
 
 
 def build_full_vehicle(data: VehicleData, arms: tuple[presets.ArmSpec, ...] = presets.ARMS,
@@ -94,7 +110,7 @@ def build_full_vehicle(data: VehicleData, arms: tuple[presets.ArmSpec, ...] = pr
     root = root_frame(data.vehicles)
     key = "VEHICLEID"
     if as_text:
-        root = root.withColumn("__root_key", F.col("VEHICLEID").cast("string"))
+        root = root.selectExpr("*", "CAST(VEHICLEID AS STRING) AS __root_key")
         key = "__root_key"
     wide = denormalize(root, key, [data.arm(s, as_text) for s in arms])
     return wide.select(*(columns or presets.wide_columns(arms)))
@@ -104,19 +120,20 @@ def vehicle_fanout(data: VehicleData) -> DataFrame:
     """``(vehicle_id, wide_rows)``: rows each vehicle contributes to the wide table.
 
     Per bridge a link contributes max(1, relation rows with its config id);
-    a vehicle's rows are the product over bridges of max(1, its entries).
-    Links are pre-aggregated per (vehicle, bridge) before the per-vehicle
-    product, so each vehicle's state is at most ten numbers.
+    a vehicle's rows are the product over bridges of max(1, its entries). One
+    aggregation per vehicle keeps ten conditional sums (partial-aggregated in
+    each task before the shuffle); the product is taken on its output, which is
+    already partitioned by vehicle for the join with the vehicle view.
     """
     copies = broadcast_if_small(data.relation_ids().select("bridge", F.col("id").alias("config_id"), "copies"))
     links = data.links.where(F.col("vehicle_id").isNotNull()).select("bridge", "vehicle_id", "config_id")
-    entries = (
-        links.join(copies, ["bridge", "config_id"], "left")
-        .groupBy("vehicle_id", "bridge")
-        .agg(F.sum(F.greatest(F.coalesce("copies", F.lit(0)), F.lit(1))).alias("entries"))
-    )
-    product = F.aggregate(F.collect_list(F.greatest("entries", F.lit(1))), F.lit(1).cast("long"), lambda acc, x: acc * x)
-    per_vehicle = entries.groupBy("vehicle_id").agg(product.alias("wide_rows"))
+    weight = F.greatest(F.coalesce("copies", F.lit(0)), F.lit(1))
+    sums = [F.sum(F.when(F.col("bridge") == a.bridge, weight)).alias(f"e{i}") for i, a in enumerate(presets.ARMS)]
+    per_vehicle = links.join(copies, ["bridge", "config_id"], "left").groupBy("vehicle_id").agg(*sums)
+    product = F.lit(1).cast("long")
+    for i in range(len(presets.ARMS)):
+        product = product * F.coalesce(F.col(f"e{i}"), F.lit(1))
+    per_vehicle = per_vehicle.select("vehicle_id", product.alias("wide_rows"))
     return (
         data.vehicles.select("vehicle_id")
         .join(per_vehicle, "vehicle_id", "left")

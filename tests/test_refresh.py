@@ -185,3 +185,23 @@ def test_replace_append_copy(spark):
     with pytest.raises(Exception):
         tb.replace_table(spark, failing(), db, "C")
     assert spark.table(f"{db}.C").count() == 5
+
+
+def test_replay_matches_history(spark, area):
+    root, wh = area
+    load, path = load_archives(spark, root, ["landing/terms/20240101", "landing/terms/20240131"])
+    releases = [("terms", "landing/terms/20240101"), ("terms", "landing/terms/20240131")]
+    got = {(r["landing_dir"], r["table_name"]): (r["action"], r["rows"], r["from_dir"])
+           for r in refresh.replay_releases(spark, wh, load, path, releases).collect()}
+    assert got == {
+        ("landing/terms/20240101", "A"): ("created", 2, "landing/terms/20240101"),
+        ("landing/terms/20240101", "B"): ("created", 1, "landing/terms/20240101"),
+        ("landing/terms/20240101", "D"): ("created", 1, "landing/terms/20240101"),
+        ("landing/terms/20240131", "A"): ("replaced", 2, "landing/terms/20240131"),
+        ("landing/terms/20240131", "B"): ("kept", 1, "landing/terms/20240101"),
+        ("landing/terms/20240131", "C"): ("created", 1, "landing/terms/20240131"),
+        ("landing/terms/20240131", "D"): ("kept", 1, "landing/terms/20240101"),
+    }
+    again = refresh.replay_releases(spark, wh, load, path, releases).collect()
+    assert len(again) == len(got)
+    assert tb.is_complete(spark, wh.snapshot("terms", "20240131"))
