@@ -58,22 +58,28 @@ def ship_package(spark: SparkSession) -> None:
     folder and added with ``addPyFile``; clusters that install the package on
     every node get the same modules either way.
     """
+    import io
     import os
     import zipfile
 
+    from tablefeed.sources.archives import filesystem
+
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
     package = os.path.dirname(os.path.abspath(__file__))
-    target = f"{shared_dir(spark)}/tablefeed/pkg-{app}-{uuid.uuid4().hex[:8]}.zip"
-    local = target[len("file:"):] if target.startswith("file:") else target
-    os.makedirs(os.path.dirname(local), exist_ok=True)
-    with zipfile.ZipFile(local, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package)))
-    sc.addPyFile(local)
+    target = f"{shared_dir(spark)}/tablefeed/pkg-{app}-{uuid.uuid4().hex[:8]}.zip"
+    filesys, path = filesystem(target)
+    filesys.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with filesys.open_output_stream(path) as out:
+        out.write(buffer.getvalue())
+    sc.addPyFile(target)
     _SHIPPED.add(app)

@@ -140,37 +140,25 @@ def is_loadable(member_name: Column, is_dir: Column) -> Column:
     return F.lower(member_name).endswith(".json") & ~F.coalesce(is_dir, F.lit(False))
 
 
-def expand_archives(spark: SparkSession, root: str, archives: DataFrame) -> DataFrame:
-    """Unpack archives on executors: one row per entry, in archive order.
+ENTRY_SCHEMA = T.StructType([f for f in MEMBER_SCHEMA.fields if f.name != "content"])
 
-    ``archives`` needs ``landing_dir`` and ``archive_path`` (relative to
-    ``root``). ``member_idx`` is the entry's position in the archive's central
-    directory. Only loadable entries are read; their bytes are decoded as
-    UTF-8 and ``content`` is NULL for folders, other files and undecodable text.
-    """
 
-    def unpack(batches):
+def list_entries(spark: SparkSession, root: str, archives: DataFrame) -> DataFrame:
+    """One row per entry of each archive, in archive order, without reading any
+    entry: only each archive's central directory is read. ``member_idx`` is the
+    entry's position in that directory."""
+
+    def entries(batches):
         filesys, base = filesystem(root)
-        out = _Rows(MEMBER_SCHEMA)
+        out = _Rows(ENTRY_SCHEMA)
         for batch in batches:
             for landing_dir, archive_path in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 with filesys.open_input_file(f"{base}/{archive_path}") as raw, zipfile.ZipFile(raw) as archive:
                     for idx, info in enumerate(archive.infolist()):
-                        name = info.filename
-                        is_dir = info.is_dir()
-                        content = None
-                        if not is_dir and name.lower().endswith(".json"):
-                            content = decode_utf8(archive.read(info))
-                        out.add(
-                            landing_dir=landing_dir,
-                            archive_path=archive_path,
-                            member_idx=idx,
-                            member_name=name,
-                            modified_at=dt.datetime(*info.date_time),
-                            is_dir=is_dir,
-                            content=content,
-                        )
-                        if out.size >= MEMBERS_PER_BATCH or out.text >= TEXT_PER_BATCH:
+                        out.add(landing_dir=landing_dir, archive_path=archive_path, member_idx=idx,
+                                member_name=info.filename, modified_at=dt.datetime(*info.date_time),
+                                is_dir=info.is_dir())
+                        if out.size >= 4096:
                             yield out.flush()
         if out.size:
             yield out.flush()
@@ -178,7 +166,58 @@ def expand_archives(spark: SparkSession, root: str, archives: DataFrame) -> Data
     ship_package(spark)
     picked = archives.select("landing_dir", "archive_path")
     parts = max(1, spark.sparkContext.defaultParallelism)
-    return picked.repartition(parts, "archive_path").mapInArrow(unpack, MEMBER_SCHEMA)
+    return picked.repartition(parts, "archive_path").mapInArrow(entries, ENTRY_SCHEMA)
+
+
+def read_entries(spark: SparkSession, root: str, entries: DataFrame) -> DataFrame:
+    """Add ``content`` to archive entries: loadable entries are read and decoded
+    as UTF-8 (NULL when undecodable); others keep NULL and are never opened.
+
+    Entries are spread over tasks by (archive, position), so the members of one
+    large archive are read by many tasks in parallel; each task opens an
+    archive once for all of its entries in a batch.
+    """
+
+    def read(batches):
+        filesys, base = filesystem(root)
+        out = _Rows(MEMBER_SCHEMA)
+        for batch in batches:
+            rows = batch.to_pylist()
+            by_archive: dict[str, list[dict]] = {}
+            for r in rows:
+                by_archive.setdefault(r["archive_path"], []).append(r)
+            for archive_path, wanted in by_archive.items():
+                loadable = [r for r in wanted if not r["is_dir"] and r["member_name"].lower().endswith(".json")]
+                infos = []
+                if loadable:
+                    with filesys.open_input_file(f"{base}/{archive_path}") as raw, zipfile.ZipFile(raw) as archive:
+                        infos = archive.infolist()
+                        for r in loadable:
+                            r["content"] = decode_utf8(archive.read(infos[r["member_idx"]]))
+                            out.add(**r)
+                            if out.size >= MEMBERS_PER_BATCH or out.text >= TEXT_PER_BATCH:
+                                yield out.flush()
+                for r in wanted:
+                    if "content" not in r:
+                        out.add(**r)
+            if out.size:
+                yield out.flush()
+
+    ship_package(spark)
+    parts = max(1, spark.sparkContext.defaultParallelism * 2)
+    spread = entries.select(*[f.name for f in ENTRY_SCHEMA.fields]).repartition(parts, "archive_path", "member_idx")
+    return spread.mapInArrow(read, MEMBER_SCHEMA)
+
+
+def expand_archives(spark: SparkSession, root: str, archives: DataFrame) -> DataFrame:
+    """Unpack archives on executors: one row per entry, in archive order.
+
+    ``archives`` needs ``landing_dir`` and ``archive_path`` (relative to
+    ``root``). The entry list is read first (central directories only); then
+    the loadable entries are read by tasks spread over (archive, position).
+    ``content`` is NULL for folders, other files and undecodable text.
+    """
+    return read_entries(spark, root, list_entries(spark, root, archives))
 
 
 def members_from_table(members: DataFrame, archives: DataFrame) -> DataFrame:
