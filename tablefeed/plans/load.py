@@ -17,7 +17,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefeed.functions import jsontext
 from tablefeed.operators import elements as el
 from tablefeed.operators import routing as rt
 from tablefeed.sources import archives as ar
@@ -248,7 +247,3 @@ def load_chunked(load: FeedLoad) -> DataFrame:
     )
     matched = rt.match_columns(load.elements, feeds)
     return rt.distinct_rows(matched.select(*TABLE_KEY, "row"))
-
-
-def quarantine_reasons() -> tuple[str, ...]:
-    return jsontext.REASONS
