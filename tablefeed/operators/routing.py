@@ -69,18 +69,19 @@ def project_row(columns: Column, keys: Column, vals: Column) -> Column:
     return F.transform(columns, lambda c: F.get(vals, (F.array_position(folded, c) - 1).cast("int")))
 
 
-def match_columns(elements: DataFrame, tables: DataFrame, key: list[str] | None = None) -> DataFrame:
+def match_columns(elements: DataFrame, tables: DataFrame, key: list[str] | None = None, sized: bool = False) -> DataFrame:
     """Project the object elements of each table's members onto its columns.
 
     ``tables`` maps member ``(archive_path, member_idx)`` to its table key and
     ``columns``; it holds one row per member that feeds a table, so it is small
-    (members, not elements) and is broadcast when its size allows. Output: table
-    key, member key, ``pos`` and ``row``, with no de-duplication.
+    (members, not elements) and is broadcast when its size allows (``sized``
+    says the caller has already checked it). Output: table key, member key,
+    ``pos`` and ``row``, with no de-duplication.
     """
     key = key or TABLE_KEY
     feeds = tables.select(*key, *MEMBER_KEY, "columns")
     objects = elements.where(F.col("kind") == "object").select(*MEMBER_KEY, "pos", "keys", "vals")
-    joined = objects.join(broadcast_if_small(feeds), MEMBER_KEY)
+    joined = objects.join(feeds if sized else broadcast_if_small(feeds), MEMBER_KEY)
     return joined.select(*key, *MEMBER_KEY, "pos", project_row(F.col("columns"), F.col("keys"), F.col("vals")).alias("row"))
 
 

@@ -88,16 +88,22 @@ class FeedLoad:
     def schema(self) -> DataFrame:
         return rt.first_record_schema(self.winners)
 
+    @cached_property
+    def small_winners(self) -> DataFrame:
+        """The winners, marked for broadcast when their row count allows
+        (one row per table: members, not elements)."""
+        return broadcast_if_small(self.winners)
+
     @cached_property
     def winning_elements(self) -> DataFrame:
         """Elements of winning members, with their table key and columns."""
-        feeds = self.winners.select(*TABLE_KEY, *MEMBER_KEY, "columns")
-        return self.elements.drop("landing_dir", "table_name").join(broadcast_if_small(feeds), MEMBER_KEY)
+        feeds = self.small_winners.select(*TABLE_KEY, *MEMBER_KEY, "columns")
+        return self.elements.drop("landing_dir", "table_name").join(feeds, MEMBER_KEY)
 
     @cached_property
     def matched(self) -> DataFrame:
         """Every object element of a winning member projected onto its columns."""
-        return rt.match_columns(self.elements, self.winners)
+        return rt.match_columns(self.elements, self.small_winners, sized=True)
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -217,13 +223,27 @@ def members_of_landing(spark: SparkSession, root: str, landing_dirs: list[str])
     return files, selected, members
 
 
-def load_archives(spark: SparkSession, root: str, landing_dirs: list[str], staging_path: str | None = None) -> tuple[FeedLoad, str]:
+def load_archives(spark: SparkSession, root: str, landing_dirs: list[str], staging_path: str | None = None,
+                  warehouse=None) -> tuple[FeedLoad, str]:
     """Load the current archives of ``landing_dirs`` (relative to ``root``) into
-    staging tables written under ``staging_path``. Returns the load and the path."""
+    staging tables written under ``staging_path``. Returns the load and the path.
+
+    With a ``warehouse`` (:class:`tablefeed.plans.zones.Warehouse`) each
+    release's staging tables are also named in its dataset's staging database.
+    """
     _, _, members = members_of_landing(spark, root, landing_dirs)
     load = FeedLoad(spark, members)
     staging_path = staging_path or f"{load.work_dir}/staging"
     load.write_staging(staging_path)
+    if warehouse is not None:
+        from tablefeed.plans import zones
+
+        tables: dict[str, list] = {}
+        for r in load.winners.select("landing_dir", "table_name", "columns").collect():
+            tables.setdefault(r["landing_dir"], []).append(zones.FeedTable(r["table_name"], list(r["columns"]), r["landing_dir"]))
+        for landing_dir, feed in sorted(tables.items()):
+            db = warehouse.ensure(spark, warehouse.staging(landing_dir.rstrip("/").split("/")[-2]))
+            zones.register_zone(spark, db, staging_zone_path(staging_path, landing_dir), sorted(feed, key=lambda t: t.table_name))
     return load, staging_path
 
 
