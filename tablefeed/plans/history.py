@@ -73,25 +73,39 @@ def schema_drift(load: FeedLoad) -> DataFrame:
 
 def release_row_diff(load: FeedLoad) -> DataFrame:
     """Rows each load adds to or removes from a table against the previous load
-    of that table. When the column lists differ, every row of both counts."""
+    of that table. When the column lists differ, every row of both counts.
+
+    Each staging row is read once and sent to the comparisons it takes part
+    in: as the current side of its own load and as the previous side of the
+    next load of that table. One aggregation over (comparison, row) then tells
+    which side holds it; no row is joined against another.
+    """
     produced = with_release(load.winners.select(*TABLE_KEY, "columns"))
-    pairs = _previous(produced, ["columns"]).select(
-        "dataset", "table_name", "landing_dir", "previous_dir", (F.col("columns") == F.col("previous_columns")).alias("same")
-    )
-    pairs = broadcast_if_small(pairs)
-    rows = load.rows
-    current = rows.join(pairs, TABLE_KEY)
-    earlier = rows.withColumnRenamed("landing_dir", "previous_dir").join(pairs, ["table_name", "previous_dir"])
-    key = ["dataset", "table_name", "landing_dir", "previous_dir", "row"]
-    added = current.where(~F.col("same")).select(*key).unionByName(
-        current.where("same").select(*key).join(earlier.where("same").select(*key), key, "left_anti")
-    )
-    removed = earlier.where(~F.col("same")).select(*key).unionByName(
-        earlier.where("same").select(*key).join(current.where("same").select(*key), key, "left_anti")
+    w = Window.partitionBy("dataset", "table_name").orderBy("release", "landing_dir")
+    pairs = produced.select(
+        "dataset", "table_name", "landing_dir",
+        F.lag("landing_dir").over(w).alias("previous_dir"),
+        F.lead("landing_dir").over(w).alias("next_dir"),
+        (F.col("columns") == F.lag("columns").over(w)).alias("same_as_previous"),
+        (F.col("columns") == F.lead("columns").over(w)).alias("same_as_next"),
     )
-    return added.withColumn("change", F.lit("added")).unionByName(removed.withColumn("change", F.lit("removed"))).select(
-        "dataset", "table_name", "landing_dir", "previous_dir", "change", "row"
+    sides = load.rows.join(broadcast_if_small(pairs), TABLE_KEY).select(
+        "dataset", "table_name", "row",
+        F.explode(F.array(
+            F.struct(F.col("landing_dir").alias("cur"), F.col("previous_dir").alias("prev"),
+                     F.lit("cur").alias("side"), F.col("same_as_previous").alias("same")),
+            F.struct(F.col("next_dir").alias("cur"), F.col("landing_dir").alias("prev"),
+                     F.lit("prev").alias("side"), F.col("same_as_next").alias("same")),
+        )).alias("s"),
+    ).where(F.col("s.cur").isNotNull() & F.col("s.prev").isNotNull())
+    held = sides.groupBy("dataset", "table_name", F.col("s.cur").alias("landing_dir"), F.col("s.prev").alias("previous_dir"), "row").agg(
+        F.max(F.col("s.side") == "cur").alias("in_cur"),
+        F.max(F.col("s.side") == "prev").alias("in_prev"),
+        F.first("s.same").alias("same"),
     )
+    change = F.when(F.col("in_cur") & (~F.col("same") | ~F.col("in_prev")), F.array(F.lit("added"))).otherwise(F.array())
+    change = F.concat(change, F.when(F.col("in_prev") & (~F.col("same") | ~F.col("in_cur")), F.array(F.lit("removed"))).otherwise(F.array()))
+    return held.select("dataset", "table_name", "landing_dir", "previous_dir", F.explode(change).alias("change"), "row")
 
 
 def table_delivery_history(load: FeedLoad, dirs: DataFrame) -> DataFrame:
