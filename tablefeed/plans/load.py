@@ -55,10 +55,13 @@ class FeedLoad:
             rt.table_name_of(F.col("member_name")).alias("table_name"),
             "content",
         )
-        # Spread members over tasks before the Python splitter runs, so a few
-        # large input files do not leave the parsing to a few tasks.
-        spread = loadable.repartition(spark.sparkContext.defaultParallelism * 2, "archive_path", "member_idx")
-        parsed = el.parse_members(spread, element_text=element_text)
+        # Spread members over tasks before the Python splitter runs when the
+        # input has fewer partitions than task slots, so a few large input
+        # files do not leave the parsing to a few tasks.
+        slots = spark.sparkContext.defaultParallelism
+        if loadable.rdd.getNumPartitions() < slots:
+            loadable = loadable.repartition(slots * 2, "archive_path", "member_idx")
+        parsed = el.parse_members(loadable, element_text=element_text)
         path = f"{self.work_dir}/parsed"
         parsed.write.mode("errorifexists").parquet(path)
         self.parsed = spark.read.parquet(path)

@@ -128,9 +128,10 @@ class MemberIngest:
 
     Each batch's members are checked and split; their quarantine rows, member
     checks and de-duplicated rows (per member) are written to the batch's
-    folder. The current winners per table are then recomputed from all member
-    checks so far and written as a new generation: a later member replacing the
-    winner replaces that staging table, whichever order members arrive in.
+    folder. Each table's winner is then updated from its previous winner and
+    the batch's loadable members and written as a new generation: a later
+    member replacing the winner replaces that staging table, whichever order
+    members arrive in. A replayed batch rewrites only its own folders.
     """
 
     def __init__(self, work: str, archives: DataFrame):
@@ -149,9 +150,19 @@ class MemberIngest:
         )
         rows = rt.match_columns(load.elements, feeds).select(*rt.TABLE_KEY, *rt.MEMBER_KEY, "row").distinct()
         rows.write.mode("overwrite").parquet(f"{out}/rows")
-        checks = spark.read.parquet(f"{self.work}/batches/batch=*/members")
-        winners = rt.route_tables(checks.withColumn("first_keys", F.lit(None).cast("array<string>")))
-        KeyedSink(f"{self.work}/winners", rt.TABLE_KEY)(winners.select(*rt.TABLE_KEY, *rt.MEMBER_KEY), batch_id)
+        # New winners: the previous winner of each table against this batch's
+        # loadable members; only member-level rows take part.
+        sink = KeyedSink(f"{self.work}/winners", rt.TABLE_KEY)
+        schema = "landing_dir string, table_name string, archive_path string, member_idx bigint"
+        previous = sink.read(spark, schema, before=batch_id)
+        candidates = previous.unionByName(
+            spark.read.parquet(f"{out}/members").where(F.col("status") == "loaded").select(*rt.TABLE_KEY, *rt.MEMBER_KEY)
+        )
+        order = F.struct("archive_path", "member_idx")
+        winners = candidates.groupBy(*rt.TABLE_KEY).agg(F.max_by(order, order).alias("w")).select(
+            *rt.TABLE_KEY, "w.archive_path", "w.member_idx"
+        )
+        sink(winners, batch_id)
 
     def staging_rows(self, spark: SparkSession) -> DataFrame:
         """Rows of every staging table: the rows of its current winner."""

@@ -24,8 +24,9 @@ class KeyedSink:
             f"{self.path}/batch={batch_id}"
         )
 
-    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        """The latest row of every key."""
+    def read(self, spark: SparkSession, schema: str | None = None, before: int | None = None) -> DataFrame:
+        """The latest row of every key (among batches before ``before`` if given;
+        the batch folders are partitions, so later ones are never opened)."""
         from pyarrow import fs
 
         from tablefeed.sources.archives import filesystem
@@ -36,6 +37,8 @@ class KeyedSink:
                 raise ValueError(f"nothing written to {self.path}")
             return spark.createDataFrame([], schema)
         rows = spark.read.parquet(self.path)
+        if before is not None:
+            rows = rows.where(F.col("batch") < before)
         value_cols = [c for c in rows.columns if c not in self.key and c not in ("__batch", "batch")]
         latest = F.max_by(F.struct(*value_cols), F.col("__batch")).alias("v")
         return rows.groupBy(*self.key).agg(latest).select(*self.key, *[F.col(f"v.{c}").alias(c) for c in value_cols])
