@@ -24,15 +24,19 @@ LATE_DAYS = 7
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A table's Parquet files as a stream, ``files_per_batch`` files per micro-batch."""
+    """A table's Parquet files as a stream, ``files_per_batch`` files per
+    micro-batch. The table is ``<data_dir>/<name>.parquet``: one file, or a
+    folder of files that arrive over time."""
+    from pyarrow import fs
+
     folder = data_dir.rstrip("/")
-    schema = spark.read.parquet(f"{folder}/{name}.parquet").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    table = f"{folder}/{name}.parquet"
+    schema = spark.read.parquet(table).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    filesys, base = ar.filesystem(table)
+    if filesys.get_file_info(base).type == fs.FileType.Directory:
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def release_midnight(archive_path):

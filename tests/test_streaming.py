@@ -29,3 +29,21 @@ def test_reject_counts_cover_all_members(spark, data_dir):
     members = jobs.feed_load(spark, data_dir).members
     assert sum(r[2] for r in counts) == members.count()
     assert sum(r[3] for r in counts) == members.where("status = 'bad'").count()
+
+
+def test_member_ingest_in_many_batches(spark, data_dir):
+    """Members arrive in several files, later members first, so winners often
+    arrive before the candidates they beat."""
+    import os
+    import shutil
+
+    from tablefeed.session import new_work_dir
+
+    folder = new_work_dir(spark, "test-arrivals")
+    os.makedirs(folder)
+    shutil.copy(os.path.join(data_dir, "feed_archives.parquet"), os.path.join(folder, "feed_archives.parquet"))
+    members = spark.read.parquet(os.path.join(data_dir, "feed_members.parquet"))
+    ordered = members.orderBy(members.archive_path.desc(), members.member_idx.desc()).coalesce(1)
+    ordered.repartitionByRange(4, members.archive_path.desc()).write.parquet(os.path.join(folder, "feed_members.parquet"))
+    streamed = Counter(rows_of(streams.stream_member_ingest(spark, folder)))
+    assert streamed == Counter(rows_of(jobs.load_archives_from_table(spark, data_dir)))
