@@ -243,3 +243,11 @@ SELECT r.bridge, r.id AS config_id, coalesce(u.vehicles, 0) AS vehicles,
        CAST(u.first_year AS INTEGER) AS first_year, CAST(u.last_year AS INTEGER) AS last_year
 FROM rel r LEFT JOIN used u ON u.bridge = r.bridge AND u.config_id = r.id
 """
+
+CONFIG_HEAVY_HITTERS_SQL = """
+WITH c AS (SELECT bridge, config_id, count(*) AS n FROM vehicle_links WHERE config_id IS NOT NULL GROUP BY bridge, config_id),
+t AS (SELECT bridge, sum(n) AS total FROM c GROUP BY bridge)
+SELECT c.bridge, c.config_id, CAST(c.n AS DOUBLE) / t.total AS share_estimate
+FROM c JOIN t ON t.bridge = c.bridge
+WHERE CAST(c.n AS DOUBLE) / t.total >= 0.05
+"""

@@ -206,3 +206,17 @@ def _wide_sql() -> str:
 
 
 BUILD_FULL_VEHICLE_SQL = _wide_sql()
+
+
+def _null_profile_sql() -> str:
+    """NULL counts per wide-table column, from one aggregation over the wide SQL."""
+    cols = presets.FULL_VEHICLE_COLUMNS
+    counts = ", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS n{i}" for i, c in enumerate(cols))
+    rows = " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, CAST({i + 1} AS INTEGER) AS position, total AS rows, n{i} AS nulls FROM agg"
+        for i, c in enumerate(cols)
+    )
+    return f"WITH wide AS ({BUILD_FULL_VEHICLE_SQL}), agg AS (SELECT count(*) AS total, {counts} FROM wide) {rows}"
+
+
+FULL_VEHICLE_NULL_PROFILE_SQL = _null_profile_sql()
