@@ -192,8 +192,18 @@ def copy_table(spark: SparkSession, src: str, db: str, table: str) -> str:
 
 
 def publish_table(spark: SparkSession, staged: str, db: str, table: str) -> str:
-    """Replace live ``db.table`` with a copy of the staged table ``staged``;
-    the staged table stays as it is."""
+    """Replace live ``db.table`` with the staged table ``staged``; the staged
+    table stays as it is.
+
+    A staged plain table's generation folder is immutable (a later build writes
+    a new one), so the live name is pointed at the same folder: publishing the
+    largest table costs one catalog update instead of a copy. Other staged
+    tables are copied.
+    """
     if not spark.catalog.tableExists(staged):
         raise ValueError(f"staged table {staged} does not exist")
+    info = table_info(spark, staged)
+    if info is not None and not info.is_feed:
+        register_plain(spark, db, table, info.data, info.from_dir)
+        return info.data
     return replace_table(spark, spark.table(staged), db, table)

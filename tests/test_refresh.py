@@ -205,3 +205,17 @@ def test_replay_matches_history(spark, area):
     again = refresh.replay_releases(spark, wh, load, path, releases).collect()
     assert len(again) == len(got)
     assert tb.is_complete(spark, wh.snapshot("terms", "20240131"))
+
+
+def test_publish_keeps_staged_and_survives_rebuilds(spark):
+    wh = zones.Warehouse(new_work_dir(spark, "test-publish"), prefix=f"t{uuid.uuid4().hex[:8]}")
+    staging = wh.ensure(spark, wh.staging("vehicle"))
+    live = wh.ensure(spark, wh.live("vehicle"))
+    tb.replace_table(spark, spark.range(3), staging, "W")
+    tb.publish_table(spark, f"{staging}.W", live, "W")
+    tb.replace_table(spark, spark.range(10), staging, "W")
+    assert spark.table(f"{live}.W").count() == 3
+    assert spark.table(f"{staging}.W").count() == 10
+    with pytest.raises(ValueError):
+        tb.publish_table(spark, f"{staging}.missing", live, "W")
+    assert spark.table(f"{live}.W").count() == 3
