@@ -185,7 +185,9 @@ def duplicate_members(members: DataFrame) -> DataFrame:
         F.sha2("content", 256).alias("digest"), F.length("content").alias("size"),
     )
     firsts = jsons.groupBy("digest", "size").agg(F.min(F.struct("archive_path", "member_idx")).alias("first"))
-    joined = jsons.join(firsts, ["digest", "size"])
+    # One row per distinct content: broadcast when small, so a content with very
+    # many copies never concentrates in one join task.
+    joined = jsons.join(broadcast_if_small(firsts), ["digest", "size"])
     later = F.struct("archive_path", "member_idx") != F.col("first")
     return joined.where(later).select(
         "archive_path", "member_idx", "member_name",
