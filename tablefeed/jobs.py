@@ -456,3 +456,15 @@ APPROX_FULL_VEHICLE_ROWS_SQL = (
     "WITH f AS (" + VEHICLE_FANOUT_SQL + ") SELECT v.make_id, CAST(sum(f.wide_rows) AS DOUBLE) AS rows_estimate "
     "FROM f JOIN vehicles v ON v.vehicle_id = f.vehicle_id GROUP BY v.make_id"
 )
+
+
+def stale_live_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live tables per dataset with the releases passed since one last delivered them."""
+    dirs = history.release_dirs_frame(read_table(spark, data_dir, "feed_archives"))
+    return history.stale_live_tables(feed_load(spark, data_dir), dirs)
+
+
+def member_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dataset, release and table: member counts, text sizes and element counts."""
+    members = feed_members(spark, data_dir)
+    return profile.member_size_profile(FeedLoad(spark, members), members)

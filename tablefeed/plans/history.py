@@ -192,3 +192,22 @@ def late(modified_at: Column, landing_dir: Column, days: int = 7) -> Column:
     landing directory's release date."""
     release = F.to_timestamp_ntz(release_of(landing_dir), F.lit("yyyyMMdd"))
     return modified_at > release + F.make_dt_interval(F.lit(days))
+
+
+def stale_live_tables(load: FeedLoad, dirs: DataFrame) -> DataFrame:
+    """Per dataset, every table live after its latest release: the landing
+    directory whose load it holds and how many of the dataset's releases came
+    after that one without re-delivering it.
+
+    ``dirs`` lists ``(dataset, landing_dir)`` of every release (also those that
+    loaded nothing).
+    """
+    releases = with_release(dirs.select("landing_dir")).select("dataset", "landing_dir", "release").distinct()
+    produced = with_release(load.winners.select(*TABLE_KEY))
+    last = produced.groupBy("dataset", "table_name").agg(F.max_by("landing_dir", "release").alias("from_dir"),
+                                                          F.max("release").alias("last_release"))
+    later = last.join(broadcast_if_small(releases), "dataset").where(F.col("release") > F.col("last_release"))
+    counts = later.groupBy("dataset", "table_name").agg(F.count(F.lit(1)).alias("releases_since"))
+    return last.join(counts, ["dataset", "table_name"], "left").select(
+        "dataset", "table_name", "from_dir", F.coalesce("releases_since", F.lit(0)).cast("long").alias("releases_since")
+    )

@@ -310,3 +310,19 @@ f AS (
 SELECT archive_path, member_idx, member_name, first_archive_path, first_member_idx
 FROM f WHERE NOT (archive_path = first_archive_path AND member_idx = first_member_idx)
 """
+
+
+def member_size_profile(load: FeedLoad, members: DataFrame) -> DataFrame:
+    """Per dataset, release and table: loadable members, their text size and
+    element counts (all members, winners or not), to size chunking and spot
+    truncated or empty deliveries."""
+    sizes = members.select("archive_path", "member_idx", F.length("content").alias("chars"))
+    checked = load.members.join(sizes, ["archive_path", "member_idx"], "left")
+    return with_release(checked).groupBy("dataset", "release", "table_name").agg(
+        F.count(F.lit(1)).alias("members"),
+        F.sum(F.coalesce("chars", F.lit(0))).cast("long").alias("chars"),
+        F.max(F.coalesce("chars", F.lit(0))).cast("long").alias("max_chars"),
+        F.sum("elements").cast("long").alias("elements"),
+        F.max("elements").cast("long").alias("max_elements"),
+        F.count_if(F.col("status") != "loaded").alias("not_loaded"),
+    )

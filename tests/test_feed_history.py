@@ -197,3 +197,33 @@ def test_delivery_summary(spark, data_dir):
             sum(a["modified_at"] > midnight + dt.timedelta(days=7) for a in files),
         ))
     assert set(rows_of(jobs.delivery_summary(spark, data_dir))) == expected
+
+
+def test_stale_live_tables(spark, data_dir):
+    feed = Feed(data_dir)
+    releases = defaultdict(set)
+    for a in feed.archives:
+        releases[a["dataset"]].add(release(a["landing_dir"]))
+    last = {}
+    for (ld, t) in feed.winners():
+        key = (dataset(ld), t)
+        if key not in last or release(ld) > release(last[key]):
+            last[key] = ld
+    expected = {(ds, t, ld, sum(r > release(ld) for r in releases[ds])) for (ds, t), ld in last.items()}
+    assert set(rows_of(jobs.stale_live_tables(spark, data_dir))) == expected
+
+
+def test_member_size_profile(spark, data_dir):
+    feed = Feed(data_dir)
+    expected = defaultdict(lambda: [0, 0, 0, 0, 0, 0])
+    for m in feed.checked:
+        e = expected[(dataset(m["landing_dir"]), release(m["landing_dir"]), m["table_name"])]
+        chars = len(m["content"]) if m["content"] is not None else 0
+        e[0] += 1
+        e[1] += chars
+        e[2] = max(e[2], chars)
+        e[3] += len(m["elements"]) if m["reason"] not in ("not_json", "not_array") else 0
+        e[4] = max(e[4], len(m["elements"]) if m["reason"] not in ("not_json", "not_array") else 0)
+        e[5] += m["reason"] is not None
+    got = {r[:3]: list(r[3:]) for r in rows_of(jobs.member_size_profile(spark, data_dir))}
+    assert got == dict(expected)
