@@ -31,6 +31,7 @@ TABLE_KEY = rt.TABLE_KEY
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One input table of the folder."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -43,10 +44,12 @@ def feed_members(spark: SparkSession, data_dir: str, selected_only: bool = True)
 
 
 def feed_load(spark: SparkSession, data_dir: str, selected_only: bool = True, element_text: str = "rejects") -> FeedLoad:
+    """The load of the listing's members (selected archives only by default), split once and written."""
     return FeedLoad(spark, feed_members(spark, data_dir, selected_only), element_text=element_text)
 
 
 def vehicle_data(spark: SparkSession, data_dir: str) -> VehicleData:
+    """The vehicle view, bridge rows and configuration relations of the folder."""
     return VehicleData.from_dir(spark, data_dir)
 
 
@@ -119,16 +122,19 @@ def load_chunked_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dropped_keys_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per staging table: keys found in loaded elements that get no column, with element counts."""
     r = feed_load(spark, data_dir).dropped_keys
     return r.select(*TABLE_KEY, "dropped_key", F.col("elements").cast("long").alias("elements"))
 
 
 def key_spelling_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per staging column: every key spelling it arrives under, with element counts."""
     r = feed_load(spark, data_dir).key_spellings
     return r.select(*TABLE_KEY, "column_name", "spelling", F.col("elements").cast("long").alias("elements"))
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per staging table: competing members, winner, elements read, rejected, loaded, rows and columns."""
     return feed_load(spark, data_dir).report
 
 
@@ -180,6 +186,7 @@ def denormalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The link rows with exact duplicates removed (all columns compared, NULLs equal)."""
     return rt.distinct_rows(read_table(spark, data_dir, "vehicle_links").select(*lk.LINK_COLUMNS))
 
 
@@ -189,14 +196,17 @@ def build_full_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle: how many wide-table rows it produces, without building the table."""
     return fanout(vehicle_data(spark, data_dir))
 
 
 def full_vehicle_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per wide-table column: its position, all rows and NULL rows."""
     return profile.null_profile(wide_build(vehicle_data(spark, data_dir)))
 
 
 def sample_full_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible one-in-a-thousand sample of the wide table, for inspection."""
     return profile.sample_rows(wide_build(vehicle_data(spark, data_dir)), 0.001, seed=20240101)
 
 
@@ -208,42 +218,52 @@ def approx_full_vehicle_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_fanout_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles (and the exact maximum) of per-vehicle wide rows."""
     return profile.fanout_quantiles(fanout(vehicle_data(spark, data_dir)))
 
 
 def orphan_config_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bridge rows whose config id matches no row of the bridge's relation, per (bridge, id)."""
     return lk.orphan_config_links(vehicle_data(spark, data_dir))
 
 
 def dangling_vehicle_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bridge: rows whose vehicle id is NULL or names no vehicle."""
     return lk.dangling_vehicle_links(vehicle_data(spark, data_dir))
 
 
 def duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link rows delivered more than once, with their copy counts."""
     return lk.duplicate_links(vehicle_data(spark, data_dir))
 
 
 def arm_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bridge: vehicles with a link and with a link to a known configuration."""
     return lk.arm_coverage(vehicle_data(spark, data_dir))
 
 
 def top_configs_per_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bridge: the five configurations used by the most distinct vehicles."""
     return lk.top_configs_per_arm(vehicle_data(spark, data_dir))
 
 
 def vehicle_config_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per vehicle with its sorted config ids per bridge."""
     return lk.vehicle_config_lists(vehicle_data(spark, data_dir))
 
 
 def vehicles_per_config(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per configuration of each bridge's relation: vehicles using it and their year span."""
     return lk.vehicles_per_config(vehicle_data(spark, data_dir))
 
 
 def approx_vehicles_per_config(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct vehicles per (bridge, config id), from fixed-size sketches."""
     return lk.approx_vehicles_per_config(vehicle_data(spark, data_dir))
 
 
 def approx_config_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bridge: configurations carrying at least 5% of its links, with their shares."""
     return lk.config_heavy_hitters(vehicle_data(spark, data_dir))
 
 
@@ -251,29 +271,35 @@ def approx_config_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per staging column: the narrowest type all its values match without changing text."""
     return profile.infer_column_types(feed_load(spark, data_dir))
 
 
 def type_loaded_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Converts staging values to their inferred types; values that do not convert are quarantined."""
     load = feed_load(spark, data_dir)
     return profile.type_loaded_tables(load, f"{load.work_dir}/typed")
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct values per staging column."""
     return profile.column_cardinality(feed_load(spark, data_dir))
 
 
 def approx_duplicate_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per staging table: the share of loaded elements that repeat an earlier one."""
     r = feed_load(spark, data_dir).report
     share = F.when(F.col("loaded") > 0, 1 - F.col("rows") / F.col("loaded")).otherwise(F.lit(0.0))
     return r.select(*TABLE_KEY, share.cast("double").alias("duplicate_share"))
 
 
 def duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members whose content repeats an earlier member's, with that first member."""
     return profile.duplicate_members(read_table(spark, data_dir, "feed_members"))
 
 
 def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing directory: files, selected archives, entries, bad and skipped members, tables, late files."""
     archives = read_table(spark, data_dir, "feed_archives")
     members = ar.members_from_table(read_table(spark, data_dir, "feed_members"), ar.select_archives(archives))
     load = FeedLoad(spark, members)
@@ -281,6 +307,7 @@ def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle release and loaded bridge table: rows pointing at unknown vehicles or configurations."""
     load = feed_load(spark, data_dir)
     return profile.feed_reference_check(load, vehicle_data(spark, data_dir))
 
@@ -296,24 +323,29 @@ def build_full_vehicle_from_feed(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns added or removed between consecutive loads of each table."""
     return history.schema_drift(feed_load(spark, data_dir))
 
 
 def release_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows each load adds or removes against the previous load of the same table."""
     return history.release_row_diff(feed_load(spark, data_dir))
 
 
 def table_delivery_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dataset, table and release: loaded, bad, skipped or absent."""
     dirs = history.release_dirs_frame(read_table(spark, data_dir, "feed_archives"))
     return history.table_delivery_history(feed_load(spark, data_dir), dirs)
 
 
 def merge_release_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed upsert of every release (newest element per first-column key wins), resumable."""
     load = feed_load(spark, data_dir)
     return profile.merge_with_journal(load, f"{load.work_dir}/merged")
 
 
 def latest_release(spark: SparkSession, data_dir: str, dataset: str) -> str:
+    """The landing directory of ``dataset``'s latest release."""
     rows = (
         read_table(spark, data_dir, "feed_archives").where(F.col("dataset") == dataset)
         .select("landing_dir").distinct().collect()

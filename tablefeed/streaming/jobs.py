@@ -58,6 +58,7 @@ def late_members(members: DataFrame, days: int = LATE_DAYS) -> DataFrame:
 
 
 def stream_late_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members that arrive more than a week after their release date, flagged as they stream in."""
     work = new_work_dir(spark, "late-members")
     stream = late_members(read_stream(spark, data_dir, "feed_members"))
     run_to_end(stream.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint")
