@@ -88,3 +88,34 @@ def test_duplicate_share(spark, data_dir):
     for ld, t, share in rows_of(jobs.approx_duplicate_share(spark, data_dir)):
         r = report[(ld, t)]
         assert abs(share - (1 - r[7] / r[6])) < 1e-9
+
+
+def test_cardinality_estimates_within_bounds(spark, data_dir):
+    feed = Feed(data_dir)
+    names = {k: [c.upper() for c in feed.columns(m)] for k, (m, _) in feed.winners().items()}
+    values = {}
+    for ld, t, row in feed.rows():
+        for c, v in zip(names[(ld, t)], row):
+            if v is not None:
+                values.setdefault((ld, t, c), set()).add(v)
+    got = {r[:3]: r[3] for r in rows_of(jobs.approx_column_cardinality(spark, data_dir))}
+    for key, est in got.items():
+        exact = len(values.get(key, ()))
+        assert abs(est - exact) <= (2 if exact <= 40 else 0.05 * exact), (key, est, exact)
+
+
+def test_vehicles_per_config_estimates_within_bounds(spark, data_dir):
+    import pyarrow.parquet as pq
+
+    links = pq.read_table(f"{data_dir}/vehicle_links.parquet").to_pylist()
+    exact = {}
+    for r in links:
+        if r["config_id"] is not None:
+            s = exact.setdefault((r["bridge"], r["config_id"]), set())
+            if r["vehicle_id"] is not None:
+                s.add(r["vehicle_id"])
+    got = {(r[0], r[1]): r[2] for r in rows_of(jobs.approx_vehicles_per_config(spark, data_dir))}
+    assert set(got) == set(exact)
+    for key, est in got.items():
+        n = len(exact[key])
+        assert abs(est - n) <= (2 if n <= 60 else 0.03 * n), (key, est, n)
