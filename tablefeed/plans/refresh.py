@@ -57,8 +57,7 @@ class Journal:
 
 @dataclass
 class Release:
-    """One release to apply: its dataset, landing directory and the zone folder
-    its staging tables were written to (None until loaded)."""
+    """One release to apply: its dataset and landing directory."""
 
     dataset: str
     landing_dir: str
@@ -116,7 +115,7 @@ def run_release(
     wh: zones.Warehouse,
     release: Release,
     zone_folder: str | None = None,
-    load: callable = None,
+    load=None,
     vehicle: VehicleData | None = None,
     stop_after: str | None = None,
     feed: list[zones.FeedTable] | None = None,
@@ -130,6 +129,8 @@ def run_release(
     interrupted run would).
     """
     dataset = check_dataset(release.dataset)
+    if stop_after is not None and stop_after not in STEPS:
+        raise ValueError(f"stop_after must be one of {', '.join(STEPS)}")
     journal = Journal(wh.root, dataset, release.landing_dir)
     live_db = wh.ensure(spark, wh.live(dataset))
 

@@ -34,19 +34,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
     return df
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at a fresh ``path`` and return a DataFrame reading it.
-
-    Reading the written files back cuts the lineage, so a lost executor only
-    costs the stage that was running, not the whole plan before it.
-    """
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 _SHIPPED: set[str] = set()
 
 
