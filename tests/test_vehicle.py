@@ -84,3 +84,14 @@ def test_diff_law(spark):
 @pytest.mark.parametrize("name", ["top_configs_per_arm", "vehicle_config_lists", "arm_coverage"])
 def test_link_reports_run(spark, data_dir, name):
     assert getattr(jobs, name)(spark, data_dir).count() > 0
+
+
+def test_sample_is_reproducible_across_partitionings(spark, data_dir):
+    from tablefeed.plans.profile import sample_rows
+
+    wide = build_full_vehicle(jobs.vehicle_data(spark, data_dir))
+    first = sorted(map(tuple, sample_rows(wide, 0.01, seed=7).collect()), key=repr)
+    second = sorted(map(tuple, sample_rows(wide.repartition(3), 0.01, seed=7).collect()), key=repr)
+    assert first == second
+    n = wide.count()
+    assert 0 < len(first) < max(10, 0.05 * n)
