@@ -95,3 +95,8 @@ def test_sample_is_reproducible_across_partitionings(spark, data_dir):
     assert first == second
     n = wide.count()
     assert 0 < len(first) < max(10, 0.05 * n)
+
+
+def test_wide_plan_shuffles_each_input_at_most_once(spark, data_dir):
+    plan = jobs.build_full_vehicle(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 1 + len(presets.ARMS)
