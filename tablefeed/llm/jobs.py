@@ -120,7 +120,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     """The pieces of all documents with a checksum of their tokens and their places in sequences of 1024 tokens."""
-    pieces = packing.token_pieces(docs, _tokenizer("byte_bpe_50k.json"))
+    pieces = packing.token_pieces(docs, _tokenizer("byte_bpe_50k.tiktoken"))
     path = new_work_dir(docs.sparkSession, "token-pieces")
     pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")).write.parquet(path)
     return packing.packed(docs.sparkSession.read.parquet(path))

@@ -9,18 +9,19 @@ fuller one, which increases the sum of squared fills, so the search ends.
 
 from __future__ import annotations
 
+import base64
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
 
-from tablefeed.llm.words import Remembered, chunks
+from tablefeed.llm.byte_bpe import SPLIT_PATTERN
 from tablefeed.session import ship_package
 
 # Pieces that one task packs together; each group wastes less than one sequence more than one large group would.
@@ -28,31 +29,30 @@ GROUP = 50_000
 
 
 @lru_cache(maxsize=2)
-def _encoder(definition: str) -> Remembered:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-    return Remembered(lambda chunk: np.array(tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes())
+def _encoding(lines: bytes) -> tiktoken.Encoding:
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
+    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, text: str = "text", keep: tuple[str, ...] = ("doc_id",), capacity: int = 1024, end: int = 2) -> DataFrame:
+def token_pieces(docs: DataFrame, ranks: str, text: str = "text", keep: tuple[str, ...] = ("doc_id",), capacity: int = 1024, end: int = 2) -> DataFrame:
     """Each document's tokens in pieces of at most ``capacity``: the ``keep`` columns, ``piece``, ``start``, ``length`` and ``ids``.
 
-    ``tokenizer`` is the path of a byte-level tokenizer's JSON file. ``end`` follows each document's
-    tokens, so a null or empty text is a piece of one token. All pieces of a longer document but the
+    ``ranks`` is the path of a byte-level .tiktoken vocabulary; names of special tokens in a text are
+    ordinary text. ``end`` follows each document's tokens, so a null or empty text is a piece of one token. All pieces of a longer document but the
     first are full. ``ids`` are little-endian unsigned 32-bit numbers.
     """
     ship_package(docs.sparkSession)
-    with open(tokenizer, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+    with open(ranks, "rb") as file:
+        vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _encoder(definition.value)
+        encoding = _encoding(vocabulary.value)
         last = np.array([end], "<u4").tobytes()
         for batch in batches:
             for i in range(0, batch.num_rows, 500):
                 part, out = batch.slice(i, 500), []
                 for row, content in enumerate(part["text"].to_pylist()):
-                    ids = b"".join(map(known.__getitem__, chunks(content or ""))) + last
+                    ids = encoding.encode_to_numpy(content or "", disallowed_special=()).astype("<u4").tobytes() + last
                     n = len(ids) // 4
                     starts = [0, *range((n - 1) % capacity + 1, n, capacity)]
                     out += [(row, p, a, b - a, ids[4 * a : 4 * b]) for p, (a, b) in enumerate(zip(starts, [*starts[1:], n]))]

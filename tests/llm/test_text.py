@@ -154,8 +154,8 @@ def test_shards_hold_the_mixture(spark):
 
 
 def test_packed_pieces_fill_sequences(spark, texts):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    known = Tokenizer.from_file(path)
+    known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     known.encode_special_tokens = True
     pieces = packing.packed(packing.token_pieces(frame(spark, texts), path, capacity=64), capacity=64).collect()
     for doc, text in enumerate(texts):
@@ -184,7 +184,7 @@ def test_no_documents(spark):
     assert byte_bpe.encode(empty, os.path.join(tokens, "byte_bpe_50k.tiktoken")).count() == 0
     assert simhash.near_duplicates(empty).count() == 0
     assert interleaved_shards(empty).count() == 0
-    assert packing.packed(packing.token_pieces(empty, os.path.join(tokens, "byte_bpe_50k.json"))).count() == 0
+    assert packing.packed(packing.token_pieces(empty, os.path.join(tokens, "byte_bpe_50k.tiktoken"))).count() == 0
     assert token_counts.with_token_counts(empty, os.path.join(tokens, "byte_bpe_50k.tiktoken")).count() == 0
 
 
