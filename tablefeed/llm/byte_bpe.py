@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablefeed.llm.words import Remembered, chunks
+from tablefeed.llm.words import Remembered
 from tablefeed.session import ship_package
 
 # How byte-level vocabularies of this family split text before merging.
@@ -48,8 +48,8 @@ class BytePairEncoder:
         self.length = {rank: len(token) for token, rank in self.ranks.items()}
         self.parts = Remembered(self._last_merge)
         self.shorter = Remembered(self._longest_prefix)
-        self.compatible = Remembered(self._compatible)
-        self.encoded_chunk = Remembered(self._encode_chunk)
+        self.compatible = Remembered(self._compatible, 100_000)
+        self.encoded_piece = Remembered(self._packed_piece, 400_000)
 
     def _last_merge(self, token: int) -> tuple[int, int]:
         """The two tokens whose merge forms ``token``; one of itself alone if merging its bytes never gives it."""
@@ -118,13 +118,13 @@ class BytePairEncoder:
             at += length[token]
         return chain
 
-    def _encode_chunk(self, chunk: str) -> bytes:
-        ids = [t for piece in self.split(chunk) for t in self.encode_piece(piece.encode())]
+    def _packed_piece(self, piece: str) -> bytes:
+        ids = self.encode_piece(piece.encode())
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str | None) -> bytes:
         """The token ids of ``text`` as little-endian 32-bit numbers."""
-        return b"".join(map(self.encoded_chunk.__getitem__, chunks(text or "")))
+        return b"".join(map(self.encoded_piece.__getitem__, self.split(text or "")))
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -168,7 +168,7 @@ def decode(encoded: DataFrame, ranks: str, ids: str = "ids") -> DataFrame:
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocabulary.value, SPLIT_PATTERN)
         for batch in batches:
-            texts = [None if x is None else encoder.decode(x) for x in batch["ids"].to_pylist()]
+            texts = [encoder.decode(x.values.to_pylist()) if x.is_valid else None for x in batch["ids"]]
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.binary())], ["row", "decoded"])
 
     rows = encoded.select(F.struct(*encoded.columns).alias("row"), F.col(ids).alias("ids"))

@@ -25,7 +25,7 @@ from tablefeed.llm.words import span_hashes, text_bytes, word_spans
 from tablefeed.session import ship_package
 
 # UTF-8 bytes of text in one block, which one task holds in memory.
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 6_000_000
 
 _SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("length", T.LongType())]))
 

@@ -7,7 +7,6 @@ UTF-8 bytes that Arrow hands over, without making a Python string per word.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Hashable
 from functools import lru_cache
 
@@ -20,10 +19,6 @@ _SPACE = np.isin(np.arange(256), np.frombuffer(b" \t\n\v\f\r", np.uint8))
 _STRETCH = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 
-# Unicode white space, and runs of it with the text that follows.
-_WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CHUNK = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
-
 
 class Remembered(dict):
     """The results of ``function`` by argument, for arguments that come up again.
@@ -33,7 +28,7 @@ class Remembered(dict):
     of very long strings are not kept.
     """
 
-    def __init__(self, function: Callable, limit: int = 500_000):
+    def __init__(self, function: Callable, limit: int = 150_000):
         super().__init__()
         self.function = function
         self.limit = limit
@@ -51,12 +46,6 @@ class Remembered(dict):
         return value
 
 
-def chunks(text: str) -> list[str]:
-    """``text`` cut before each run of white space. Byte-level tokenizers never
-    join text across these cuts, so each chunk can be tokenized on its own."""
-    return _CHUNK.findall(text)
-
-
 def text_bytes(texts: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The joined UTF-8 bytes of a column and the offsets of its texts; a null is empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
