@@ -33,9 +33,63 @@ def _reject_constant(name: str):
     raise ValueError(f"{name} is not JSON")
 
 
-_DECODER = json.JSONDecoder(parse_constant=_reject_constant)
+# Numbers are kept as delivered, so none is converted; very long ones would be refused.
+_DECODER = json.JSONDecoder(parse_constant=_reject_constant, parse_int=len, parse_float=len)
 _decode = _DECODER.raw_decode
 
+# Half of a surrogate pair, which no encoding can hold, and escapes as they are delivered.
+_HALF = re.compile("[\ud800-\udfff]")
+_ESCAPE = re.compile(r"\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}|(\\u[dD][89a-fA-F][0-9a-fA-F]{2})|\\.")
+
+
+def _value(text: str, i: int) -> tuple[object, int]:
+    """The JSON value at ``text[i]`` and its end. Escaped halves of surrogate pairs
+    keep their delivered text; values nested too deeply to decode are only checked."""
+    try:
+        value, end = _decode(text, i)
+    except RecursionError:
+        return 0, _nested_end(text, i)
+    if isinstance(value, str) and _HALF.search(value):
+        halves = iter([m[1] for m in _ESCAPE.finditer(text, i, end) if m[1]])
+        value = _HALF.sub(lambda _: next(halves), value)
+    return value, end
+
+
+def _nested_end(text: str, i: int) -> int:
+    """The end of the JSON value at ``text[i]``, found without recursion."""
+    closing: list[str] = []
+    while True:
+        if text[i : i + 1] in ("[", "{"):
+            close = "]" if text[i] == "[" else "}"
+            i = _skip(text, i + 1)
+            if text[i : i + 1] != close:
+                closing.append(close)
+                i = i if close == "]" else _after_key(text, i)
+                continue
+            i += 1
+        else:
+            i = _decode(text, i)[1]
+        while closing:
+            i = _skip(text, i)
+            if text[i : i + 1] == ",":
+                i = _skip(text, i + 1)
+                i = i if closing[-1] == "]" else _after_key(text, i)
+                break
+            if text[i : i + 1] != closing.pop():
+                raise ValueError("not JSON")
+            i += 1
+        else:
+            return i
+
+
+def _after_key(text: str, i: int) -> int:
+    if text[i : i + 1] != '"':
+        raise ValueError("a key must be a string")
+    i = _skip(text, _decode(text, i)[1])
+    if text[i : i + 1] != ":":
+        raise ValueError("a key needs a value")
+    return _skip(text, i + 1)
+
 
 def status_of(reason: str | None) -> str:
     """'loaded' for a member that can load, else 'skipped' or 'bad'."""
@@ -67,7 +121,7 @@ def element_spans(text: str) -> tuple[str | None, list[tuple[int, int]]]:
         return NOT_JSON, []
     try:
         if text[i] != "[":
-            _, end = _decode(text, i)
+            _, end = _value(text, i)
             return (NOT_ARRAY if _skip(text, end) == n else NOT_JSON), []
         spans: list[tuple[int, int]] = []
         i = _skip(text, i + 1)
@@ -75,7 +129,7 @@ def element_spans(text: str) -> tuple[str | None, list[tuple[int, int]]]:
             close = i
         else:
             while True:
-                _, end = _decode(text, i)
+                _, end = _value(text, i)
                 spans.append((i, end))
                 i = _skip(text, end)
                 if i >= n:
@@ -87,7 +141,7 @@ def element_spans(text: str) -> tuple[str | None, list[tuple[int, int]]]:
                     return NOT_JSON, []
                 close = i
                 break
-    except (ValueError, RecursionError):
+    except ValueError:
         return NOT_JSON, []
     if _skip(text, close + 1) != n:
         return NOT_JSON, []
@@ -106,9 +160,9 @@ def object_items(text: str, start: int) -> tuple[list[str], list[str | None]]:
     if text[i] == "}":
         return keys, values
     while True:
-        key, i = _decode(text, i)
+        key, i = _value(text, i)
         i = _skip(text, _skip(text, i) + 1)
-        value, end = _decode(text, i)
+        value, end = _value(text, i)
         keys.append(key)
         if isinstance(value, str):
             values.append(value)

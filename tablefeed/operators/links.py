@@ -135,25 +135,23 @@ def vehicles_per_config(data: VehicleData) -> DataFrame:
     )
 
 
-def approx_vehicles_per_config(data: VehicleData, rsd: float = 0.01) -> DataFrame:
-    """Distinct vehicles per (bridge, config id) from HyperLogLog++ sketches:
-    each group holds a fixed-size sketch, however hot the configuration."""
+def approx_vehicles_per_config(data: VehicleData) -> DataFrame:
+    """Distinct vehicles per (bridge, config id) from sketches: each group holds at
+    most 2**16 registers, however hot the configuration, and far fewer when small."""
     links = data.links.where(F.col("config_id").isNotNull())
-    return links.groupBy("bridge", "config_id").agg(
-        F.approx_count_distinct("vehicle_id", rsd).cast("double").alias("vehicles_estimate")
-    )
+    sketch = F.hll_sketch_agg("vehicle_id", F.lit(16))
+    return links.groupBy("bridge", "config_id").agg(F.hll_sketch_estimate(sketch).cast("double").alias("vehicles_estimate"))
 
 
 def config_heavy_hitters(data: VehicleData, share: float = 0.05) -> DataFrame:
-    """Per bridge, configurations carrying at least ``share`` of its links with a
-    config id. Counts per (bridge, config) are partial-aggregated in each task,
-    so memory is bounded by the number of distinct configurations."""
-    counts = data.links.where(F.col("config_id").isNotNull()).groupBy("bridge", "config_id").agg(
-        F.count(F.lit(1)).alias("n")
+    """Per bridge, configurations carrying about ``share`` or more of its links with a
+    config id, in one pass with a bounded number of counters per bridge."""
+    most = int(1 / share) + 5
+    counted = data.links.where(F.col("config_id").isNotNull()).groupBy("bridge").agg(
+        F.expr(f"approx_top_k(config_id, {most}, 10000)").alias("top"), F.count("config_id").alias("total")
     )
-    totals = counts.groupBy("bridge").agg(F.sum("n").alias("total"))
-    shares = counts.join(broadcast_if_small(totals), "bridge").select(
-        "bridge", "config_id", (F.col("n") / F.col("total")).cast("double").alias("share_estimate")
+    shares = counted.select("bridge", "total", F.explode("top").alias("top")).select(
+        "bridge", F.col("top.item").alias("config_id"), (F.col("top.count") / F.col("total")).cast("double").alias("share_estimate")
     )
     return shares.where(F.col("share_estimate") >= share)
 

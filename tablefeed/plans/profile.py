@@ -9,6 +9,7 @@ concentrates in one task.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,23 +36,25 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
 
 def rechunk(load: FeedLoad, path: str, max_records: int = 1000) -> DataFrame:
-    """Write every element as one JSON line (line breaks outside strings
-    removed), gzip-compressed, one folder per table and at most ``max_records``
-    lines per file; return the rows read back from the files."""
-    elements = load.elements.select(
-        "archive_path", "member_idx", "pos", F.regexp_replace("element", "[\\r\\n]", "").alias("element"), "table_name"
-    )
-    (
-        elements.repartition("table_name", "archive_path")
-        .write.mode("errorifexists")
-        .partitionBy("table_name")
-        .option("maxRecordsPerFile", max_records)
-        .option("compression", "gzip")
-        .json(path)
+    """Write every element as one line of JSON (line breaks outside strings
+    removed) in gzip-compressed text files of at most ``max_records`` lines, and
+    return the elements read back from them.
+
+    Each table has a folder that reads as records with the table's own columns.
+    Folders below it name the archive, member and chunk, so lines hold nothing
+    but their element; one task writes or reads one chunk at a time.
+    """
+    chunk = ["table_name", "archive_path", "member_idx", "chunk"]
+    lines = load.elements.select(
+        F.regexp_replace("element", "[\\r\\n]", "").alias("value"), "pos", *chunk[:3], F.floor(F.col("pos") / max_records).cast("int").alias("chunk")
     )
-    schema = "archive_path string, member_idx bigint, pos int, element string, table_name string"
-    back = load.spark.read.schema(schema).json(path)
-    return back.select("table_name", "archive_path", "member_idx", "pos", "element")
+    lines = lines.repartition(*chunk).sortWithinPartitions(*chunk, "pos").drop("pos")
+    lines.write.mode("errorifexists").partitionBy(*chunk).option("compression", "gzip").text(path)
+    schema = "value string, table_name string, archive_path string, member_idx bigint, chunk int"
+    back = load.spark.read.schema(schema).option("wholetext", True).text(path)
+    elements = F.split(F.rtrim(F.col("value"), F.lit("\n")), "\n")
+    back = back.select(*chunk, F.posexplode(elements).alias("line", "element"))
+    return back.select("table_name", "archive_path", "member_idx", (F.col("chunk") * max_records + F.col("line")).cast("int").alias("pos"), "element")
 
 
 def null_profile(wide: DataFrame) -> DataFrame:
@@ -288,7 +291,7 @@ def merge_with_journal(load: FeedLoad, state_dir: str) -> DataFrame:
         keyed = keyed_elements(load, pending)
         if state["table"]:
             keyed = spark.read.parquet(state["table"]).select(*keyed.columns).unionByName(keyed)
-        generation = f"{state_dir}/g{len(state['releases'])}-{len(pending)}"
+        generation = f"{state_dir}/g{len(state['releases'])}-{uuid.uuid4().hex[:12]}"  # a stopped run may have left its own
         merge_keyed(keyed).write.mode("errorifexists").parquet(generation)
         state = {"releases": sorted(state["releases"] + pending), "table": generation}
         filesys.create_dir(base, recursive=True)

@@ -27,6 +27,10 @@ STEPS = ("load", "snapshot", "promote", "build", "publish")
 REPORT_SCHEMA = "dataset string, landing_dir string, table_name string, action string, rows bigint, from_dir string"
 
 
+class MissingBridge(ValueError):
+    """The wide table cannot be built, since a live bridge table has no usable rows; the published one stays."""
+
+
 class Journal:
     """Completed steps of one refresh, as small JSON files in the shared folder."""
 
@@ -67,6 +71,22 @@ class Release:
         return self.landing_dir.rstrip("/").split("/")[-1]
 
 
+def _described(spark: SparkSession, db: str) -> list[list]:
+    """Name, folder, release and columns of every feed table, as a journal records them."""
+    return [[i.part, i.data, i.from_dir, i.columns] for i in zones.feed_tables(spark, db)]
+
+
+def _name_again(spark: SparkSession, db: str, described: list[list]) -> None:
+    """Name recorded tables that the catalog has lost, as a catalog that ends with its session does."""
+    known = {i.part for i in zones.feed_tables(spark, db)}
+    by_folder: dict[str, list[zones.FeedTable]] = {}
+    for part, data, from_dir, columns in described:
+        if part not in known:
+            by_folder.setdefault(data, []).append(zones.FeedTable(part, columns, from_dir))
+    for data, feed in by_folder.items():
+        zones.register_zone(spark, db, data, feed)
+
+
 def check_dataset(dataset: str) -> str:
     if dataset not in presets.DATASETS:
         raise ValueError(f"unknown dataset {dataset!r}; expected one of {', '.join(presets.DATASETS)}")
@@ -89,24 +109,20 @@ def live_vehicle_data(spark: SparkSession, wh: zones.Warehouse, dataset: str, ba
 
     A bridge table's vehicle id is its ``VEHICLEID`` column and its config id
     its third column; both stay text, so the wide build compares them as text.
+    Raises :class:`MissingBridge` when one of them is not there.
     """
     live = wh.live(dataset)
     parts = []
     for spec in presets.ARMS:
         name = tb.qualified(live, spec.bridge.upper())
-        if not spark.catalog.tableExists(name):
-            continue
-        df = spark.table(name)
-        if "VEHICLEID" not in df.columns or len(df.columns) < 3:
-            continue
+        df = spark.table(name) if spark.catalog.tableExists(name) else None
+        if df is None or "VEHICLEID" not in df.columns or len(df.columns) < 3:
+            raise MissingBridge(f"{name} is missing or lacks its vehicle or configuration ids")
         parts.append(df.select(F.lit(spec.bridge).alias("bridge"), F.col("VEHICLEID").alias("vehicle_id"),
                                F.col(tb.quote(df.columns[2])).alias("config_id")))
-    if parts:
-        links = parts[0]
-        for p in parts[1:]:
-            links = links.unionByName(p)
-    else:
-        links = spark.createDataFrame([], "bridge string, vehicle_id string, config_id string")
+    links = parts[0]
+    for p in parts[1:]:
+        links = links.unionByName(p)
     return VehicleData(base.vehicles, links, base.relations, base._sized)
 
 
@@ -138,8 +154,8 @@ def run_release(
     if step is None:
         folder = zone_folder if zone_folder is not None else load()
         feed = stage_release(spark, wh, release, folder, feed)
-        before = sorted(i.part for i in zones.feed_tables(spark, live_db))
-        step = journal.done("load", folder=folder, tables=[t.table_name for t in feed], live_before=before)
+        step = journal.done("load", folder=folder, tables=[t.table_name for t in feed], live_before=_described(spark, live_db))
+    _name_again(spark, live_db, (journal.get("promote") or {"live": step["live_before"]})["live"])
     if stop_after == "load":
         return []
 
@@ -151,10 +167,12 @@ def run_release(
 
     loaded = step["tables"]
     if journal.get("promote") is None:
-        staging_db = wh.staging(dataset)
-        staged = [i for i in zones.feed_tables(spark, staging_db) if i.part in loaded and i.data == step["folder"]]
+        written = zones.headers_of(spark, step["folder"])
+        if missing := set(loaded) - {t.table_name for t in written}:
+            raise RuntimeError(f"{step['folder']} no longer holds {', '.join(sorted(missing))}")
+        staged = [tb.TableInfo(t.table_name, step["folder"], t.table_name, t.from_dir, t.columns) for t in written]
         zones.promote_schema(spark, wh, dataset, staged)
-        journal.done("promote", tables=loaded)
+        journal.done("promote", live=_described(spark, live_db))
     if stop_after == "promote":
         return []
 
@@ -166,10 +184,12 @@ def run_release(
             journal.done("build", data=data)
         if stop_after == "build":
             return []
-        if journal.get("publish") is None:
+        if not tb.table_exists(spark, tb.qualified(staging_db, presets.WIDE_TABLE)):
+            tb.register_plain(spark, staging_db, presets.WIDE_TABLE, journal.get("build")["data"], release.landing_dir)
+        if journal.get("publish") is None or not tb.table_exists(spark, tb.qualified(live_db, presets.WIDE_TABLE)):
             tb.publish_table(spark, tb.qualified(staging_db, presets.WIDE_TABLE), live_db, presets.WIDE_TABLE)
             journal.done("publish")
-    before = set(step["live_before"])
+    before = {described[0] for described in step["live_before"]}
     report = []
     for info in zones.feed_tables(spark, live_db):
         name = info.part
@@ -201,6 +221,8 @@ def refresh_dataset(
     def load() -> str:
         from tablefeed.plans.load import load_archives
 
+        if ar.select_archives(ar.list_landing(spark, root, [landing_dir])).isEmpty():
+            raise ValueError(f"{landing_dir} holds no current archive; nothing was changed")
         result, path = load_archives(spark, root, [landing_dir], f"{wh.root.rstrip('/')}/_loads/{dataset}-{release.yyyymmdd}-{_token()}")
         return staging_zone_path(path, landing_dir)
 
@@ -277,8 +299,12 @@ def replay_releases(
             journal = Journal(wh.root, dataset, landing_dir)
             finished = journal.get("replayed")
             if finished is None:
-                rows = run_release(spark, wh, release, zone_folder=staging_zone_path(staging_path, landing_dir),
-                                   vehicle=vehicle, feed=sorted(tables.get(landing_dir, []), key=lambda t: t.table_name))
+                feed = sorted(tables.get(landing_dir, []), key=lambda t: t.table_name)
+                folder = staging_zone_path(staging_path, landing_dir)
+                try:
+                    rows = run_release(spark, wh, release, zone_folder=folder, vehicle=vehicle, feed=feed)
+                except MissingBridge:  # not all bridges were delivered yet: no wide table for this release
+                    rows = run_release(spark, wh, release, zone_folder=folder, feed=feed)
                 finished = journal.done("replayed", rows=rows)
             rows_out.extend(finished["rows"])
         return rows_out

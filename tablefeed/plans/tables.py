@@ -115,11 +115,10 @@ def _properties(**props: str) -> str:
 
 
 def register_plain(spark: SparkSession, db: str, table: str, data: str, from_dir: str = "") -> None:
+    """Name the rows of ``data``, one folder or several separated by line breaks."""
     props = _properties(**{KIND: "table", DATA: data, NAME: table, FROM_DIR: from_dir})
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {qualified(db, table)} TBLPROPERTIES ({props}) "
-        f"AS SELECT * FROM parquet.{quote(data)}"
-    )
+    rows = " UNION ALL ".join(f"SELECT * FROM parquet.{quote(folder)}" for folder in data.split("\n"))
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified(db, table)} TBLPROPERTIES ({props}) AS {rows}")
 
 
 def register_zone_folder(spark: SparkSession, db: str, data: str) -> str:
@@ -170,7 +169,11 @@ def replace_table(spark: SparkSession, df: DataFrame, db: str, table: str, from_
 
 
 def append_rows(spark: SparkSession, df: DataFrame, db: str, table: str) -> None:
-    """Insert the rows of ``df`` into an existing plain table by column position."""
+    """Insert the rows of ``df`` into an existing plain table by column position.
+
+    They go to a folder of their own that only this table's name is pointed at, so
+    other tables that share the earlier rows, such as a published copy, stay as they are.
+    """
     name = qualified(db, table)
     info = table_info(spark, name)
     if info is None or info.is_feed:
@@ -179,8 +182,9 @@ def append_rows(spark: SparkSession, df: DataFrame, db: str, table: str) -> None
     if len(df.columns) != len(target):
         raise ValueError(f"{name} has {len(target)} columns, the rows have {len(df.columns)}")
     aligned = df.select([F.col(quote(c)).cast(f.dataType).alias(f.name) for c, f in zip(df.columns, target)])
-    aligned.write.mode("append").parquet(info.data)
-    spark.catalog.refreshByPath(info.data)
+    added = new_generation(spark, db, table)
+    aligned.write.mode("errorifexists").parquet(added)
+    register_plain(spark, db, table, f"{info.data}\n{added}", info.from_dir)
 
 
 def copy_table(spark: SparkSession, src: str, db: str, table: str) -> str:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablefeed import presets
 from tablefeed.plans import tables as tb
 
 # Column layout of a zone folder (partitioned by table_name).
@@ -165,7 +166,7 @@ def copy_zone(spark: SparkSession, src_db: str, dst_db: str) -> list[FeedTable]:
 
 
 def snapshot_schema(spark: SparkSession, wh: Warehouse, dataset: str, yyyymmdd: str) -> tuple[str, bool]:
-    """Copy the live tables of ``dataset`` into its snapshot for ``yyyymmdd``.
+    """Copy the live tables of ``dataset``, the wide table too, into its snapshot for ``yyyymmdd``.
 
     A complete snapshot of that date is kept as it is; no live tables give an
     empty (but complete) snapshot. Live is not changed. Returns the snapshot
@@ -176,6 +177,7 @@ def snapshot_schema(spark: SparkSession, wh: Warehouse, dataset: str, yyyymmdd:
         return snap, False
     wh.ensure(spark, snap)
     copy_zone(spark, wh.live(dataset), snap)
+    _share_wide_table(spark, wh.live(dataset), snap)
     tb.mark_complete(spark, snap)
     return snap, True
 
@@ -213,6 +215,8 @@ def restore_snapshot(spark: SparkSession, wh: Warehouse, dataset: str, yyyymmdd:
     snap = wh.snapshot(dataset, yyyymmdd)
     if not tb.is_complete(spark, snap):
         raise ValueError(f"no complete snapshot {snap}")
+    if tb.is_complete(spark, wh.snapshot(dataset, save_as)):
+        raise ValueError(f"a snapshot {wh.snapshot(dataset, save_as)} exists already; the live state needs a new name")
     snapshot_schema(spark, wh, dataset, save_as)
     live = wh.ensure(spark, wh.live(dataset))
     restored = feed_tables(spark, snap)
@@ -224,6 +228,16 @@ def restore_snapshot(spark: SparkSession, wh: Warehouse, dataset: str, yyyymmdd:
     for info in feed_tables(spark, live):
         if info.part.lower() not in keep:
             drop_feed_table(spark, live, info.part)
+    _share_wide_table(spark, snap, live)
+
+
+def _share_wide_table(spark: SparkSession, src_db: str, dst_db: str) -> None:
+    """Give ``dst_db`` the wide table that ``src_db`` has, or none. Written rows never change, so both names can share them."""
+    source = tb.qualified(src_db, presets.WIDE_TABLE)
+    if tb.table_exists(spark, source):
+        tb.publish_table(spark, source, dst_db, presets.WIDE_TABLE)
+    else:
+        spark.sql(f"DROP VIEW IF EXISTS {tb.qualified(dst_db, presets.WIDE_TABLE)}")
 
 
 def live_rows(spark: SparkSession, db: str) -> DataFrame:

@@ -15,8 +15,10 @@ archive on the executor streams one member at a time instead.
 from __future__ import annotations
 
 import datetime as dt
+import lzma
 import os
 import zipfile
+import zlib
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -193,12 +195,12 @@ def read_entries(spark: SparkSession, root: str, entries: DataFrame) -> DataFram
                     with filesys.open_input_file(f"{base}/{archive_path}") as raw, zipfile.ZipFile(raw) as archive:
                         infos = archive.infolist()
                         for r in loadable:
-                            r["content"] = decode_utf8(archive.read(infos[r["member_idx"]]))
-                            out.add(**r)
+                            out.add(**r, content=decode_utf8(_entry_bytes(archive, infos[r["member_idx"]])))
                             if out.size >= MEMBERS_PER_BATCH or out.text >= TEXT_PER_BATCH:
                                 yield out.flush()
+                read_already = {r["member_idx"] for r in loadable}
                 for r in wanted:
-                    if "content" not in r:
+                    if r["member_idx"] not in read_already:
                         out.add(**r)
             if out.size:
                 yield out.flush()
@@ -209,6 +211,17 @@ def read_entries(spark: SparkSession, root: str, entries: DataFrame) -> DataFram
     return spread.mapInArrow(read, MEMBER_SCHEMA)
 
 
+def _entry_bytes(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> bytes | None:
+    """The bytes of an entry; None when it is damaged, encrypted or compressed in an
+    unknown way. Errors of the storage are raised, so that the task is tried again."""
+    if info.flag_bits & 1:
+        return None
+    try:
+        return archive.read(info)
+    except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, NotImplementedError, EOFError):
+        return None
+
+
 def expand_archives(spark: SparkSession, root: str, archives: DataFrame) -> DataFrame:
     """Unpack archives on executors: one row per entry, in archive order.
 

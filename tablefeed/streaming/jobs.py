@@ -50,8 +50,7 @@ def late_members(members: DataFrame, days: int = LATE_DAYS) -> DataFrame:
     their release date, with the whole days of delay. Stateless, so it runs on
     a stream as on a table."""
     midnight = release_midnight(F.col("archive_path"))
-    delay = F.floor((F.unix_micros(F.col("modified_at").cast("timestamp")) -
-                     F.unix_micros(midnight.cast("timestamp"))) / F.lit(86_400_000_000))
+    delay = F.extract(F.lit("DAY"), F.col("modified_at") - midnight)  # without time zones, every day has 24 hours
     return members.where(F.col("modified_at") > midnight + F.make_dt_interval(F.lit(days))).select(
         "archive_path", "member_idx", "member_name", delay.cast("int").alias("delay_days")
     )

@@ -109,3 +109,17 @@ def test_truncated_text_is_not_json(values, cut):
     text = json.dumps(values)
     if cut < len(text):
         assert jsontext.classify(text[: len(text) - cut])[0] == "not_json"
+
+
+def test_long_numbers_deep_nesting_and_half_pairs_load():
+    # Made-up extremes of valid JSON.
+    digits, deep = "7" * 5000, "[" * 20_000 + '{"k":[1,{}]}' + "]" * 20_000
+    half = '"x' + chr(92) + 'uD83D' + chr(92) + chr(92) + 'ud83d"'
+    text = f'[{{"a":{digits},"b":{deep},{half}:{half}}},{digits},{deep}]'
+    reason, spans, keys = jsontext.classify(text)
+    assert reason is None and [text[a:b] for a, b in spans[1:]] == [digits, deep]
+    kept = "x" + chr(92) + "uD83D" + chr(92) + "ud83d"
+    assert keys == ["a", "b", kept]
+    assert jsontext.object_items(text, spans[0][0])[1] == [digits, deep, kept]
+    assert jsontext.classify("[" + "[" * 20_000 + "]" * 19_999 + "]")[0] == "not_json"
+    assert jsontext.classify("[" * 20_000 + "1 2" + "]" * 20_000)[0] == "not_json"
