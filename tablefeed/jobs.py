@@ -20,7 +20,7 @@ from tablefeed.operators import routing as rt
 from tablefeed.operators.joins import bridge_lookup as lookup_arm
 from tablefeed.operators.joins import denormalize as fold_arms
 from tablefeed.operators.joins import left_join as plain_left_join
-from tablefeed.plans import history, profile, refresh, zones
+from tablefeed.plans import history, profile, records, refresh, zones
 from tablefeed.plans import tables as tb
 from tablefeed.plans.load import FeedLoad, load_chunked
 from tablefeed.plans.vehicle import VEHICLE_FANOUT_SQL, VehicleData, build_full_vehicle as wide_build, root_frame, vehicle_fanout as fanout
@@ -338,10 +338,23 @@ def table_delivery_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.table_delivery_history(feed_load(spark, data_dir), dirs)
 
 
-def merge_release_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keyed upsert of every release (newest element per first-column key wins), resumable."""
+def merge_release_by_key(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Keyed upsert of every release (newest element per first-column key wins).
+
+    A later run with the same ``state_dir`` goes on after the last release merged there.
+    """
     load = feed_load(spark, data_dir)
-    return profile.merge_with_journal(load, f"{load.work_dir}/merged")
+    return profile.merge_with_journal(load, state_dir or f"{load.work_dir}/merged")
+
+
+def build_vehicle_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicle view that the wide table starts from, joined from delivered vehicles, base vehicles, makes and models."""
+    return records.vehicle_view(merge_release_by_key(spark, data_dir))
+
+
+def resolve_replaced_qualifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The qualifier that now stands for each delivered one, and chains of replacements that break or loop."""
+    return records.resolved_qualifiers(merge_release_by_key(spark, data_dir))
 
 
 def latest_release(spark: SparkSession, data_dir: str, dataset: str) -> str:

@@ -46,13 +46,15 @@ def rechunk(load: FeedLoad, path: str, max_records: int = 1000) -> DataFrame:
     """
     chunk = ["table_name", "archive_path", "member_idx", "chunk"]
     lines = load.elements.select(
-        F.regexp_replace("element", "[\\r\\n]", "").alias("value"), "pos", *chunk[:3], F.floor(F.col("pos") / max_records).cast("int").alias("chunk")
+        "pos", F.regexp_replace("element", "[\\r\\n]", "").alias("line"), *chunk[:3], F.floor(F.col("pos") / max_records).cast("int").alias("chunk")
     )
-    lines = lines.repartition(*chunk).sortWithinPartitions(*chunk, "pos").drop("pos")
-    lines.write.mode("errorifexists").partitionBy(*chunk).option("compression", "gzip").text(path)
+    # A chunk is one value, since writing by folder sorts rows again and would lose the order of lines.
+    chunks = lines.groupBy(*chunk).agg(F.array_sort(F.collect_list(F.struct("pos", "line"))).alias("lines"))
+    chunks = chunks.select(F.array_join("lines.line", "\n").alias("value"), *chunk)
+    chunks.write.mode("errorifexists").partitionBy(*chunk).option("compression", "gzip").text(path)
     schema = "value string, table_name string, archive_path string, member_idx bigint, chunk int"
-    back = load.spark.read.schema(schema).option("wholetext", True).text(path)
-    elements = F.split(F.rtrim(F.col("value"), F.lit("\n")), "\n")
+    back = load.spark.read.schema(schema).text(path, wholetext=True)
+    elements = F.split(F.regexp_replace("value", "\n$", ""), "\n")
     back = back.select(*chunk, F.posexplode(elements).alias("line", "element"))
     return back.select("table_name", "archive_path", "member_idx", (F.col("chunk") * max_records + F.col("line")).cast("int").alias("pos"), "element")
 

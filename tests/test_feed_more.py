@@ -23,7 +23,7 @@ def test_rechunk_files_hold_at_most_n_lines(spark, data_dir):
     load = jobs.feed_load(spark, data_dir, selected_only=False, element_text="all")
     path = f"{load.work_dir}/chunks"
     profile.rechunk(load, path, 5).count()
-    files = glob.glob(f"{path}/table_name=*/*.gz")
+    files = glob.glob(f"{path}/table_name=*/**/*.gz", recursive=True)
     assert files
     for f in files:
         with gzip.open(f, "rt", encoding="utf-8") as fh:

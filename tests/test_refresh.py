@@ -219,3 +219,68 @@ def test_publish_keeps_staged_and_survives_rebuilds(spark):
     with pytest.raises(ValueError):
         tb.publish_table(spark, f"{staging}.missing", live, "W")
     assert spark.table(f"{live}.W").count() == 3
+
+
+def test_release_without_a_current_archive_changes_nothing(spark, area):
+    root, wh = area
+    write_zip(root, "landing/terms/20240201/late.txt", [("A.json", "[]")])
+    run(spark, area, "landing/terms/20240101")
+    with pytest.raises(ValueError, match="no current archive"):
+        run(spark, area, "landing/terms/20240201")
+    write_zip(root, "landing/terms/20240201/current.zip", [("A.json", '[{"ID":4}]')])
+    run(spark, area, "landing/terms/20240201")
+    assert live_state(spark, wh, "terms")["A"] == [("4",)]
+
+
+@pytest.mark.parametrize("step", ["snapshot", "promote"])
+def test_restart_with_an_empty_catalog(spark, area, step):
+    run(spark, area, "landing/terms/20240101")
+    run(spark, area, "landing/terms/20240131", stop_after=step)
+    for db in (area[1].live("terms"), area[1].staging("terms")):  # as when a session with its own catalog ends
+        for table in tb.managed_tables(spark, db):
+            spark.sql(f"DROP VIEW {db}.{table.name}")
+    zones._KNOWN.clear()
+    run(spark, area, "landing/terms/20240131")
+    assert live_state(spark, area[1], "terms") == {"A": [("2", "x"), ("3", "y")], "B": [("5",)], "C": [("7",)], "D": [("8",)]}
+
+
+def test_damaged_and_encrypted_entries_are_quarantined(spark, area):
+    root, _ = area
+    path = "landing/terms/20240301/x_current.zip"
+    write_zip(root, path, [("GOOD.json", '[{"a":1}]'), ("TORN.json", '[{"a":"torn"}]'), ("LOCKED.json", '[{"a":2}]')])
+    # Corrupted on purpose: one entry's bytes, and the flag that marks another one as encrypted.
+    with open(os.path.join(root, path), "r+b") as file:
+        data = bytearray(file.read())
+        data[data.index(b'"torn"') + 1] ^= 1
+        data[data.rindex(b"LOCKED.json") - 46 + 8] |= 1
+        file.seek(0)
+        file.write(data)
+    load, _ = load_archives(spark, root, ["landing/terms/20240301"])
+    assert {r["table_name"]: r["reason"] for r in load.quarantine.collect()} == {"TORN": "not_json", "LOCKED": "not_json"}
+    assert [tuple(r["row"]) for r in load.rows.collect()] == [("1",)]
+
+
+def test_appending_to_staging_leaves_the_published_table(spark):
+    wh = zones.Warehouse(new_work_dir(spark, "test-append"), prefix=f"t{uuid.uuid4().hex[:8]}")
+    staging, live = wh.ensure(spark, wh.staging("vehicle")), wh.ensure(spark, wh.live("vehicle"))
+    tb.replace_table(spark, spark.range(3), staging, "W")
+    tb.publish_table(spark, f"{staging}.W", live, "W")
+    tb.append_rows(spark, spark.range(5), staging, "W")
+    assert (spark.table(f"{live}.W").count(), spark.table(f"{staging}.W").count()) == (3, 8)
+
+
+def test_restore_brings_back_the_wide_table(spark):
+    wh = zones.Warehouse(new_work_dir(spark, "test-wide"), prefix=f"t{uuid.uuid4().hex[:8]}")
+    live = wh.ensure(spark, wh.live("vehicle"))
+    wide = f"{live}.{zones.presets.WIDE_TABLE}"
+    zones.snapshot_schema(spark, wh, "vehicle", "20240101")
+    tb.replace_table(spark, spark.range(3), live, zones.presets.WIDE_TABLE)
+    zones.snapshot_schema(spark, wh, "vehicle", "20240201")
+    tb.replace_table(spark, spark.range(7), live, zones.presets.WIDE_TABLE)
+    zones.restore_snapshot(spark, wh, "vehicle", "20240201", save_as="before")
+    assert spark.table(wide).count() == 3
+    assert spark.table(f"{wh.snapshot('vehicle', 'before')}.{zones.presets.WIDE_TABLE}").count() == 7
+    with pytest.raises(ValueError):
+        zones.restore_snapshot(spark, wh, "vehicle", "20240101", save_as="before")
+    zones.restore_snapshot(spark, wh, "vehicle", "20240101", save_as="again")
+    assert not spark.catalog.tableExists(wide)
