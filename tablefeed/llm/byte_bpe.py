@@ -32,13 +32,17 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _NONE = 1 << 40
 
 
+def token_bytes(lines: bytes) -> dict[int, bytes]:
+    """The bytes of every token in a .tiktoken file's lines, by rank."""
+    return {int(rank): base64.b64decode(token) for token, rank in (line.split() for line in lines.splitlines() if line)}
+
+
 class BytePairEncoder:
-    """Encodes and decodes with the ranks of a .tiktoken file's lines."""
+    """Encodes with the ranks of a .tiktoken file's lines."""
 
     def __init__(self, lines: bytes, pattern: str = SPLIT_PATTERN):
-        pairs = (line.split() for line in lines.splitlines() if line)
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.tokens = token_bytes(lines)
+        self.ranks = {token: rank for rank, token in self.tokens.items()}
         self.split = regex.compile(pattern).findall
         # Each byte becomes the Latin-1 character of the same number, as the trie holds text.
         self.automaton = ahocorasick.Automaton()
@@ -49,7 +53,7 @@ class BytePairEncoder:
         self.parts = Remembered(self._last_merge)
         self.shorter = Remembered(self._longest_prefix)
         self.compatible = Remembered(self._compatible, 100_000)
-        self.encoded_piece = Remembered(self._packed_piece, 400_000)
+        self.encoded_piece = Remembered(self._packed_piece, 200_000)
 
     def _last_merge(self, token: int) -> tuple[int, int]:
         """The two tokens whose merge forms ``token``; one of itself alone if merging its bytes never gives it."""
@@ -126,9 +130,6 @@ class BytePairEncoder:
         """The token ids of ``text`` as little-endian 32-bit numbers."""
         return b"".join(map(self.encoded_piece.__getitem__, self.split(text or "")))
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
 
 @lru_cache(maxsize=2)
 def _encoder(lines: bytes, pattern: str) -> BytePairEncoder:
@@ -166,10 +167,11 @@ def decode(encoded: DataFrame, ranks: str, ids: str = "ids") -> DataFrame:
     vocabulary = _shared_bytes(encoded, ranks)
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(vocabulary.value, SPLIT_PATTERN)
+        token_of = token_bytes(vocabulary.value).__getitem__
         for batch in batches:
-            texts = [encoder.decode(x.values.to_pylist()) if x.is_valid else None for x in batch["ids"]]
-            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.binary())], ["row", "decoded"])
+            for part in _slices(batch):
+                texts = [b"".join(map(token_of, x.values.to_pylist())) if x.is_valid else None for x in part["ids"]]
+                yield pa.RecordBatch.from_arrays([part["row"], pa.array(texts, pa.binary())], ["row", "decoded"])
 
     rows = encoded.select(F.struct(*encoded.columns).alias("row"), F.col(ids).alias("ids"))
     schema = T.StructType([rows.schema["row"], T.StructField("decoded", T.BinaryType())])
@@ -184,5 +186,5 @@ def _shared_bytes(df: DataFrame, path: str):
 
 
 def _slices(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch, so that the ids of few texts are in memory at a time."""
+    """Parts of a batch, so that what is made of few texts is in memory at a time."""
     return (batch.slice(i, rows) for i in range(0, batch.num_rows, rows))
