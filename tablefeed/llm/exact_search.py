@@ -66,17 +66,19 @@ def _search(queries: pa.Table, entries: pa.Table, k: int) -> pa.Table:
         levels = [(summary(x, s), summary(y, s)) for s in SEGMENTS]
         least = np.full(len(x), -np.inf)  # each query's k-th best score so far
         for start in range(0, len(y), _BLOCK):
-            stop = min(start + _BLOCK, len(y))
-            bound = levels[0][0] @ levels[0][1][start:stop].T
-            slack = 1e-9 * np.abs(bound).max() + 1e-6  # for rounding
-            i, j = np.nonzero((bound >= least[:, None] - slack) & (asking[:, None] != own[start:stop]))
-            j += start
-            for a, b in levels[1:]:
-                close = _products(a, b, i, j) >= least[i] - slack
-                i, j = i[close], j[close]
-            exact = _products(x, y, i, j)
-            better = exact >= least[i]
-            query, ids, scores = (np.concatenate(p) for p in ((query, i[better]), (ids, own[j[better]]), (scores, exact[better])))
+            block = slice(start, start + _BLOCK)
+            alive = asking[:, None] != own[block]
+            for a, b in levels:
+                bound = a @ b[block].T
+                alive &= bound >= (least - 1e-9 * np.abs(bound).max() - 1e-6)[:, None]  # less a little for rounding
+            i, j = np.flatnonzero(alive.any(1)), np.flatnonzero(alive.any(0))
+            alive, exact = alive[np.ix_(i, j)], products(x[i], y[block][j])
+            # Rounded scores keep their order, so no score is below the bar that was not before rounding.
+            rounded = np.where(alive, exact.astype(float), -np.inf)
+            row, column = np.nonzero(alive & (rounded >= np.maximum(V.kth_highest(rounded, k), least[i])[:, None]))
+            query = np.concatenate((query, i[row]))
+            ids = np.concatenate((ids, own[block][j[column]]))
+            scores = np.concatenate((scores, exact[row, column]))
             top = V.best(query, ids, scores, k)
             query, ids, scores = query[top], ids[top], scores[top]
             full = np.bincount(query, minlength=len(x)) >= k
@@ -86,7 +88,8 @@ def _search(queries: pa.Table, entries: pa.Table, k: int) -> pa.Table:
     return pa.table({"query_id": pa.array(asking[query], pa.int64()), "vec_id": pa.array(ids, pa.int64()), "score": pa.array(scores, pa.int64())})
 
 
-def _products(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray, at_once: int = 1 << 17) -> np.ndarray:
-    """Inner products of the pairs of rows ``a[i]`` and ``b[j]``."""
-    parts = [np.einsum("ij,ij->i", a[i[s : s + at_once]], b[j[s : s + at_once]]) for s in range(0, len(i), at_once)]
-    return np.concatenate(parts) if parts else np.empty(0, a.dtype)
+def products(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Exact inner products of all rows of two integer matrices."""
+    if len(x) and len(y) and float(np.abs(x).max()) * float(np.abs(y).max()) * x.shape[1] < 2**53:
+        return (x.astype(float) @ y.T.astype(float)).astype(np.int64)  # floats hold every sum exactly
+    return x @ y.T

@@ -24,8 +24,14 @@ TASK_VECTORS = 8192
 TASK_QUERIES = 4096
 
 
+def scaled(x: np.ndarray) -> np.ndarray:
+    """Rows times a power of two each, which loses no digit, so that squares of very small or large numbers can be summed."""
+    return np.ldexp(x, -np.frexp(np.abs(x).max(1, keepdims=True))[1])
+
+
 def unit(x: np.ndarray) -> np.ndarray:
-    return x / np.maximum(np.sqrt((x * x).sum(1, keepdims=True)), 1e-300)
+    x = scaled(x)
+    return x / np.sqrt((x * x).sum(1, keepdims=True))
 
 
 def distances(x: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -147,8 +153,10 @@ def _compare(queries: pa.Table, entries: pa.Table, k: int) -> pa.Table:
     if len(queries) and len(entries):
         x, y, ids = V.matrix(queries), V.matrix(entries), entries["vec_id"].to_numpy()
         kept = V.without_more_copies(ids, y, k)
-        y, ids, cell = y[kept], ids[kept], entries["cell"].to_numpy()[kept]
+        x, y, ids, cell = scaled(x), scaled(y[kept]), ids[kept], entries["cell"].to_numpy()[kept]
         lengths = [np.sqrt((m * m).sum(1)) for m in (x, y)]
+        units = [m / n[:, None] for m, n in zip((x, y), lengths)]
+        least = np.full(len(x), -np.inf)  # no more than each query's k-th best score so far
         lists = queries["cells"].combine_chunks()
         visitor = np.repeat(np.arange(len(queries)), lists.value_lengths().to_numpy())
         visited = lists.flatten().to_numpy()
@@ -156,13 +164,14 @@ def _compare(queries: pa.Table, entries: pa.Table, k: int) -> pa.Table:
             q, e = visitor[visited == c], np.flatnonzero(cell == c)
             for i in range(0, len(q), 256):
                 part = q[i : i + 256]
+                near = units[0][part] @ units[1][e].T
+                near[asking[part][:, None] == ids[e]] = -np.inf
+                least[part] = np.maximum(least[part], V.kth_highest(near, k))
+                row, column = np.nonzero((near >= least[part][:, None] - 1e-9) & (near > -np.inf))
+                row, column = part[row], e[column]
                 # Summed row by row, so that equal vectors get equal scores whatever their places.
-                scores = np.stack([(y[e] * x[j]).sum(1) / (lengths[0][j] * lengths[1][e]) for j in part])
-                scores[asking[part][:, None] == ids[e]] = -np.inf
-                pairs = np.repeat(part, len(e)), np.tile(ids[e], len(part)), scores.ravel()
-                top = V.best(*pairs, k)
-                top = top[pairs[2][top] > -np.inf]
-                found.append(tuple(p[top] for p in pairs))
+                scores = (y[column] * x[row]).sum(1) / (lengths[0][row] * lengths[1][column])
+                found.append((row, ids[column], scores))
     query, ids, scores = (np.concatenate(parts) for parts in zip(*found))
     top = V.best(query, ids, scores, k)
     return pa.table({"query_id": pa.array(asking[query[top]], pa.int64()), "vec_id": pa.array(ids[top], pa.int64()), "score": scores[top]})

@@ -43,6 +43,13 @@ def without_more_copies(ids: np.ndarray, vectors: np.ndarray, k: int) -> np.ndar
     return np.array(places, int)
 
 
+def kth_highest(scores: np.ndarray, k: int) -> np.ndarray:
+    """The ``k``-th highest score of each row, below all numbers where a row has fewer."""
+    if scores.shape[1] < k:
+        return np.full(len(scores), -np.inf)
+    return np.partition(scores, scores.shape[1] - k, axis=1)[:, scores.shape[1] - k]
+
+
 def best(query: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     """Places of each query's ``k`` highest scores, ties to the smaller id."""
     order = np.lexsort((ids, -scores, query))
