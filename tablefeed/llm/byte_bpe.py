@@ -48,11 +48,12 @@ class BytePairEncoder:
         self.automaton = ahocorasick.Automaton()
         for token, rank in self.ranks.items():
             self.automaton.add_word(token.decode("latin-1"), rank)
+        self.automaton.make_automaton()
         self.longest = max(map(len, self.ranks))
         self.length = {rank: len(token) for token, rank in self.ranks.items()}
         self.parts = Remembered(self._last_merge)
         self.shorter = Remembered(self._longest_prefix)
-        self.compatible = Remembered(self._compatible, 100_000)
+        self.compatible = Remembered(self._compatible, 250_000)
         self.encoded_piece = Remembered(self._packed_piece, 200_000)
 
     def _last_merge(self, token: int) -> tuple[int, int]:
@@ -99,10 +100,16 @@ class BytePairEncoder:
         characters = piece.decode("latin-1")
         reach, token_of = self.automaton.longest_prefix, self.automaton.get
         length, shorter, compatible, longest = self.length, self.shorter, self.compatible, self.longest
-        chain: list[int] = []
-        last = None
+        # One pass finds the longest tokens from left to right. Most often they are compatible, and only
+        # what follows the first pair that is not has to be searched.
+        chain = [token for _, token in self.automaton.iter_long(characters)]
+        wrong = next((i for i, pair in enumerate(zip(chain, chain[1:]), 1) if not compatible[pair]), 0)
+        if not wrong:
+            return chain
+        del chain[wrong:]
+        last = chain[-1]
         dead = set()  # positions that no compatible chain leads on from
-        at, n = 0, len(piece)
+        at, n = sum(length[token] for token in chain), len(piece)
         while at < n:
             # The longest token from here; the trie may lead further, towards tokens that do not match.
             ahead = characters[at : at + longest]
@@ -166,14 +173,26 @@ def decode(encoded: DataFrame, ranks: str, ids: str = "ids") -> DataFrame:
     """
     vocabulary = _shared_bytes(encoded, ranks)
 
+    place = [c.lower() for c in encoded.columns].index(ids.lower())
+
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token_of = token_bytes(vocabulary.value).__getitem__
+        known = token_bytes(vocabulary.value)
+        tokens = pa.array(map(known.get, range(max(known) + 1)), pa.large_binary())
         for batch in batches:
             for part in _slices(batch):
-                texts = [b"".join(map(token_of, x.values.to_pylist())) if x.is_valid else None for x in part["ids"]]
+                lists = part["row"].field(place)
+                taken = tokens.take(lists.flatten())
+                if taken.null_count:
+                    raise ValueError("the vocabulary has no token for some of the ids")
+                # Arrow keeps the taken tokens end to end, so each text is one stretch of their bytes.
+                _, offsets, data = taken.buffers()
+                ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+                ends = np.frombuffer(offsets, np.int64)[np.concatenate([[0], ends])].tolist() if len(taken) else [0] * (len(part) + 1)
+                joined = memoryview(data or b"")
+                texts = [bytes(joined[a:b]) if valid else None for a, b, valid in zip(ends, ends[1:], lists.is_valid().to_pylist())]
                 yield pa.RecordBatch.from_arrays([part["row"], pa.array(texts, pa.binary())], ["row", "decoded"])
 
-    rows = encoded.select(F.struct(*encoded.columns).alias("row"), F.col(ids).alias("ids"))
+    rows = encoded.select(F.struct(*encoded.columns).alias("row"))
     schema = T.StructType([rows.schema["row"], T.StructField("decoded", T.BinaryType())])
     return rows.mapInArrow(decoded, schema).select("row.*", "decoded")
 
