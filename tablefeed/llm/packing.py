@@ -2,15 +2,15 @@
 
 Documents longer than a sequence are cut; what is left over is packed
 whole. Each task packs a large random group of pieces: best fit first, then a
-local search that empties the least filled sequences by moving and exchanging
-pieces with the others. Every step takes tokens from an emptier sequence to a
-fuller one, which increases the sum of squared fills, so the search ends.
+local search that empties underfull sequences by moving and exchanging pieces
+with the others for as long as that changes anything. Every step takes tokens
+from an emptier sequence to a fuller one, which increases the sum of squared
+fills, so the search ends.
 """
 
 from __future__ import annotations
 
 import base64
-from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -125,52 +125,110 @@ def best_fit(counts: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def empty_underfull(bins: list[list[int]], capacity: int, rounds: int = 4, tries: int = 20) -> None:
-    """Empty the least filled bins into other underfull ones.
-
-    A piece is moved where it fits; else it, or it and another one, is exchanged for the
-    smallest shorter piece of a fuller bin that makes room for it. A round ends after ``tries``
-    bins in a row that could not be emptied; rounds go on while they change anything.
+class _Underfull:
+    """Underfull bins by their room and the lengths they hold; every bin also holds the length 0."""
+
+    def __init__(self, capacity: int):
+        self.bins: list[dict[int, set[int]]] = [{} for _ in range(capacity + 1)]
+        self.lengths = [0] * (capacity + 1)  # bit n is set if a bin with this room holds length n
+        self.taken: list[int | None] = [None] * (capacity + 1)  # what takes() found since the lengths last changed
+        self.rooms = 0  # bit r is set if a bin has room r
+
+    def add(self, number: int, contents: list[int], room: int) -> None:
+        at = self.bins[room]
+        for n in {0, *contents}:
+            if n not in at:
+                at[n] = set()
+                self.lengths[room] |= 1 << n
+                self.taken[room] = None
+            at[n].add(number)
+        self.rooms |= 1 << room
+
+    def remove(self, number: int, contents: list[int], room: int) -> None:
+        at = self.bins[room]
+        for n in {0, *contents}:
+            at[n].remove(number)
+            if not at[n]:
+                del at[n]
+                self.lengths[room] ^= 1 << n
+                self.taken[room] = None
+        if not at:
+            self.rooms ^= 1 << room
+
+    def takes(self, room: int) -> int:
+        """Bits of the totals that a bin with this room can take in, giving at most one shorter piece back."""
+        found = self.taken[room]
+        if found is None:
+            found, width = self.lengths[room] << 1, 1
+            while width < room:
+                more = min(width, room - width)
+                found |= found << more
+                width += more
+            self.taken[room] = found
+        return found
+
+    def fullest(self, totals: int) -> int:
+        """The smallest room of a bin that can take in one of ``totals``; 0 if none can."""
+        left = self.rooms
+        while left:
+            room = (left & -left).bit_length() - 1
+            if self.takes(room) & totals:
+                return room
+            left &= left - 1
+        return 0
+
+
+def empty_underfull(bins: list[list[int]], capacity: int) -> None:
+    """Empty underfull bins into fuller ones until no step is left or the tokens need all bins.
+
+    Each pass takes the bins from the emptiest up. A bin gives any of its pieces to the
+    fullest bin that has room for them or can make it by giving one shorter piece back, and goes on
+    until it is empty or no fuller bin takes anything. Passes end when a whole one changes nothing.
     """
-    for _ in range(rounds):
-        underfull = sorted((b for b in bins if 0 < sum(b) < capacity), key=sum)
-        if sum(map(sum, underfull)) > (len(underfull) - 1) * capacity:
-            return  # the tokens need this many bins
-        for other in underfull:
-            other.sort()
-        failed, changed = 0, False
-        for place, donor in enumerate(underfull):
-            taken = True
-            while donor and taken:
-                taken = False
-                for other in reversed(underfull[place + 1 :]):
-                    taken |= bool(donor) and _take(donor, other, capacity)
-                changed |= taken
-            failed = failed + 1 if donor else 0
-            if failed == tries:
-                break
-        if not changed:
-            return
-
-
-def _take(donor: list[int], other: list[int], capacity: int) -> bool:
-    """Take tokens from ``donor`` into the fuller ``other`` by the first step that does so."""
-    room = capacity - sum(other)
-    if not room or sum(donor) > capacity - room:
+    rooms = [capacity - sum(b) for b in bins]
+    used, needed = sum(map(bool, bins)), -(-sum(map(sum, bins)) // capacity)
+    changed = True
+    while changed and used > needed:
+        changed = False
+        others = _Underfull(capacity)
+        for number, contents in enumerate(bins):
+            if contents and rooms[number]:
+                others.add(number, contents, rooms[number])
+        while others.rooms and used > needed:
+            room = others.rooms.bit_length() - 1
+            number = next(iter(others.bins[room][0]))
+            others.remove(number, bins[number], room)
+            while bins[number] and _give(number, bins, rooms, others):
+                changed = True
+            used -= not bins[number]
+
+
+def _give(number: int, bins: list[list[int]], rooms: list[int], others: _Underfull) -> bool:
+    """Move as many tokens as one step can from a bin to the fullest of ``others`` that takes any."""
+    donor = bins[number]
+    totals = [1]  # bit t of the k-th is set if some of the first k pieces have the total t
+    for n in donor:
+        totals.append(totals[-1] | totals[-1] << n)
+    given = totals[-1] ^ 1
+    room = moved = others.fullest(given)
+    if not room:
         return False
-    donor.sort()
-    for given in [(n,) for n in reversed(donor)] + [(a, b) for i, a in enumerate(donor) for b in donor[i + 1 :]]:
-        total = sum(given)
-        if total <= room:
-            back = 0
-        else:
-            at = bisect_left(other, total - room)
-            if at == len(other) or other[at] >= total:
-                continue
-            back = other.pop(at)
-            insort(donor, back)
-        for n in given:
-            donor.remove(n)
-            insort(other, n)
-        return True
-    return False
+    while not (fitting := given & others.lengths[room] << moved):
+        moved -= 1
+    total = (fitting & -fitting).bit_length() - 1
+    back = total - moved
+    taker = next(iter(others.bins[room][back]))
+    others.remove(taker, bins[taker], room)
+    if back:
+        bins[taker].remove(back)
+    for k in range(len(donor) - 1, -1, -1):
+        if not totals[k] >> total & 1:
+            total -= donor[k]
+            bins[taker].append(donor.pop(k))
+    if back:
+        donor.append(back)
+    rooms[number] += moved
+    rooms[taker] -= moved
+    if rooms[taker]:
+        others.add(taker, bins[taker], rooms[taker])
+    return True

@@ -177,6 +177,13 @@ def test_exchanges_empty_a_bin():
     assert sum(map(sum, bins)) == 20 and [sum(b) for b in bins if b] == [10, 10]
 
 
+def test_frequent_lengths_fill_bins():
+    lengths = np.repeat([400, 350, 270], 1000)  # best fit pairs equal lengths, though one of each fills a bin
+    bins, offsets = packing.pack_lengths(lengths, 1024)
+    assert len(set(bins.tolist())) == 1000
+    assert np.bincount(bins, lengths).max() <= 1024 and (offsets + lengths).max() <= 1024
+
+
 def test_no_documents(spark):
     empty = frame(spark, ["x"]).where("false")
     tokens = os.environ["TOKENIZER_DIR"]
