@@ -84,7 +84,7 @@ def nearest(embeddings: DataFrame, is_query, k: int = 5, visit: float = 0.6, cen
     ``is_query`` is a condition on ``vec_id``. Returns ``query_id``, ``rank`` from 1, ``vec_id``
     and ``score``, the exact cosine; ties go to the smaller id. Centroids are fitted on at most
     ``max_sample`` vectors, and every vector is indexed. ``visit`` is the share of all vectors
-    compared with a query: vectors without clusters, whose neighbours are hardly nearer than the
+    compared with a query, and at least ``k`` others are if there are so many: vectors without clusters, whose neighbours are hardly nearer than the
     rest, need about half for nine in ten true neighbours; clustered ones need far less. Zero
     vectors take no part, nor do those that ``vectors.usable`` leaves out. An empty table gives no rows.
     """
@@ -123,12 +123,14 @@ def nearest(embeddings: DataFrame, is_query, k: int = 5, visit: float = 0.6, cen
     queries = index.where(is_query)
     blocks = queries.count() // TASK_QUERIES + 1
 
+    wanted = max(visit * sizes.sum(), k + 1)  # a query is one of the vectors it visits
+
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             near = [distances(h, c) for h, c in zip(halves(unit(V.matrix(pa.table(batch)))), model)] if batch.num_rows else [[], []]
             for i, (first, second) in enumerate(zip(*near)):
-                cells = np.array(cells_by_distance(first, second, sizes, visit * sizes.sum()))
+                cells = np.array(cells_by_distance(first, second, sizes, wanted))
                 for task in np.unique(np.concatenate([np.arange(start[c], start[c] + tasks[c]) for c in cells])):
                     out.append((i, task, cells[(start[cells] <= task) & (task < start[cells] + tasks[cells])].tolist()))
             columns = [batch.take(pa.array([o[0] for o in out], pa.int64()))[c] for c in ("vec_id", "vector")]

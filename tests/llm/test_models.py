@@ -106,6 +106,14 @@ def test_nearest_vectors(vectors):
     assert nearest(table.where("false"), F.col("vec_id") % 50 == 0).count() == 0
 
 
+@pytest.mark.parametrize("n", [2, 6, 8])
+def test_few_vectors_are_all_candidates(spark, n):
+    x = np.random.default_rng(n).normal(size=(n, 6))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest(table, F.col("vec_id") >= 0, k=5).groupBy("query_id").count().collect()
+    assert [r["count"] for r in found] == [min(5, n - 1)] * n
+
+
 def test_highest_products_are_exact(vectors):
     table, x = vectors
     found = highest_products(table, F.col("vec_id") % 20 == 0, k=7).collect()
