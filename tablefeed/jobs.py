@@ -60,7 +60,7 @@ def read_json_array(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level elements of every loadable member that is one JSON array, with
     their delivered text. Members that are not one JSON array are written to a
     report beside the load."""
-    load = feed_load(spark, data_dir, selected_only=False, element_text="all")
+    load = FeedLoad(spark, ar.members_from_table(read_table(spark, data_dir, "feed_members")), element_text="all")
     load.members.where(F.col("reason").isin(jsontext.NOT_JSON, jsontext.NOT_ARRAY)).select(
         "landing_dir", "archive_path", "member_idx", "member_name", "reason"
     ).write.parquet(f"{load.work_dir}/not_arrays")

@@ -233,13 +233,17 @@ def expand_archives(spark: SparkSession, root: str, archives: DataFrame) -> Data
     return read_entries(spark, root, list_entries(spark, root, archives))
 
 
-def members_from_table(members: DataFrame, archives: DataFrame) -> DataFrame:
+def members_from_table(members: DataFrame, archives: DataFrame | None = None) -> DataFrame:
     """Members held in a table ``(archive_path, member_idx, member_name,
     modified_at, content)``, given their landing directory from an archive
-    listing ``(archive_path, landing_dir)``. Folder entries have NULL content
-    and a name ending in ``/``."""
-    dirs = archives.select("archive_path", "landing_dir")
-    return members.join(broadcast_if_small(dirs), "archive_path").select(
+    listing ``(archive_path, landing_dir)``. Without a listing all members are
+    taken, and the release folder ``<area>/<dataset>/<release>`` of their archive
+    is the landing directory. Folder entries have NULL content and a name ending in ``/``."""
+    if archives is None:
+        placed = members.withColumn("landing_dir", F.regexp_extract("archive_path", "^([^/]*(?:/[^/]*){0,2})/", 1))
+    else:
+        placed = members.join(broadcast_if_small(archives.select("archive_path", "landing_dir")), "archive_path")
+    return placed.select(
         "landing_dir",
         "archive_path",
         "member_idx",

@@ -69,3 +69,11 @@ def test_read_json_array(spark, data_dir):
         for pos, e in enumerate(m["elements"]):
             expected.add((m["archive_path"], m["member_idx"], pos, m["text"][e[2]:e[3]]))
     assert set(rows_of(jobs.read_json_array(spark, data_dir))) == expected
+
+
+def test_read_json_array_needs_no_archive_listing(spark, data_root, tmp_path):
+    members = spark.read.parquet(f"{data_root}/sf0.001/feed_members.parquet").limit(0)
+    row = [("in/d/20240101/a.zip", 0, "x.json", None, bytearray(b"[1, {}]"))]
+    given = spark.createDataFrame(row, "archive_path string, member_idx long, member_name string, modified_at timestamp, content binary")
+    given.select(*(given[c].cast(members.schema[c].dataType) for c in members.columns)).write.parquet(f"{tmp_path}/feed_members.parquet")
+    assert rows_of(jobs.read_json_array(spark, str(tmp_path)).orderBy("pos")) == [(row[0][0], 0, 0, "1"), (row[0][0], 0, 1, "{}")]
