@@ -34,11 +34,13 @@ def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates, that of the smallest id.
 
-    Of repeated rows with that id one stays. Documents without an id can't be told apart and all stay.
+    Rows are told apart by id and text, so different texts with one id, or without any, are documents
+    of their own. One without an id stays only if its whole group has none.
     """
-    kept = near_duplicates(docs).select(F.col("component_id").alias("doc_id")).distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where(F.col("doc_id").isNull()))
+    key, id = _unused(docs, "key"), F.col("doc_id")
+    keyed = docs.withColumn(key, F.struct(id.isNull().alias("unnamed"), F.coalesce(id, F.lit(0)).alias("id"), F.xxhash64("text").alias("text")))
+    kept = near_duplicates(keyed, id=key).select(F.col("component_id").alias(key)).distinct()
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

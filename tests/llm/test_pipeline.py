@@ -16,3 +16,10 @@ def test_stages_keep_the_columns_and_the_clean_documents(spark, data_root):
     assert docs.where("doc_id = 3").count() <= 1
     packed = corpus_pipeline.pack_sequences(spark, docs, folder)
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_near_duplicates_are_rows_not_ids(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(80)) for x in "abc")
+    rows = [(1, a), (1, b), (1, b), (2, a), (None, b), (None, c), (None, c)]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {tuple(r) for r in left.collect()} == {(1, a), (1, b), (None, c)} and left.count() == 3
