@@ -24,12 +24,14 @@ from tablefeed.session import ship_package
 
 TERMS = 4096
 NEIGHBOURS = 15
+# Longer words, as in texts without spaces, count as several of this length.
+LONGEST = 64
 
 
 def shape(word: str) -> int:
     """A number for how a word is written, whatever its letters: runs of capitals, small letters, digits and each sign."""
     out = ""
-    for c in word[:64]:
+    for c in word:
         kind = "A" if c.isupper() else "a" if c.isalpha() else "0" if c.isdigit() else c
         out += kind if out[-1:] != kind else ""
     return zlib.crc32(out.encode())
@@ -39,6 +41,8 @@ def term_counts(text: str | None, shapes: Remembered) -> np.ndarray:
     """Hashed counts of a text's terms, damped by the logarithm."""
     text = text or ""
     words = text.split()
+    if max(map(len, words), default=0) > LONGEST:
+        words = [w[i : i + LONGEST] for w in words for i in range(0, len(w), LONGEST)]
     n = len(words)
     counts = np.zeros(TERMS, np.float32)
     if not n:

@@ -10,6 +10,7 @@ from tablefeed.llm import quality, toxicity
 from tablefeed.llm.exact_search import highest_products
 from tablefeed.llm.labels import in_fold, labelled_sample
 from tablefeed.llm.multi_index import nearest
+from tablefeed.llm.words import Remembered
 
 
 @pytest.fixture(scope="module", params=["sf0.1"])
@@ -67,6 +68,13 @@ def test_group_names_do_not_change_scores():
     assert gap(0.0) > 0.3 > 5 * abs(gap(1.0))
 
 
+def test_texts_without_spaces_count_whole():
+    shapes = Remembered(quality.shape)
+    start = "漢字" * 32
+    plain, noisy = (quality.term_counts(start + rest, shapes) for rest in ("漢字" * 200, "1!a?" * 100))
+    assert not np.allclose(plain, noisy)
+
+
 def test_odd_texts_get_scores(spark):
     texts = [None, "", "x", "a" * 100_000, "!!! ???"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
