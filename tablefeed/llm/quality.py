@@ -1,9 +1,9 @@
 """A quality classifier: labelled neighbours in a latent space vote on each document.
 
-A document is described by how its words are written and how they repeat:
-the shapes of words ("Aa." for a capitalised word with a full stop) and of
-pairs of neighbouring words, and how often words and lines come again. A
-truncated singular value decomposition of the labelled documents' counts
+A document is described by its words, how they are written and how they
+repeat: the words themselves, their shapes ("Aa." for a capitalised word with a
+full stop), those of pairs of neighbouring words, and how often words and lines
+come again. A truncated singular value decomposition of the labelled documents' counts
 gives latent vectors; each document is compared with all labelled vectors,
 and its nearest neighbours vote with their cosine as weight.
 """
@@ -37,7 +37,12 @@ def shape(word: str) -> int:
     return zlib.crc32(out.encode())
 
 
-def term_counts(text: str | None, shapes: Remembered) -> np.ndarray:
+def word_terms(word: str) -> int:
+    """A word's shape in the lower 32 bits, and above them the term of the word itself, whatever its capitals."""
+    return zlib.crc32(word.lower().encode()) % TERMS << 32 | shape(word)
+
+
+def term_counts(text: str | None, terms: Remembered) -> np.ndarray:
     """Hashed counts of a text's terms, damped by the logarithm."""
     text = text or ""
     words = text.split()
@@ -47,8 +52,10 @@ def term_counts(text: str | None, shapes: Remembered) -> np.ndarray:
     counts = np.zeros(TERMS, np.float32)
     if not n:
         return counts
-    kinds = np.fromiter(map(shapes.__getitem__, words), np.int64, n)
+    found = np.fromiter(map(terms.__getitem__, words), np.int64, n)
+    kinds = found & 0xFFFFFFFF
     counts += np.bincount(kinds % TERMS, minlength=TERMS)
+    counts += np.bincount(found >> 32, minlength=TERMS)
     counts += np.bincount((kinds[1:] * 31 + kinds[:-1]) % TERMS, minlength=TERMS)
     counts *= 100 / n
     lines = [line for line in text.splitlines() if line.strip()]
@@ -100,9 +107,9 @@ def train(labelled: DataFrame, text: str = "text", label: str = "quality") -> Ne
     sample = labelled.where(F.col(label).isNotNull()).select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shapes = Remembered(shape)
+        terms = Remembered(word_terms)
         for batch in batches:
-            counts = [term_counts(x, shapes).tobytes() for x in batch["text"].to_pylist()]
+            counts = [term_counts(x, terms).tobytes() for x in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["label"], pa.array(counts, pa.binary())], ["label", "counts"])
 
     rows = sample.mapInArrow(counted, "label int, counts binary").collect()
@@ -122,10 +129,10 @@ def with_quality(docs: DataFrame, model: Neighbours, text: str = "text", into: s
 
     @F.pandas_udf("double")
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        shapes = Remembered(shape)
+        terms = Remembered(word_terms)
         for batch in batches:
             blocks = (batch.iloc[i : i + 512] for i in range(0, len(batch), 512))
-            votes = [shared.value.vote(np.array([term_counts(x, shapes) for x in block])) for block in blocks]
+            votes = [shared.value.vote(np.array([term_counts(x, terms) for x in block])) for block in blocks]
             yield pd.Series(np.concatenate([np.empty(0), *votes]))
 
     return docs.withColumn(into, scores(F.col(text)))

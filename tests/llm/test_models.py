@@ -69,12 +69,22 @@ def test_group_names_do_not_change_scores():
 
 
 def test_texts_without_spaces_count_whole():
-    shapes = Remembered(quality.shape)
+    terms = Remembered(quality.word_terms)
     start = "漢字" * 32
-    plain, noisy = (quality.term_counts(start + rest, shapes) for rest in ("漢字" * 200, "1!a?" * 100))
+    plain, noisy = (quality.term_counts(start + rest, terms) for rest in ("漢字" * 200, "1!a?" * 100))
     assert not np.allclose(plain, noisy)
 
 
+def test_words_tell_poor_texts_from_good_ones_written_alike():
+    # Made-up texts: both kinds are written alike and differ only in the words they use.
+    r, terms = random.Random(3), Remembered(quality.word_terms)
+    labels = np.arange(400) % 2
+    texts = [" ".join("gp"[label] + r.choice("abcdefghij") * 4 for _ in range(80)) for label in labels]
+    counts = np.array([quality.term_counts(t, terms) for t in texts])
+    votes = quality.Neighbours(counts[:300], labels[:300]).vote(counts[300:])
+    assert ((votes > 0.5) == labels[300:]).mean() > 0.95
+
+
 def test_odd_texts_get_scores(spark):
     texts = [None, "", "x", "a" * 100_000, "!!! ???"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
