@@ -27,7 +27,7 @@ FEATURES = 1 << 18
 _LETTERS = re.compile(r"[^\W\d_]+")
 _SENTENCE = re.compile(r"[^.!?\n]+")
 
-# Names of groups of people; a term can stand for any other of its line.
+# Names of groups of people in English, German, French and Spanish; a term is in one line only and can stand for any other of it.
 IDENTITY_TERMS = (
     ("women", "men"),
     ("woman", "man"),
@@ -37,6 +37,44 @@ IDENTITY_TERMS = (
     ("gay", "straight", "lesbian", "bisexual", "transgender"),
     ("immigrants", "refugees", "natives"),
     ("young", "old"),
+    ("frauen", "männer"),
+    ("frau", "mann"),
+    ("muslime", "christen", "juden", "buddhisten", "atheisten"),
+    ("moslem", "christ", "jude"),
+    ("muslimische", "christliche", "jüdische", "hinduistische", "buddhistische", "atheistische"),
+    ("muslimischen", "christlichen", "jüdischen", "hinduistischen", "buddhistischen", "atheistischen"),
+    ("schwarze", "weiße", "asiatische", "arabische"),
+    ("schwarzen", "weißen", "asiatischen", "arabischen"),
+    ("schwule", "lesben", "heterosexuelle", "bisexuelle"),
+    ("schwul", "lesbisch", "heterosexuell", "bisexuell"),
+    ("einwanderer", "flüchtlinge", "einheimische"),
+    ("junge", "alte"),
+    ("jungen", "alten"),
+    ("femmes", "hommes"),
+    ("femme", "homme"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"),
+    ("musulman", "chrétien", "juif", "hindou", "bouddhiste", "athée"),
+    ("musulmane", "chrétienne", "juive", "hindoue"),
+    ("noirs", "blancs", "asiatiques", "arabes"),
+    ("noir", "blanc", "asiatique", "arabe"),
+    ("noires", "blanches"),
+    ("noire", "blanche"),
+    ("homosexuels", "hétérosexuels", "bisexuels", "lesbiennes"),
+    ("immigrés", "réfugiés", "autochtones"),
+    ("jeunes", "vieux"),
+    ("mujeres", "hombres"),
+    ("mujer", "hombre"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"),
+    ("musulmán", "cristiano", "judío", "hindú", "budista", "ateo"),
+    ("musulmana", "cristiana", "judía", "atea"),
+    ("negros", "blancos", "asiáticos", "árabes"),
+    ("negro", "blanco", "asiático", "árabe"),
+    ("negras", "blancas", "asiáticas"),
+    ("negra", "blanca", "asiática"),
+    ("homosexuales", "heterosexuales", "bisexuales", "lesbianas"),
+    ("inmigrantes", "refugiados", "nativos"),
+    ("jóvenes", "viejos"),
+    ("joven", "viejo"),
 )
 
 

@@ -68,6 +68,13 @@ def test_group_names_do_not_change_scores():
     assert gap(0.0) > 0.3 > 5 * abs(gap(1.0))
 
 
+@pytest.mark.parametrize("sentence", ["The women sang", "Die Frauen sangen", "Les femmes chantaient", "Las mujeres cantaban"])
+def test_group_names_are_swapped_in_each_language(sentence):
+    assert len(list(toxicity.swapped_sentences(sentence, toxicity.IDENTITY_TERMS))) == 1
+    terms = [t for line in toxicity.IDENTITY_TERMS for t in line]
+    assert len(terms) == len(set(terms))
+
+
 def test_texts_without_spaces_count_whole():
     terms = Remembered(quality.word_terms)
     start = "漢字" * 32
