@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefeed.llm import byte_bpe, packing, quality, toxicity
+from tablefeed.llm import byte_bpe, packing, quality, toxicity, whitening
 from tablefeed.llm.exact_search import highest_products
 from tablefeed.llm.labels import in_fold, labelled_sample
 from tablefeed.llm.multi_index import nearest
@@ -26,6 +26,7 @@ THRESHOLD = 0.3
 # Most labelled documents that a classifier is trained on.
 TOXICITY_SAMPLE = 6000
 QUALITY_SAMPLE = 4000
+WHITENED_SCHEMA = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -113,6 +114,25 @@ def highest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
     return highest_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 leading whitened components of every embedding in steps of 1/64, one row each, with the fit's measured error."""
+    rows = whitening.complete(_table(spark, folder, "embeddings")).select("vec_id", whitening.steps("embedding").alias("steps"))
+    model = whitening.fit(rows, "steps", components=32)
+    if model is None:
+        return spark.createDataFrame([], WHITENED_SCHEMA)
+    white = whitening.with_whitened(rows, "steps", model)
+    parts = white.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return parts.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.array(*map(F.lit, model.explained.tolist())), F.col("place")).alias("explained"),
+        F.lit(whitening.identity_error(rows, "steps", model)).alias("identity_error"),
+    )
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into training sequences of 1024 tokens."""
     return pack_documents(_table(spark, folder, "documents"))
