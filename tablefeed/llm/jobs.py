@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablefeed.llm import byte_bpe, packing, quality, toxicity, whitening
+from tablefeed.llm import alignment, byte_bpe, packing, quality, toxicity, whitening
 from tablefeed.llm.exact_search import highest_products
+from tablefeed.llm.katz import with_scores
 from tablefeed.llm.labels import in_fold, labelled_sample
 from tablefeed.llm.multi_index import nearest
 from tablefeed.llm.sharding import interleaved_shards
@@ -133,6 +134,22 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of every document under a language model that learnt from nine tenths of them, beside that of its words alone."""
+    held_out = in_fold("doc_id", 10, 0)
+    scored = with_scores(_table(spark, folder, "documents"), learn=~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how many links are the usual ones for their token."""
+    docs = _table(spark, folder, "documents")
+    found = alignment.aligned(docs, _tokenizer("byte_bpe_50k.tiktoken"), _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_groups") == 0, "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    counted = alignment.with_link_counts(found.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into training sequences of 1024 tokens."""
     return pack_documents(_table(spark, folder, "documents"))
