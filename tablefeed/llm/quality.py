@@ -51,6 +51,7 @@ def term_counts(text: str | None, terms: Remembered) -> np.ndarray:
     n = len(words)
     counts = np.zeros(TERMS, np.float32)
     if not n:
+        counts[4] = np.log1p(np.float32(100))  # what only empty texts have
         return counts
     found = np.fromiter(map(terms.__getitem__, words), np.int64, n)
     kinds = found & 0xFFFFFFFF
@@ -65,8 +66,9 @@ def term_counts(text: str | None, terms: Remembered) -> np.ndarray:
         1 - len(set(lines)) / max(1, len(lines)),
         1 - len(np.unique(same)) / n,
         min(1.0, 8 / n),
+        0.0,
     )
-    counts[:4] = 100 * np.array(repeated)
+    counts[:5] = 100 * np.array(repeated)
     return np.log1p(counts)
 
 
@@ -81,6 +83,7 @@ class Neighbours:
         for _ in range(4 if len(counts) else 0):  # subspace iteration towards the leading singular vectors
             basis = np.linalg.qr(scaled.T @ (scaled @ basis))[0]
         self.basis = basis[:, :dims]
+        self.basis[~counts.any(axis=0)] = 0  # nothing is known of terms that no labelled document has
         self.vectors = self.unit(counts)
 
     def unit(self, counts: np.ndarray) -> np.ndarray:
@@ -88,14 +91,19 @@ class Neighbours:
         return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
     def vote(self, counts: np.ndarray) -> np.ndarray:
-        """The share of label 1 among the nearest neighbours of each row, weighted by cosine; one half without any."""
+        """The share of label 1 among the nearest neighbours of each row, weighted by cosine; one half without any.
+
+        A row that has nothing in common with any neighbour gets the share among all of them.
+        """
         k = min(NEIGHBOURS, len(self.labels))
         if not k:
             return np.full(len(counts), 0.5)
-        cosines = self.unit(counts) @ self.vectors.T
+        vectors = self.unit(counts)
+        cosines = vectors @ self.vectors.T
         nearest = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
         weights = np.maximum(np.take_along_axis(cosines, nearest, 1), 1e-6).astype(float) ** 4
-        return (weights * self.labels[nearest]).sum(1) / weights.sum(1)
+        votes = (weights * self.labels[nearest]).sum(1) / weights.sum(1)
+        return np.where(vectors.any(axis=1), votes, self.labels.mean())
 
 
 def train(labelled: DataFrame, text: str = "text", label: str = "quality") -> Neighbours:
@@ -121,8 +129,9 @@ def with_quality(docs: DataFrame, model: Neighbours, text: str = "text", into: s
     """``docs`` with the score of each whole text, from 0 (poor) to 1 (good).
 
     ``model`` holds at most the bounded number of labelled rows it was trained on and is
-    broadcast. A null or empty text is
-    equally far from all neighbours and gets the vote of any of them.
+    broadcast. Null and blank texts are like each other and unlike all others: labelled ones decide
+    their score, and without any it is the share of good texts among all labelled ones. A column
+    named like ``into`` is replaced.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)

@@ -92,6 +92,20 @@ def test_words_tell_poor_texts_from_good_ones_written_alike():
     assert ((votes > 0.5) == labels[300:]).mean() > 0.95
 
 
+def test_labelled_empty_texts_decide_the_score_of_empty_ones():
+    terms = Remembered(quality.word_terms)
+    texts = [f"Word{i % 7} follows word{i % 5} here, as written {i}." for i in range(90)]
+    kinds = np.arange(90) % 3 > 0
+    empty = np.array([quality.term_counts(t, terms) for t in (None, "", " \n ")])
+
+    def vote(*labels):
+        counts = np.array([quality.term_counts(t, terms) for t in texts + [""] * len(labels)])
+        return quality.Neighbours(counts, np.append(kinds, labels)).vote(empty)
+
+    assert vote(*[0] * 20).max() < 0.01 and vote(*[1] * 20).min() > 0.99
+    assert np.allclose(vote(), 2 / 3)
+
+
 def test_odd_texts_get_scores(spark):
     texts = [None, "", "x", "a" * 100_000, "!!! ???"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
