@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablefeed.llm import totals
 from tablefeed.llm.words import span_hashes, text_bytes, word_spans
@@ -26,7 +27,7 @@ from tablefeed.session import new_work_dir, ship_package
 # Counts up to this one are discounted by how many words or pairs have each count.
 RELIABLE = 5
 # UTF-8 bytes of text in a block, unless one text is longer, and bytes of text to a bucket of counts.
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 6_000_000
 BUCKET_BYTES = 16_000_000
 # What follows the last word of a document, and so comes before the first word of the next one.
 END = np.uint64(1)
@@ -55,10 +56,9 @@ def with_scores(docs: DataFrame, learn: Column, text: str = "text", keep: tuple[
     buckets = (blocks.agg(F.sum("bytes")).first()[0] or 0) // BUCKET_BYTES + 1
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                block = _Block(row)
-                yield totals.asked(row["block"], block.keys, block.counts, buckets)
+        for row in totals.rows(batches):
+            block = _Block(row)
+            yield totals.asked(row["block"], block.keys, block.counts, buckets)
 
     questions = blocks.select("block", "lengths", "learn", "words", "ids").mapInArrow(ask, totals.ASKED)
     totals.answered(questions, _counts_of_counts).write.parquet(f"{folder}/counts")
@@ -106,7 +106,7 @@ def _blocks(docs: DataFrame, learn: Column, text: str, keep: tuple[str, ...]) ->
                 starts, ends, before = word_spans(letters, offsets[start : end + 1] - offsets[start])
                 words, ids = np.unique(span_hashes(letters, starts, ends), return_inverse=True)
                 part = batch.slice(start, end - start)
-                values = [number, part["row"].to_pylist(), len(letters), np.diff(before).tolist(), part["learn"].to_pylist(), totals.packed(np.diff(words, prepend=np.uint64(0))), totals.packed(ids)]
+                values = [number, part["row"].to_pylist(), len(letters), np.diff(before).tolist(), part["learn"].to_pylist(), totals.packed_keys(words), totals.packed(ids)]
                 yield pa.RecordBatch.from_arrays([pa.array([v], to) for v, to in zip(values, types)], names)
                 number, start = number + 1, end
 
@@ -116,8 +116,6 @@ def _blocks(docs: DataFrame, learn: Column, text: str, keep: tuple[str, ...]) ->
         T.StructField("rows", T.ArrayType(rows.schema["row"].dataType)),
         *T._parse_datatype_string("bytes long, lengths array<int>, learn array<boolean>, words binary, ids binary").fields,
     ])
-    from pyspark.sql.pandas.types import to_arrow_schema
-
     types, names = to_arrow_schema(schema).types, schema.names
     return rows.mapInArrow(encode, schema)
 
@@ -126,7 +124,7 @@ class _Block:
     """The tokens of a block's documents one after another, and the keys of its words and pairs."""
 
     def __init__(self, row: dict):
-        words = np.append(np.cumsum(totals.unpacked(row["words"]), dtype=np.uint64), END)
+        words = np.append(totals.unpacked_keys(row["words"]), END)
         lengths = np.array(row["lengths"], np.int64)
         self.ends = np.cumsum(lengths + 1)
         self.ids = np.full(self.ends[-1], len(words) - 1)

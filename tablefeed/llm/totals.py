@@ -7,10 +7,11 @@ per block, so frequent keys need no special care, and no task holds all keys.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 ASKED = "bucket int, block long, n int, keys binary, counts binary"
@@ -18,12 +19,28 @@ ANSWERED = "bucket int, block long, n int, totals binary, summary array<long>"
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    """Whole numbers byte place by byte place; the leading ones are mostly zero and compress away."""
-    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Whole numbers byte place by byte place, which compresses well, since the leading ones are mostly zero."""
+    return zstandard.ZstdCompressor(1).compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes())
 
 
 def unpacked(places: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(places, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(places), np.uint8).reshape(8, -1).T).view("<u8").ravel()
+
+
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Ascending keys as the steps between them."""
+    return packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpacked_keys(steps: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(steps), dtype=np.uint64)
+
+
+def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of all batches one at a time, for blocks that are large."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
 
 
 def asked(block: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa.RecordBatch:
@@ -37,7 +54,7 @@ def asked(block: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa.
             pa.array(full, pa.int32()),
             pa.array(np.full(len(full), block), pa.int64()),
             pa.array(np.diff(cuts)[full], pa.int32()),
-            pa.array([packed(np.diff(keys[s], prepend=np.uint64(0))) for s in spans], pa.binary()),
+            pa.array([packed_keys(keys[s]) for s in spans], pa.binary()),
             pa.array([packed(counts[s]) for s in spans], pa.binary()),
         ],
         ["bucket", "block", "n", "keys", "counts"],
@@ -51,7 +68,7 @@ def answered(questions: DataFrame, summarise: Callable[[np.ndarray, np.ndarray],
     """
 
     def add(table: pa.Table) -> pa.Table:
-        parts = [np.cumsum(unpacked(k), dtype=np.uint64) for k in table["keys"].to_pylist()]
+        parts = [unpacked_keys(k) for k in table["keys"].to_pylist()]
         keys, place = np.unique(np.concatenate(parts), return_inverse=True)
         totals = np.zeros(len(keys), np.int64)
         np.add.at(totals, place, np.concatenate([unpacked(c) for c in table["counts"].to_pylist()]).astype(np.int64))
