@@ -6,6 +6,7 @@ or match, with digests in place of long texts and token lists so that results st
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -144,10 +145,12 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two vocabularies line up in every document, and how many links are the usual ones for their token."""
     docs = _table(spark, folder, "documents")
-    found = alignment.aligned(docs, _tokenizer("byte_bpe_50k.tiktoken"), _tokenizer("piece_bpe_32k.model"))
-    digest = F.when(F.col("n_groups") == 0, "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
-    counted = alignment.with_link_counts(found.withColumn("groups_sha256", digest).drop("groups"))
-    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    found = alignment.linked(docs, _tokenizer("byte_bpe_50k.tiktoken"), _tokenizer("piece_bpe_32k.model"), groups=_digest)
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest() if text else ""
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,27 +69,23 @@ TEXTS = [
 
 def test_texts_against_every_pair_of_tokens(spark, tokenizers, monkeypatch):
     monkeypatch.setattr(alignment, "BUCKET_LINKS", 100)
+    monkeypatch.setattr(alignment, "BLOCK_LINKS", 50)
     docs = spark.createDataFrame([(i, t, "kept", i) for i, t in enumerate(TEXTS)], "doc_id int, text string, groups string, n_a int").repartition(3)
     paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")]
     want = [plainly(t, tokenizers) for t in TEXTS]
-    found = alignment.aligned(docs, *paths)
-    written = {r.doc_id: r for r in found.collect()}
-    for i, (n_a, n_b, groups, links) in enumerate(want):
-        r = written[i]
-        assert (r.n_a, r.n_b, r.n_groups) == (n_a, n_b, len(groups)), TEXTS[i]
-        assert r.groups == ";".join("|".join(",".join(map(str, side)) for side in g) for g in groups)
-        assert Counter(zip(r.linked_a, r.linked_b)) == Counter(links)
     assert any(len(a) > 1 and len(b) > 1 for _, _, groups, _ in want for a, b in groups)
     counts = Counter(p for *_, links in want for p in links)
     best = {}
     for (_, b), n in counts.items():
         best[b] = max(n, best.get(b, 0))
-    counted = alignment.with_link_counts(found.select("doc_id", "linked_a", "linked_b")).collect()
-    assert len(counted) == len(TEXTS)
-    for r in counted:
-        links = want[r.doc_id][3]
-        assert (r.n_links, r.count_sum, r.n_best) == (len(links), sum(counts[p] for p in links), sum(counts[p] == best[p[1]] for p in links))
-    assert alignment.with_link_counts(alignment.aligned(docs.where("false"), *paths)).collect() == []
+    found = alignment.linked(docs, *paths).collect()
+    assert sorted(r.doc_id for r in found) == list(range(len(TEXTS)))
+    for r in found:
+        n_a, n_b, groups, links = want[r.doc_id]
+        assert (r.n_a, r.n_b, r.n_groups, r.n_links) == (n_a, n_b, len(groups), len(links)), TEXTS[r.doc_id]
+        assert r.groups == ";".join("|".join(",".join(map(str, side)) for side in g) for g in groups)
+        assert (r.count_sum, r.n_best) == (sum(counts[p] for p in links), sum(counts[p] == best[p[1]] for p in links))
+    assert alignment.linked(docs.where("false"), *paths).collect() == []
 
 
 def test_corpus_job(spark, data_root, tokenizers):
