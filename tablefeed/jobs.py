@@ -116,9 +116,9 @@ def load_chunked_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     load = feed_load(spark, data_dir)
     rows = load_chunked(load)
     path = f"{load.work_dir}/chunked"
-    rows.write.partitionBy("table_name").parquet(f"{path}/tables")
+    rows.withColumn("table_name", tb.folder_value(F.col("table_name"))).write.partitionBy("table_name").parquet(f"{path}/tables")
     load.quarantine.write.parquet(f"{path}/quarantine")
-    return spark.read.parquet(f"{path}/tables").select(*TABLE_KEY, "row")
+    return tb.named(spark.read.schema(rows.schema).parquet(f"{path}/tables")).select(*TABLE_KEY, "row")
 
 
 def dropped_keys_report(spark: SparkSession, data_dir: str) -> DataFrame:

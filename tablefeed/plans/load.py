@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tablefeed.operators import elements as el
 from tablefeed.operators import routing as rt
+from tablefeed.plans import tables as tb
 from tablefeed.sources import archives as ar
 from tablefeed.session import broadcast_if_small, new_work_dir
 
@@ -192,7 +193,7 @@ class FeedLoad:
         dropped keys under ``path``. Staging tables go to
         ``path/tables/dataset=<d>/release=<r>/table_name=<T>``."""
         parts = ["dataset", "release", "table_name"]
-        frame = self.staging_frame().hint("rebalance", *parts)
+        frame = self.staging_frame().withColumn("table_name", tb.folder_value(F.col("table_name"))).hint("rebalance", *parts)
         frame.write.mode("errorifexists").partitionBy(*parts).parquet(f"{path}/tables")
         self.quarantine.write.mode("errorifexists").parquet(f"{path}/quarantine")
         self.rejects.write.mode("errorifexists").parquet(f"{path}/rejects")
@@ -206,9 +207,17 @@ def staging_zone_path(path: str, landing_dir: str) -> str:
     return f"{path}/tables/dataset={parts[-2]}/release={parts[-1]}"
 
 
+STAGING_SCHEMA = "from_dir string, header boolean, row array<string>, dataset string, release string, table_name string"
+
+
+def read_staging(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of a written staging folder, header rows too."""
+    return tb.named(spark.read.schema(STAGING_SCHEMA).parquet(f"{path}/tables"))
+
+
 def written_rows(spark: SparkSession, path: str) -> DataFrame:
     """Staging rows read back from a written staging folder."""
-    df = spark.read.parquet(f"{path}/tables")
+    df = read_staging(spark, path)
     return df.where(~F.col("header")).select(F.col("from_dir").alias("landing_dir"), "table_name", "row")
 
 

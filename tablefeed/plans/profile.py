@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tablefeed import presets
 from tablefeed.operators import routing as rt
+from tablefeed.plans import tables as tb
 from tablefeed.plans.history import late, with_release
 from tablefeed.plans.load import FeedLoad, dataset_of
 from tablefeed.plans.vehicle import VehicleData, build_full_vehicle
@@ -50,10 +51,10 @@ def rechunk(load: FeedLoad, path: str, max_records: int = 1000) -> DataFrame:
     )
     # A chunk is one value, since writing by folder sorts rows again and would lose the order of lines.
     chunks = lines.groupBy(*chunk).agg(F.array_sort(F.collect_list(F.struct("pos", "line"))).alias("lines"))
-    chunks = chunks.select(F.array_join("lines.line", "\n").alias("value"), *chunk)
+    chunks = chunks.select(F.array_join("lines.line", "\n").alias("value"), tb.folder_value(F.col("table_name")).alias("table_name"), *chunk[1:])
     chunks.write.mode("errorifexists").partitionBy(*chunk).option("compression", "gzip").text(path)
     schema = "value string, table_name string, archive_path string, member_idx bigint, chunk int"
-    back = load.spark.read.schema(schema).text(path, wholetext=True)
+    back = tb.named(load.spark.read.schema(schema).text(path, wholetext=True))
     elements = F.split(F.regexp_replace("value", "\n$", ""), "\n")
     back = back.select(*chunk, F.posexplode(elements).alias("line", "element"))
     return back.select("table_name", "archive_path", "member_idx", (F.col("chunk") * max_records + F.col("line")).cast("int").alias("pos"), "element")

@@ -10,7 +10,6 @@ are written.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,8 @@ from pyspark.sql import functions as F
 from tablefeed import presets
 from tablefeed.plans import tables as tb
 from tablefeed.plans import zones
-from tablefeed.plans.load import FeedLoad, staging_zone_path
+from tablefeed.plans.journal import Journal
+from tablefeed.plans.load import FeedLoad, read_staging, staging_zone_path
 from tablefeed.plans.vehicle import VehicleData, build_full_vehicle
 from tablefeed.sources import archives as ar
 
@@ -31,34 +31,6 @@ class MissingBridge(ValueError):
     """The wide table cannot be built, since a live bridge table has no usable rows; the published one stays."""
 
 
-class Journal:
-    """Completed steps of one refresh, as small JSON files in the shared folder."""
-
-    def __init__(self, root: str, dataset: str, landing_dir: str):
-        release = landing_dir.rstrip("/").split("/")[-1]
-        self.folder = f"{root.rstrip('/')}/_runs/{dataset}/{release}"
-        self.fs, self.base = ar.filesystem(self.folder)
-
-    def _path(self, step: str) -> str:
-        return f"{self.base}/{step}.json"
-
-    def get(self, step: str) -> dict | None:
-        from pyarrow import fs
-
-        if self.fs.get_file_info(self._path(step)).type == fs.FileType.NotFound:
-            return None
-        with self.fs.open_input_stream(self._path(step)) as f:
-            return json.loads(f.read().decode("utf-8"))
-
-    def done(self, step: str, **payload) -> dict:
-        self.fs.create_dir(self.base, recursive=True)
-        tmp = self._path(f"_{step}")
-        with self.fs.open_output_stream(tmp) as f:
-            f.write(json.dumps(payload).encode("utf-8"))
-        self.fs.move(tmp, self._path(step))
-        return payload
-
-
 @dataclass
 class Release:
     """One release to apply: its dataset and landing directory."""
@@ -71,20 +43,9 @@ class Release:
         return self.landing_dir.rstrip("/").split("/")[-1]
 
 
-def _described(spark: SparkSession, db: str) -> list[list]:
-    """Name, folder, release and columns of every feed table, as a journal records them."""
-    return [[i.part, i.data, i.from_dir, i.columns] for i in zones.feed_tables(spark, db)]
-
-
-def _name_again(spark: SparkSession, db: str, described: list[list]) -> None:
-    """Name recorded tables that the catalog has lost, as a catalog that ends with its session does."""
-    known = {i.part for i in zones.feed_tables(spark, db)}
-    by_folder: dict[str, list[zones.FeedTable]] = {}
-    for part, data, from_dir, columns in described:
-        if part not in known:
-            by_folder.setdefault(data, []).append(zones.FeedTable(part, columns, from_dir))
-    for data, feed in by_folder.items():
-        zones.register_zone(spark, db, data, feed)
+def _journal(wh: zones.Warehouse, release: Release) -> Journal:
+    """The completed steps of a release."""
+    return Journal(f"{wh.root.rstrip('/')}/_runs/{release.dataset}/{release.yyyymmdd}")
 
 
 def check_dataset(dataset: str) -> str:
@@ -107,8 +68,7 @@ def stage_release(spark: SparkSession, wh: zones.Warehouse, release: Release, zo
 def live_vehicle_data(spark: SparkSession, wh: zones.Warehouse, dataset: str, base: VehicleData) -> VehicleData:
     """Vehicle inputs whose bridge rows come from the live loaded bridge tables.
 
-    A bridge table's vehicle id is its ``VEHICLEID`` column and its config id
-    its third column; both stay text, so the wide build compares them as text.
+    Both ids are found by the names of their columns and stay text, so the wide build compares them as text.
     Raises :class:`MissingBridge` when one of them is not there.
     """
     live = wh.live(dataset)
@@ -116,10 +76,10 @@ def live_vehicle_data(spark: SparkSession, wh: zones.Warehouse, dataset: str, ba
     for spec in presets.ARMS:
         name = tb.qualified(live, spec.bridge.upper())
         df = spark.table(name) if spark.catalog.tableExists(name) else None
-        if df is None or "VEHICLEID" not in df.columns or len(df.columns) < 3:
+        if df is None or not {"VEHICLEID", spec.config_column} <= set(df.columns):
             raise MissingBridge(f"{name} is missing or lacks its vehicle or configuration ids")
         parts.append(df.select(F.lit(spec.bridge).alias("bridge"), F.col("VEHICLEID").alias("vehicle_id"),
-                               F.col(tb.quote(df.columns[2])).alias("config_id")))
+                               F.col(spec.config_column).alias("config_id")))
     links = parts[0]
     for p in parts[1:]:
         links = links.unionByName(p)
@@ -147,15 +107,14 @@ def run_release(
     dataset = check_dataset(release.dataset)
     if stop_after is not None and stop_after not in STEPS:
         raise ValueError(f"stop_after must be one of {', '.join(STEPS)}")
-    journal = Journal(wh.root, dataset, release.landing_dir)
+    journal = _journal(wh, release)
     live_db = wh.ensure(spark, wh.live(dataset))
 
     step = journal.get("load")
     if step is None:
         folder = zone_folder if zone_folder is not None else load()
         feed = stage_release(spark, wh, release, folder, feed)
-        step = journal.done("load", folder=folder, tables=[t.table_name for t in feed], live_before=_described(spark, live_db))
-    _name_again(spark, live_db, (journal.get("promote") or {"live": step["live_before"]})["live"])
+        step = journal.done("load", folder=folder, tables=[t.table_name for t in feed], live_before=[i.part for i in zones.feed_tables(spark, live_db)])
     if stop_after == "load":
         return []
 
@@ -172,7 +131,7 @@ def run_release(
             raise RuntimeError(f"{step['folder']} no longer holds {', '.join(sorted(missing))}")
         staged = [tb.TableInfo(t.table_name, step["folder"], t.table_name, t.from_dir, t.columns) for t in written]
         zones.promote_schema(spark, wh, dataset, staged)
-        journal.done("promote", live=_described(spark, live_db))
+        journal.done("promote")
     if stop_after == "promote":
         return []
 
@@ -188,8 +147,9 @@ def run_release(
             tb.register_plain(spark, staging_db, presets.WIDE_TABLE, journal.get("build")["data"], release.landing_dir)
         if journal.get("publish") is None or not tb.table_exists(spark, tb.qualified(live_db, presets.WIDE_TABLE)):
             tb.publish_table(spark, tb.qualified(staging_db, presets.WIDE_TABLE), live_db, presets.WIDE_TABLE)
+            zones.record(spark, wh, live_db)
             journal.done("publish")
-    before = {described[0] for described in step["live_before"]}
+    before = set(step["live_before"])
     report = []
     for info in zones.feed_tables(spark, live_db):
         name = info.part
@@ -257,7 +217,7 @@ def seed_live(spark: SparkSession, wh: zones.Warehouse, load: FeedLoad, dataset:
     from tablefeed.plans.history import live_as_of
 
     live_db = wh.ensure(spark, wh.live(dataset))
-    tables = spark.read.parquet(f"{staging_path}/tables")
+    tables = read_staging(spark, staging_path)
     latest = live_as_of(load.winners, dataset, before, inclusive=False).collect()
     if not latest:
         return
@@ -267,6 +227,7 @@ def seed_live(spark: SparkSession, wh: zones.Warehouse, load: FeedLoad, dataset:
     frame = tables.where((F.col("dataset") == dataset) & picks).select("from_dir", "header", "row", "table_name")
     data = zones.write_zone(spark, frame, live_db)
     zones.register_zone(spark, live_db, data, zones.headers_of(spark, data))
+    zones.record(spark, wh, live_db)
 
 
 def replay_releases(
@@ -296,7 +257,7 @@ def replay_releases(
         rows_out = []
         for landing_dir in dataset_releases:
             release = Release(dataset, landing_dir)
-            journal = Journal(wh.root, dataset, landing_dir)
+            journal = _journal(wh, release)
             finished = journal.get("replayed")
             if finished is None:
                 feed = sorted(tables.get(landing_dir, []), key=lambda t: t.table_name)

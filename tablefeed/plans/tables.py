@@ -17,10 +17,12 @@ Two layouts share this scheme:
 
 from __future__ import annotations
 
+import re
 import uuid
+import zlib
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KIND = "tablefeed.kind"
@@ -30,18 +32,22 @@ FROM_DIR = "tablefeed.from_dir"
 NAME = "tablefeed.name"
 COMPLETE = "tablefeed.complete"
 
+# Folder value of the table without a name, which a file called ".json" feeds: an empty value would be read as
+# NULL, and no other table's name holds a dot.
+NAMELESS = "."
+
 
 @dataclass(frozen=True)
 class TableInfo:
     name: str
     data: str
-    part: str
+    part: str | None
     from_dir: str
     columns: list[str]
 
     @property
     def is_feed(self) -> bool:
-        return bool(self.part)
+        return self.part is not None
 
 
 def quote(name: str) -> str:
@@ -52,6 +58,23 @@ def qualified(db: str, table: str) -> str:
     return f"{quote(db)}.{quote(table)}"
 
 
+def view_name(table: str) -> str:
+    """The catalog's name for a feed table: its own, unless it has characters that the catalog refuses."""
+    if re.fullmatch(r"\w+", table, re.ASCII):
+        return table
+    return f"{re.sub(r'[^A-Za-z0-9]', '_', table)}_{zlib.crc32(table.encode()):08x}"
+
+
+def folder_value(table_name: Column) -> Column:
+    """A table's name as it is written into folder names."""
+    return F.when(table_name == "", NAMELESS).otherwise(table_name)
+
+
+def named(written: DataFrame) -> DataFrame:
+    """``written`` with the names of its tables as :func:`folder_value` found them."""
+    return written.withColumn("table_name", F.when(F.col("table_name") == NAMELESS, "").otherwise(F.col("table_name")))
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -93,7 +116,7 @@ def table_info(spark: SparkSession, name: str) -> TableInfo | None:
     if props.get(KIND) != "table":
         return None
     columns = [f.name for f in spark.table(name).schema.fields]
-    return TableInfo(props.get(NAME, name), props[DATA], props.get(PART, ""), props.get(FROM_DIR, ""), columns)
+    return TableInfo(props.get(NAME, name), props[DATA], props.get(PART), props.get(FROM_DIR, ""), columns)
 
 
 def managed_tables(spark: SparkSession, db: str) -> list[TableInfo]:
@@ -147,8 +170,8 @@ def register_feed(
     props = _properties(**{KIND: "table", DATA: data, PART: table, NAME: table, FROM_DIR: from_dir})
     select = ", ".join(f"row[{i}] AS {quote(c)}" for i, c in enumerate(columns)) or "NULL AS `_`"
     spark.sql(
-        f"CREATE OR REPLACE VIEW {qualified(db, table)} TBLPROPERTIES ({props}) "
-        f"AS SELECT {select} FROM {qualified(db, zone)} WHERE table_name = {_literal(table)} AND NOT header"
+        f"CREATE OR REPLACE VIEW {qualified(db, view_name(table))} TBLPROPERTIES ({props}) "
+        f"AS SELECT {select} FROM {qualified(db, zone)} WHERE table_name = {_literal(table or NAMELESS)} AND NOT header"
     )
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tablefeed import presets
 from tablefeed.plans import tables as tb
+from tablefeed.plans.journal import Journal
 
 # Column layout of a zone folder (partitioned by table_name).
 ZONE_SCHEMA = T.StructType(
@@ -60,9 +61,16 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{db}"
 
     def ensure(self, spark: SparkSession, db: str) -> str:
+        """Create ``db`` if the catalog lacks it, and name again the tables it had when last recorded."""
         tb.ensure_database(spark, db, self.location(db))
+        if (spark.sparkContext.applicationId, db.lower()) not in _KNOWN:
+            _recover(spark, self, db)
         return db
 
+    def records(self, db: str) -> Journal:
+        """What ``db`` held after each change, for sessions whose catalog starts empty."""
+        return Journal(f"{self.root.rstrip('/')}/_catalog/{db}")
+
 
 def zone_frame(rows: DataFrame, headers: DataFrame) -> DataFrame:
     """Stack data rows ``(table_name, from_dir, row)`` with one header row per
@@ -75,10 +83,16 @@ def zone_frame(rows: DataFrame, headers: DataFrame) -> DataFrame:
 def write_zone(spark: SparkSession, frame: DataFrame, db: str) -> str:
     """Write a zone frame into a fresh folder of ``db``; returns the folder."""
     data = f"{tb.database_location(spark, db).rstrip('/')}/zone-{uuid.uuid4().hex[:16]}"
+    frame = frame.withColumn("table_name", tb.folder_value(F.col("table_name")))
     frame.hint("rebalance", "table_name").write.mode("errorifexists").partitionBy("table_name").parquet(data)
     return data
 
 
+def read_zone(spark: SparkSession, data: str) -> DataFrame:
+    """All rows of a zone folder. Names of tables stay as they are, numbers such as ``0012`` too."""
+    return tb.named(spark.read.schema(ZONE_SCHEMA).parquet(data))
+
+
 def headers_of(spark: SparkSession, data: str) -> list[FeedTable]:
     """The tables written to a zone folder, from their header rows (none when
     the folder was never written, as for a release that loaded nothing)."""
@@ -90,7 +104,7 @@ def headers_of(spark: SparkSession, data: str) -> list[FeedTable]:
     if filesys.get_file_info(base).type == fs.FileType.NotFound:
         return []
     heads = (
-        spark.read.parquet(data)
+        read_zone(spark, data)
         .where(F.col("header"))
         .select("table_name", "row", "from_dir")
         .collect()
@@ -111,6 +125,53 @@ def _known(spark: SparkSession, db: str) -> dict[str, tb.TableInfo]:
     return _KNOWN[key]
 
 
+def record(spark: SparkSession, wh: Warehouse, db: str) -> None:
+    """Write down which tables ``db`` names now."""
+    wide = tb.table_info(spark, tb.qualified(db, presets.WIDE_TABLE))
+    wh.records(db).append(
+        feed=[[i.part, i.data, i.from_dir, i.columns] for i in feed_tables(spark, db)],
+        wide=wide and [wide.data, wide.from_dir],
+        complete=tb.is_complete(spark, db),
+    )
+
+
+def _recover(spark: SparkSession, wh: Warehouse, db: str) -> None:
+    """Name the recorded tables of ``db`` that the catalog lacks, as one that ends with its session does.
+
+    Raises FileNotFoundError if the rows of one are gone.
+    """
+    from pyarrow import fs
+
+    from tablefeed.sources.archives import filesystem
+
+    known, last = _known(spark, db), wh.records(db).latest()
+    if last is None:
+        return
+    by_folder: dict[str, list[FeedTable]] = defaultdict(list)
+    for part, data, from_dir, columns in last["feed"]:
+        if part.lower() not in known:
+            by_folder[data].append(FeedTable(part, columns, from_dir))
+    wide = None if tb.table_exists(spark, tb.qualified(db, presets.WIDE_TABLE)) else last["wide"]
+    for data in [*by_folder, *(wide[0].split("\n") if wide else [])]:
+        filesys, base = filesystem(data)
+        if filesys.get_file_info(base).type == fs.FileType.NotFound:
+            _KNOWN.pop((spark.sparkContext.applicationId, db.lower()))
+            raise FileNotFoundError(f"{db} has tables in {data}, which no longer exists")
+    for data, feed in by_folder.items():
+        register_zone(spark, db, data, feed)
+    if wide:
+        tb.register_plain(spark, db, presets.WIDE_TABLE, *wide)
+    if last["complete"] and not tb.is_complete(spark, db):
+        tb.mark_complete(spark, db)
+
+
+def _is_complete(spark: SparkSession, wh: Warehouse, db: str) -> bool:
+    """Whether ``db`` is a finished snapshot, of this session or an earlier one."""
+    if not tb.database_exists(spark, db) and wh.records(db).latest():
+        wh.ensure(spark, db)
+    return tb.is_complete(spark, db)
+
+
 def register_zone(spark: SparkSession, db: str, data: str, feed: list[FeedTable]) -> None:
     known = _known(spark, db)
     zone = tb.register_zone_folder(spark, db, data) if feed else None
@@ -120,7 +181,7 @@ def register_zone(spark: SparkSession, db: str, data: str, feed: list[FeedTable]
 
 
 def drop_feed_table(spark: SparkSession, db: str, table_name: str) -> None:
-    spark.sql(f"DROP VIEW IF EXISTS {tb.qualified(db, table_name)}")
+    spark.sql(f"DROP VIEW IF EXISTS {tb.qualified(db, tb.view_name(table_name))}")
     _known(spark, db).pop(table_name.lower(), None)
 
 
@@ -140,7 +201,7 @@ def zone_rows(spark: SparkSession, db: str, with_headers: bool = False) -> DataF
     parts = []
     for data, infos in sorted(by_data.items()):
         names = [i.part for i in infos]
-        df = spark.read.schema(ZONE_SCHEMA).parquet(data).where(F.col("table_name").isin(names))
+        df = read_zone(spark, data).where(F.col("table_name").isin(names))
         if not with_headers:
             df = df.where(~F.col("header"))
         parts.append(df.select("table_name", "from_dir", "header", "row"))
@@ -173,12 +234,13 @@ def snapshot_schema(spark: SparkSession, wh: Warehouse, dataset: str, yyyymmdd:
     database and whether it was written by this call.
     """
     snap = wh.snapshot(dataset, yyyymmdd)
-    if tb.is_complete(spark, snap):
+    if _is_complete(spark, wh, snap):
         return snap, False
     wh.ensure(spark, snap)
     copy_zone(spark, wh.live(dataset), snap)
     _share_wide_table(spark, wh.live(dataset), snap)
     tb.mark_complete(spark, snap)
+    record(spark, wh, snap)
     return snap, True
 
 
@@ -195,13 +257,14 @@ def promote_schema(spark: SparkSession, wh: Warehouse, dataset: str, staged: lis
     parts = []
     for data in sorted({i.data for i in staged}):
         names = [i.part for i in staged if i.data == data]
-        parts.append(spark.read.schema(ZONE_SCHEMA).parquet(data).where(F.col("table_name").isin(names)))
+        parts.append(read_zone(spark, data).where(F.col("table_name").isin(names)))
     frame = parts[0]
     for p in parts[1:]:
         frame = frame.unionByName(p)
     data = write_zone(spark, frame.select("from_dir", "header", "row", "table_name"), live)
     feed = [FeedTable(i.part, i.columns, i.from_dir) for i in staged]
     register_zone(spark, live, data, feed)
+    record(spark, wh, live)
     return feed
 
 
@@ -213,9 +276,9 @@ def restore_snapshot(spark: SparkSession, wh: Warehouse, dataset: str, yyyymmdd:
     tables the snapshot lacks are dropped last. The snapshot is unchanged.
     """
     snap = wh.snapshot(dataset, yyyymmdd)
-    if not tb.is_complete(spark, snap):
+    if not _is_complete(spark, wh, snap):
         raise ValueError(f"no complete snapshot {snap}")
-    if tb.is_complete(spark, wh.snapshot(dataset, save_as)):
+    if _is_complete(spark, wh, wh.snapshot(dataset, save_as)):
         raise ValueError(f"a snapshot {wh.snapshot(dataset, save_as)} exists already; the live state needs a new name")
     snapshot_schema(spark, wh, dataset, save_as)
     live = wh.ensure(spark, wh.live(dataset))
@@ -229,6 +292,7 @@ def restore_snapshot(spark: SparkSession, wh: Warehouse, dataset: str, yyyymmdd:
         if info.part.lower() not in keep:
             drop_feed_table(spark, live, info.part)
     _share_wide_table(spark, snap, live)
+    record(spark, wh, live)
 
 
 def _share_wide_table(spark: SparkSession, src_db: str, dst_db: str) -> None:

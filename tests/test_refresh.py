@@ -2,6 +2,8 @@
 built by the tests (all archive contents are made up for the test)."""
 
 import os
+import subprocess
+import sys
 import uuid
 import zipfile
 
@@ -9,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablefeed.plans import refresh, tables as tb, zones
-from tablefeed.plans.load import load_archives
+from tablefeed.plans.load import load_archives, written_rows
+from tablefeed.plans.vehicle import VehicleData
 from tablefeed.session import new_work_dir
 from tablefeed.sources import archives as ar
 
@@ -284,3 +287,50 @@ def test_restore_brings_back_the_wide_table(spark):
         zones.restore_snapshot(spark, wh, "vehicle", "20240101", save_as="before")
     zones.restore_snapshot(spark, wh, "vehicle", "20240101", save_as="again")
     assert not spark.catalog.tableExists(wide)
+
+
+def test_live_tables_outlast_the_process(spark, area):
+    root, wh = area
+    script = os.path.join(os.path.dirname(__file__), "first_release.py")
+    env = {**os.environ, "PYTHONPATH": os.pathsep.join(sys.path)}
+    subprocess.run([sys.executable, script, root, wh.root, wh.prefix, "landing/terms/20240101"], check=True, env=env)
+    report = {r["table_name"]: r["action"] for r in run(spark, area, "landing/terms/20240131").collect()}
+    assert report == {"A": "replaced", "B": "kept", "C": "created", "D": "kept"}
+    assert live_state(spark, wh, "terms") == {"A": [("2", "x"), ("3", "y")], "B": [("5",)], "C": [("7",)], "D": [("8",)]}
+    zones.restore_snapshot(spark, wh, "terms", "20240131", save_as="later")
+    assert live_state(spark, wh, "terms") == {"A": [("1",), ("2",)], "B": [("5",)], "D": [("8",)]}
+
+
+def test_refresh_fails_if_recorded_rows_are_gone(spark, area):
+    wh = area[1]
+    wh.records(wh.live("terms")).append(feed=[["A", f"{wh.root}/nowhere", "landing/terms/20240101", ["ID"]]], wide=None, complete=False)
+    with pytest.raises(FileNotFoundError, match="nowhere"):
+        run(spark, area, "landing/terms/20240131")
+
+
+def test_names_of_tables_stay_exact(spark, area):
+    root, wh = area
+    names = {"0012.json": "0012", "2024.json": "2024", ".json": "", "a-b c.json": "A-B C", "1e3.2.json": "1E3"}
+    for day, value in (("20240501", "1"), ("20240601", "2")):
+        # Nothing but names that could be read as numbers or as missing.
+        write_zip(root, f"landing/terms/{day}/x_current.zip", [(f"json/{n}", f'[{{"ID":{value}}}]') for n in names])
+        run(spark, area, f"landing/terms/{day}")
+        assert live_state(spark, wh, "terms") == {name: [(value,)] for name in names.values()}
+    snap = zones.zone_rows(spark, wh.snapshot("terms", "20240601")).collect()
+    assert sorted((r["table_name"], *r["row"]) for r in snap) == sorted((n, "1") for n in names.values())
+    load, path = load_archives(spark, root, ["landing/terms/20240501"])
+    assert {r["table_name"] for r in written_rows(spark, path).collect()} == set(names.values())
+
+
+def test_wide_table_needs_the_config_ids_by_name(spark):
+    wh = zones.Warehouse(new_work_dir(spark, "test-bridges"), prefix=f"t{uuid.uuid4().hex[:8]}")
+    live = wh.ensure(spark, wh.live("vehicle"))
+    data = VehicleData(spark.createDataFrame([], "vehicle_id long"), None, {})
+    for spec in zones.presets.ARMS:
+        columns = ["SOURCE", spec.config_column, "VEHICLEID"]
+        tb.replace_table(spark, spark.createDataFrame([("s", "7", "1")], columns), live, spec.bridge.upper())
+    links = refresh.live_vehicle_data(spark, wh, "vehicle", data).links.collect()
+    assert len(links) == 10 and {(r["vehicle_id"], r["config_id"]) for r in links} == {("1", "7")}
+    tb.replace_table(spark, spark.createDataFrame([("4", "1", "s")], ["VEHICLETOBEDCONFIGID", "VEHICLEID", "SOURCE"]), live, "VEHICLETOBEDCONFIG")
+    with pytest.raises(refresh.MissingBridge):
+        refresh.live_vehicle_data(spark, wh, "vehicle", data)
