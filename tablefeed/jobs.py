@@ -20,8 +20,10 @@ from tablefeed.operators import routing as rt
 from tablefeed.operators.joins import bridge_lookup as lookup_arm
 from tablefeed.operators.joins import denormalize as fold_arms
 from tablefeed.operators.joins import left_join as plain_left_join
-from tablefeed.plans import history, profile, records, refresh, zones
+from tablefeed.plans import backfill, history, profile, records, refresh, zones
 from tablefeed.plans import tables as tb
+from tablefeed.plans.fanout import wide_rows_by_release as fanout_by_release
+from tablefeed.plans.intervals import RecordHistory
 from tablefeed.plans.load import FeedLoad, load_chunked
 from tablefeed.plans.vehicle import VEHICLE_FANOUT_SQL, VehicleData, build_full_vehicle as wide_build, root_frame, vehicle_fanout as fanout
 from tablefeed.session import new_work_dir
@@ -352,6 +354,22 @@ def build_vehicle_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.vehicle_view(merge_release_by_key(spark, data_dir))
 
 
+def build_part_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each part term with its description, categories, positions and attribute names, joined from two datasets."""
+    return records.part_catalog(merge_release_by_key(spark, data_dir))
+
+
+def build_record_history(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Every value each delivered record ever had, with the releases between which it held.
+
+    A later run with the same ``state_dir`` reads only the releases that its history lacks.
+    """
+    past = RecordHistory(spark, state_dir or new_work_dir(spark, "record-history"))
+    members = feed_members(spark, data_dir)
+    past.add(FeedLoad(spark, members.where(~F.col("landing_dir").isin(past.releases()))))
+    return past.intervals()
+
+
 def resolve_replaced_qualifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The qualifier that now stands for each delivered one, and chains of replacements that break or loop."""
     return records.resolved_qualifiers(merge_release_by_key(spark, data_dir))
@@ -384,6 +402,33 @@ def _replay_setup(spark: SparkSession, data_dir: str, datasets: list[str] | None
     return load, staging_path, wh, releases
 
 
+def wide_rows_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows the wide vehicle table has after each vehicle release, to see its fan-out grow without building it."""
+    archives = ar.select_archives(read_table(spark, data_dir, "feed_archives")).where(F.col("dataset") == presets.WIDE_DATASET)
+    members = ar.members_from_table(read_table(spark, data_dir, "feed_members"), archives)
+    return fanout_by_release(FeedLoad(spark, members), vehicle_data(spark, data_dir), archives)
+
+
+def backfill_late_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load what had arrived by the end of each release's day, then the rest, and correct the live tables that this changes.
+
+    Returns every state of a live table that the late members change, also those that later releases replaced.
+    """
+    load = FeedLoad(spark, feed_members(spark, data_dir), carry=("modified_at",))
+    on_time = backfill.in_time(F.col("modified_at"), F.col("landing_dir"))
+    first = load.where(on_time)
+    first.write_staging(f"{load.work_dir}/first")
+    wh = zones.Warehouse(new_work_dir(spark, "warehouse"), prefix=f"tf{_short()}")
+    for dataset in presets.DATASETS:
+        refresh.seed_live(spark, wh, first, dataset, f"{load.work_dir}/first", "99999999")
+    load.where(~on_time).quarantine.write.parquet(f"{load.work_dir}/late_quarantine")
+    dirs = history.release_dirs_frame(read_table(spark, data_dir, "feed_archives"))
+    backfill.live_changes(first, load, dirs).write.parquet(f"{load.work_dir}/changes")
+    changes = spark.read.parquet(f"{load.work_dir}/changes")
+    backfill.correct_live(spark, wh, load, changes)
+    return changes
+
+
 def _short() -> str:
     import uuid
 

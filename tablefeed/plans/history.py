@@ -154,17 +154,16 @@ def keyed_elements(load: FeedLoad, landing_dirs: list[str] | None = None) -> Dat
     )
 
 
-def merge_keyed(keyed: DataFrame) -> DataFrame:
-    """Per dataset, table and key, the element that comes last in release order.
+def merge_keyed(keyed: DataFrame, key: list[str] = KEYED_KEY) -> DataFrame:
+    """Per dataset, table and key (or another ``key``), the element that comes last in release order.
 
     ``max_by`` is partial-aggregated, so a key delivered very often is merged
     inside each task before the shuffle. Merging is associative: merging a
     merged table with later releases equals merging everything at once.
     """
     best = F.max_by(F.struct("ord", "row", "columns", "landing_dir"), F.col("ord")).alias("k")
-    return keyed.groupBy(*KEYED_KEY).agg(best).select(
-        *KEYED_KEY, "k.ord", "k.row", "k.columns", "k.landing_dir"
-    )
+    kept = [f"k.{c}" for c in ("ord", "row", "columns", "landing_dir") if c not in key]
+    return keyed.groupBy(*key).agg(best).select(*key, *kept)
 
 
 def keyed_columns(kept: DataFrame) -> DataFrame:

@@ -42,10 +42,12 @@ class FeedLoad:
 
     ``members`` has the columns of :data:`tablefeed.sources.archives.MEMBER_SCHEMA`
     (from archives or from a members table). ``element_text`` says which
-    element texts to keep ('rejects' is enough for loading).
+element texts to keep ('rejects' is enough for loading); ``carry`` names more
+    columns of ``members`` that :meth:`where` can ask for.
     """
 
-    def __init__(self, spark: SparkSession, members: DataFrame, work_dir: str | None = None, element_text: str = "rejects"):
+    def __init__(self, spark: SparkSession, members: DataFrame, work_dir: str | None = None, element_text: str = "rejects",
+                 carry: tuple[str, ...] = ()):
         self.spark = spark
         self.work_dir = work_dir or new_work_dir(spark, "load")
         loadable = members.where(ar.is_loadable(F.col("member_name"), F.col("is_dir"))).select(
@@ -55,6 +57,7 @@ class FeedLoad:
             "member_name",
             rt.table_name_of(F.col("member_name")).alias("table_name"),
             "content",
+            *carry,
         )
         # Spread members over tasks before the Python splitter runs when the
         # input has fewer partitions than task slots, so a few large input
@@ -67,6 +70,12 @@ class FeedLoad:
         parsed.write.mode("errorifexists").parquet(path)
         self.parsed = spark.read.parquet(path)
 
+    def where(self, condition) -> "FeedLoad":
+        """The load of only those members that meet ``condition``, without splitting them again."""
+        part = object.__new__(FeedLoad)
+        part.spark, part.work_dir, part.parsed = self.spark, self.work_dir, self.parsed.where(condition)
+        return part
+
     @cached_property
     def members(self) -> DataFrame:
         """One row per loadable member with its check: reason, status and counts."""

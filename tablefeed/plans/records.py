@@ -35,6 +35,24 @@ def vehicle_view(merged: DataFrame) -> DataFrame:
     return found.select("ID", "BASE_VEHICLE_ID", "SUB_MODEL_ID", "REGION_ID", "MAKE_ID", "MODEL_ID", "YEAR_ID", "MAKE", "MODEL")
 
 
+def part_catalog(merged: DataFrame) -> DataFrame:
+    """One row per delivered part term with its description and lists of its categories, positions and attribute names.
+
+    Lists hold distinct values in code point order and are empty for a term without any. Ids are
+    compared as text; a description that was never delivered is NULL.
+    """
+    terms = records(merged, "terms", "TERMINOLOGY", ["TERMINOLOGYNAME", "DESCRIPTIONID"]).toDF("term_id", "term_name", "described_by")
+    texts = records(merged, "terms", "TERMDESCRIPTION", ["DESCRIPTION"]).toDF("described_by", "description")
+    codes = records(merged, "terms", "CODEMASTER", ["TERMINOLOGYID", "CATEGORYID", "POSITIONID"]).groupBy(F.col("TERMINOLOGYID").alias("term_id"))
+    codes = codes.agg(F.collect_set("CATEGORYID").alias("category_ids"), F.collect_set("POSITIONID").alias("position_ids"))
+    names = records(merged, "attributes", "METADATA", ["METANAME"]).toDF("METAID", "name")
+    used = records(merged, "attributes", "TERMATTRIBUTE", ["TERMINOLOGYID", "METAID"]).join(names, "METAID")
+    attributes = used.groupBy(F.col("TERMINOLOGYID").alias("term_id")).agg(F.collect_set("name").alias("attribute_names"))
+    found = terms.join(texts, "described_by", "left").join(codes, "term_id", "left").join(attributes, "term_id", "left")
+    lists = [F.array_sort(F.coalesce(c, F.array().cast("array<string>"))).alias(c) for c in ("category_ids", "position_ids", "attribute_names")]
+    return found.select("term_id", "term_name", "description", *lists)
+
+
 def resolved_qualifiers(merged: DataFrame) -> DataFrame:
     """For every qualifier, the one that its chain of replacements ends at.
 
