@@ -20,7 +20,7 @@ from tablefeed.operators import routing as rt
 from tablefeed.operators.joins import bridge_lookup as lookup_arm
 from tablefeed.operators.joins import denormalize as fold_arms
 from tablefeed.operators.joins import left_join as plain_left_join
-from tablefeed.plans import backfill, history, profile, records, refresh, zones
+from tablefeed.plans import backfill, history, profile, records, refresh, updates, zones
 from tablefeed.plans import tables as tb
 from tablefeed.plans.fanout import wide_rows_by_release as fanout_by_release
 from tablefeed.plans.intervals import RecordHistory
@@ -409,6 +409,17 @@ def wide_rows_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return fanout_by_release(FeedLoad(spark, members), vehicle_data(spark, data_dir), archives)
 
 
+def update_full_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the published wide table up to date through all vehicle releases, and tell whose rows each one changed.
+
+    Only the stored buckets that hold vehicles with changed configurations are written again.
+    """
+    archives = ar.select_archives(read_table(spark, data_dir, "feed_archives")).where(F.col("dataset") == presets.WIDE_DATASET)
+    members = ar.members_from_table(read_table(spark, data_dir, "feed_members"), archives)
+    wh = zones.Warehouse(new_work_dir(spark, "warehouse"), prefix=f"tf{_short()}")
+    return updates.update_by_release(spark, wh, FeedLoad(spark, members), vehicle_data(spark, data_dir), archives)
+
+
 def backfill_late_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load what had arrived by the end of each release's day, then the rest, and correct the live tables that this changes.
 

@@ -138,7 +138,7 @@ def _properties(**props: str) -> str:
 
 
 def register_plain(spark: SparkSession, db: str, table: str, data: str, from_dir: str = "") -> None:
-    """Name the rows of ``data``, one folder or several separated by line breaks."""
+    """Name the rows of ``data``, one folder or several separated by line breaks, each of which may be a pattern."""
     props = _properties(**{KIND: "table", DATA: data, NAME: table, FROM_DIR: from_dir})
     rows = " UNION ALL ".join(f"SELECT * FROM parquet.{quote(folder)}" for folder in data.split("\n"))
     spark.sql(f"CREATE OR REPLACE VIEW {qualified(db, table)} TBLPROPERTIES ({props}) AS {rows}")

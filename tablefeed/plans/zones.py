@@ -153,7 +153,7 @@ def _recover(spark: SparkSession, wh: Warehouse, db: str) -> None:
             by_folder[data].append(FeedTable(part, columns, from_dir))
     wide = None if tb.table_exists(spark, tb.qualified(db, presets.WIDE_TABLE)) else last["wide"]
     for data in [*by_folder, *(wide[0].split("\n") if wide else [])]:
-        filesys, base = filesystem(data)
+        filesys, base = filesystem(data.split("/bucket={")[0])
         if filesys.get_file_info(base).type == fs.FileType.NotFound:
             _KNOWN.pop((spark.sparkContext.applicationId, db.lower()))
             raise FileNotFoundError(f"{db} has tables in {data}, which no longer exists")

@@ -2,13 +2,14 @@
 
 import os
 from collections import Counter, defaultdict
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tablefeed import jobs, presets
-from tablefeed.plans import backfill, refresh, zones
+from tablefeed.plans import backfill, refresh, updates, zones
 from tablefeed.plans.history import release_dirs_frame
 from tablefeed.plans.intervals import RecordHistory
 from tablefeed.plans.load import FeedLoad
@@ -170,6 +171,57 @@ def test_wide_rows_by_release(spark, data_dir):
     assert any(want.values())
 
 
+def wide_bags(data_dir, states, landing_dir):
+    """Each vehicle's wide rows after a release as counts of configuration ids with their relation rows; None if they can't be built."""
+    read = lambda name: pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+    factors = []
+    for a in presets.ARMS:
+        _, columns, rows = states.get(("vehicle", landing_dir, a.bridge.upper()), (None, (), ()))
+        if not {"VEHICLEID", a.config_column} <= set(columns):
+            return None
+        relation, entries = defaultdict(list), defaultdict(list)
+        for r in read(a.relation):
+            if a.code_arm in (None, r.get("arm")):
+                relation[str(r["id"])].append(tuple(r[source] for _, source in a.attributes))
+        for row in rows:
+            config = row[columns.index(a.config_column)]
+            entries[row[columns.index("VEHICLEID")]] += [(config, *more) for more in relation[config] or [(None,) * len(a.attributes)]]
+        factors.append((entries, [(None,) * (1 + len(a.attributes))]))
+    return {r["vehicle_id"]: Counter(product(*(e.get(str(r["vehicle_id"]), none) for e, none in factors))) for r in read("vehicles")}
+
+
+def test_wide_table_is_updated_in_place(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    feed = Feed(folder)
+    chosen = sorted({m["landing_dir"] for m in feed.checked if dataset(m["landing_dir"]) == "vehicle"}, key=release)[:7]
+    states = replayed(feed, chosen, lambda m: True)
+    published, want = {}, set()
+    for landing_dir in chosen:
+        if bags := wide_bags(folder, states, landing_dir):
+            for vehicle, now in bags.items():
+                before = published.get(vehicle, Counter())
+                if now != before:
+                    want.add((landing_dir, vehicle, before.total(), now.total(), (before - now).total(), (now - before).total()))
+            published = bags
+
+    load = FeedLoad(spark, jobs.feed_members(spark, folder).where(F.col("landing_dir").isin(chosen)))
+    dirs = spark.createDataFrame([(d,) for d in chosen], "landing_dir string")
+    data = jobs.vehicle_data(spark, folder)
+    wh = zones.Warehouse(new_work_dir(spark, "test-updates"), prefix=f"t{os.urandom(4).hex()}")
+    assert {tuple(r) for r in updates.update_by_release(spark, wh, load, data, dirs).collect()} == want
+    assert len({w[0] for w in want}) > 2
+    wide = spark.table(f"{wh.live('vehicle')}.{presets.WIDE_TABLE}")
+    assert wide.columns == presets.wide_columns(presets.ARMS)
+    names = [[a.config_column, *(c for c, _ in a.attributes)] for a in presets.ARMS]
+    found = defaultdict(Counter)
+    for r in wide.collect():
+        found[r.VEHICLEID][tuple(tuple(r[c] for c in own) for own in names)] += 1
+    assert found == published
+    generations = set(updates.BucketedWideTable(spark, wh).state["generations"].values())
+    assert len(generations) > 2  # buckets without changed vehicles kept their first files
+    assert updates.update_by_release(spark, wh, load, data, dirs).collect() == []
+
+
 def test_part_catalog(spark, data_dir):
     merged = defaultdict(dict)
     for r in jobs.merge_release_by_key(spark, data_dir).collect():
