@@ -25,6 +25,7 @@ from tablefeed.plans import tables as tb
 from tablefeed.plans.fanout import wide_rows_by_release as fanout_by_release
 from tablefeed.plans.intervals import RecordHistory
 from tablefeed.plans.load import FeedLoad, load_chunked
+from tablefeed.plans.typed import TypedTables
 from tablefeed.plans.vehicle import VEHICLE_FANOUT_SQL, VehicleData, build_full_vehicle as wide_build, root_frame, vehicle_fanout as fanout
 from tablefeed.session import new_work_dir
 from tablefeed.sources import archives as ar
@@ -278,9 +279,9 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def type_loaded_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Converts staging values to their inferred types; values that do not convert are quarantined."""
+    """Write every staging table with the types its values have, and report each column; values that do not convert are quarantined."""
     load = feed_load(spark, data_dir)
-    return profile.type_loaded_tables(load, f"{load.work_dir}/typed")
+    return TypedTables(spark, f"{load.work_dir}/typed").write(load)
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,6 @@ TYPE_PATTERNS = (
     ("boolean", r"^(true|false)\z"),
     ("timestamp", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
 )
-TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
 
 def rechunk(load: FeedLoad, path: str, max_records: int = 1000) -> DataFrame:
@@ -113,62 +112,28 @@ def _matches(type_name: str, pattern: str, value):
     if type_name == "bigint":
         ok = ok & F.expr("try_cast(value AS BIGINT)").isNotNull()
     if type_name == "timestamp":
-        ok = ok & F.try_to_timestamp(value, F.lit(TIMESTAMP_FORMAT)).isNotNull()
+        ok = ok & F.expr("try_cast(value AS TIMESTAMP_NTZ)").isNotNull()
     return ok
 
 
 def infer_column_types(load: FeedLoad) -> DataFrame:
     """Per staging column: the narrowest type every non-NULL value matches
     without its text changing, and the non-NULL value count."""
+    return column_digits(load).drop("whole_digits", "fraction_digits")
+
+
+def column_digits(load: FeedLoad) -> DataFrame:
+    """As :func:`infer_column_types`, with the most digits that the column's numbers have before and after the point."""
     value = F.col("value")
     aggs = [F.count(value).alias("non_null")]
     aggs += [F.count_if(value.isNotNull() & _matches(t, p, value)).alias(t) for t, p in TYPE_PATTERNS]
+    whole, fraction = (F.max(F.length(F.regexp_extract(value, r"^-?([0-9]+)(?:\.([0-9]+))?\z", i))) for i in (1, 2))
+    aggs += [whole.alias("whole_digits"), fraction.alias("fraction_digits")]
     stats = cells(load).groupBy(*TABLE_KEY, "column_name").agg(*aggs)
     inferred = F.lit("string")
     for t, _ in reversed(TYPE_PATTERNS):
         inferred = F.when((F.col("non_null") > 0) & (F.col(t) == F.col("non_null")), F.lit(t)).otherwise(inferred)
-    return stats.select(*TABLE_KEY, "column_name", inferred.alias("inferred_type"), F.col("non_null").cast("long"))
-
-
-SPARK_TYPES = {"bigint": "bigint", "decimal": "decimal(38,18)", "boolean": "boolean", "timestamp": "timestamp_ntz", "string": "string"}
-
-
-def typed_value(value, type_name: str):
-    """``value`` converted to ``type_name``, NULL when it does not convert."""
-    if type_name == "timestamp":
-        return F.try_to_timestamp(value, F.lit(TIMESTAMP_FORMAT)).cast("timestamp_ntz")
-    if type_name == "string":
-        return value
-    return value.try_cast(SPARK_TYPES[type_name])
-
-
-def typed_table(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    """One staging table with each column converted to its type in ``types``."""
-    return df.select([typed_value(F.col(f"`{c}`"), types.get(c, "string")).alias(c) for c in df.columns])
-
-
-def type_loaded_tables(load: FeedLoad, path: str) -> DataFrame:
-    """Convert every staging value to its column's inferred type in one pass;
-    values that do not convert go to a quarantine table under ``path``.
-    Returns per column: inferred type, values, converted and quarantined."""
-    types = infer_column_types(load).select(*TABLE_KEY, "column_name", "inferred_type")
-    joined = cells(load).where(F.col("value").isNotNull()).join(broadcast_if_small(types), [*TABLE_KEY, "column_name"])
-    converted = F.lit(True)
-    for t in SPARK_TYPES:
-        converted = F.when(F.col("inferred_type") == t, typed_value(F.col("value"), t).isNotNull()).otherwise(converted)
-    flagged = joined.withColumn("converted", converted)
-    flagged.where(~F.col("converted")).select(*TABLE_KEY, "column_name", "inferred_type", "value").write.parquet(
-        f"{path}/quarantine"
-    )
-    summary = flagged.groupBy(*TABLE_KEY, "column_name", "inferred_type").agg(
-        F.count(F.lit(1)).alias("values"), F.count_if("converted").alias("converted")
-    )
-    return types.join(summary, [*TABLE_KEY, "column_name", "inferred_type"], "left").select(
-        *TABLE_KEY, "column_name", "inferred_type",
-        F.coalesce("values", F.lit(0)).cast("long").alias("values"),
-        F.coalesce("converted", F.lit(0)).cast("long").alias("converted"),
-        (F.coalesce("values", F.lit(0)) - F.coalesce("converted", F.lit(0))).cast("long").alias("quarantined"),
-    )
+    return stats.select(*TABLE_KEY, "column_name", inferred.alias("inferred_type"), F.col("non_null").cast("long"), "whole_digits", "fraction_digits")
 
 
 def column_cardinality(load: FeedLoad, rsd: float = 0.01) -> DataFrame:

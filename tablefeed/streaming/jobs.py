@@ -111,7 +111,7 @@ def stream_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     members = members.where(F.lower("member_name").endswith(".json")).select(
         "archive_path", "member_idx",
         rt.table_name_of(F.col("member_name")).alias("table_name"),
-        F.date_trunc("day", F.col("modified_at")).cast("timestamp_ntz").alias("day"),
+        F.col("modified_at").cast("date").cast("timestamp_ntz").alias("day"),
         "content",
     )
     checked = el.check_members(members)
@@ -138,6 +138,8 @@ class MemberIngest:
     members arrive in. A replayed batch rewrites only its own folders.
     """
 
+    WINNERS = "landing_dir string, table_name string, archive_path string, member_idx bigint, generation bigint"
+
     def __init__(self, work: str, archives: DataFrame):
         self.work = work.rstrip("/")
         self.archives = archives
@@ -149,32 +151,29 @@ class MemberIngest:
         out = f"{self.work}/batches/batch={batch_id}"
         load.members.drop("first_keys").write.mode("overwrite").parquet(f"{out}/members")
         load.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-        feeds = load.members.where(F.col("status") == "loaded").select(
-            *rt.TABLE_KEY, *rt.MEMBER_KEY, F.transform("first_keys", lambda k: F.upper(k)).alias("columns")
-        )
-        rows = rt.match_columns(load.elements, feeds).select(*rt.TABLE_KEY, *rt.MEMBER_KEY, "row").distinct()
-        rows.write.mode("overwrite").parquet(f"{out}/rows")
         # New winners: the previous winner of each table against this batch's
         # loadable members; only member-level rows take part.
         sink = KeyedSink(f"{self.work}/winners", rt.TABLE_KEY)
-        schema = "landing_dir string, table_name string, archive_path string, member_idx bigint"
-        previous = sink.read(spark, schema, before=batch_id)
-        candidates = previous.unionByName(
-            spark.read.parquet(f"{out}/members").where(F.col("status") == "loaded").select(*rt.TABLE_KEY, *rt.MEMBER_KEY)
+        arrived = spark.read.parquet(f"{out}/members").where(F.col("status") == "loaded")
+        candidates = sink.read(spark, self.WINNERS, before=batch_id).unionByName(
+            arrived.select(*rt.TABLE_KEY, *rt.MEMBER_KEY, F.lit(batch_id).cast("long").alias("generation"))
         )
         order = F.struct("archive_path", "member_idx")
-        winners = candidates.groupBy(*rt.TABLE_KEY).agg(F.max_by(order, order).alias("w")).select(
-            *rt.TABLE_KEY, "w.archive_path", "w.member_idx"
+        winners = candidates.groupBy(*rt.TABLE_KEY).agg(F.max_by(F.struct(*rt.MEMBER_KEY, "generation"), order).alias("w")).select(*rt.TABLE_KEY, "w.*")
+        # A table that this batch wins is written whole, as its new generation; a batch run again writes the same one.
+        won = broadcast_if_small(winners.where(F.col("generation") == batch_id).select(*rt.TABLE_KEY, *rt.MEMBER_KEY))
+        columns = load.members.join(won, [*rt.TABLE_KEY, *rt.MEMBER_KEY]).select(
+            *rt.TABLE_KEY, *rt.MEMBER_KEY, F.transform("first_keys", lambda k: F.upper(k)).alias("columns")
         )
+        rows = rt.distinct_rows(rt.match_columns(load.elements, columns).select(*rt.TABLE_KEY, "row"))
+        rows.write.mode("overwrite").parquet(f"{self.work}/tables/generation={batch_id}")
         sink(winners, batch_id)
 
     def staging_rows(self, spark: SparkSession) -> DataFrame:
-        """Rows of every staging table: the rows of its current winner."""
-        winners = KeyedSink(f"{self.work}/winners", rt.TABLE_KEY).read(
-            spark, "landing_dir string, table_name string, archive_path string, member_idx bigint"
-        )
-        rows = spark.read.parquet(f"{self.work}/batches/batch=*/rows")
-        return rows.join(winners, [*rt.TABLE_KEY, *rt.MEMBER_KEY]).select(*rt.TABLE_KEY, "row").distinct()
+        """Rows of every staging table, read from its current generation."""
+        winners = KeyedSink(f"{self.work}/winners", rt.TABLE_KEY).read(spark, self.WINNERS)
+        rows = spark.read.parquet(f"{self.work}/tables")
+        return rows.join(winners.select(*rt.TABLE_KEY, "generation"), [*rt.TABLE_KEY, "generation"]).select(*rt.TABLE_KEY, "row")
 
 
 def stream_member_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
