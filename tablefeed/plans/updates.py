@@ -8,6 +8,7 @@ their files. What was published before stays readable, since nothing is written
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ class BucketedWideTable:
     A bucket is what one change rewrites at least, so a larger table wants more of them.
     """
 
-    def __init__(self, spark: SparkSession, wh: zones.Warehouse, buckets: int = 64):
+    def __init__(self, spark: SparkSession, wh: zones.Warehouse, buckets: int = 32):
         self.spark, self.wh, self.buckets = spark, wh, buckets
         self.live = wh.ensure(spark, wh.live(presets.WIDE_DATASET))
         self.folder = f"{wh.location(self.live)}/wide"
@@ -109,7 +110,9 @@ def update_by_release(spark: SparkSession, wh: zones.Warehouse, load: FeedLoad,
     marks = spark.read.parquet(f"{work}/marks")
 
     known = {(r.table_name, r.landing_dir): r.complete for r in loads.select("table_name", "landing_dir", "complete").collect()}
-    wide, applied = BucketedWideTable(spark, wh), False
+    wide = BucketedWideTable(spark, wh)
+    # What was published before stays as it is, so comparing two states need not hold up the next release.
+    pool, comparisons = ThreadPoolExecutor(max_workers=4), []
     due: dict[str, str] = {}
     for landing_dir in sorted((r[0] for r in dirs.select("landing_dir").distinct().collect()), key=lambda d: d.split("/")[-1]):
         due.update({name: landing_dir for name in SPECS if (name, landing_dir) in known})
@@ -131,8 +134,12 @@ def update_by_release(spark: SparkSession, wh: zones.Warehouse, load: FeedLoad,
         changed.write.parquet(f"{work}/changed/{release}")
         current = VehicleData(data.vehicles, links.where(of(due)), data.relations, data._sized)
         found = wide.update(current, spark.read.parquet(f"{work}/changed/{release}"), landing_dir, dict(due))
-        found.select(
-            F.lit(landing_dir).alias("landing_dir"), "vehicle_id", F.col("old_rows").alias("rows_before"), F.col("new_rows").alias("rows"), "removed", "added"
-        ).write.mode("append").parquet(f"{work}/changes")
-        applied = True
-    return spark.read.schema(CHANGES).parquet(f"{work}/changes") if applied else spark.createDataFrame([], CHANGES)
+        rows = F.col("old_rows").alias("rows_before"), F.col("new_rows").alias("rows")
+        found = found.select(F.lit(landing_dir).alias("landing_dir"), "vehicle_id", *rows, "removed", "added")
+        comparisons.append(pool.submit(found.write.parquet, f"{work}/changes/release={release}"))
+    with pool:
+        for comparison in comparisons:
+            comparison.result()
+    if not comparisons:
+        return spark.createDataFrame([], CHANGES)
+    return spark.read.schema(f"{CHANGES}, release string").parquet(f"{work}/changes").drop("release")
