@@ -106,6 +106,28 @@ def _skip(text: str, i: int) -> int:
     return WHITESPACE.match(text, i).end()
 
 
+def is_blank(text: str, i: int = 0) -> bool:
+    return _skip(text, i) == len(text)
+
+
+def value_span(text: str, i: int = 0) -> tuple[int, int]:
+    """Start and end of the one JSON value that ``text`` holds from ``i`` on; ValueError if it holds anything else."""
+    start = _skip(text, i)
+    _, end = _value(text, start)
+    if not is_blank(text, end):
+        raise ValueError("more than one value")
+    return start, end
+
+
+def is_pair(text: str) -> bool:
+    """Whether ``text`` is one key and its value, as between the braces of an object."""
+    try:
+        value_span(text, _after_key(text, _skip(text, 0)))
+    except ValueError:
+        return False
+    return True
+
+
 def element_spans(text: str) -> tuple[str | None, list[tuple[int, int]]]:
     """Locate the top-level elements of a JSON array.
 
@@ -191,16 +213,19 @@ def classify(text: str | None) -> tuple[str | None, list[tuple[int, int]], list[
         return reason, [], []
     if not spans:
         return EMPTY_ARRAY, spans, []
-    first = spans[0][0]
-    if text[first] != "{":
-        return FIRST_NOT_OBJECT, spans, []
-    keys, _ = object_items(text, first)
+    reason, keys = first_element_check(text, spans[0][0])
+    return reason, spans, keys
+
+
+def first_element_check(text: str, start: int) -> tuple[str | None, list[str]]:
+    """Why an array with its first element at ``text[start]`` cannot load (None if it can), and that element's keys."""
+    if text[start] != "{":
+        return FIRST_NOT_OBJECT, []
+    keys, _ = object_items(text, start)
     folded = [k.upper() for k in keys]
     if len(set(folded)) != len(folded):
-        return DUPLICATE_KEY_CASE, spans, keys
-    if not keys:
-        return KEYLESS_FIRST, spans, keys
-    return None, spans, keys
+        return DUPLICATE_KEY_CASE, keys
+    return (None if keys else KEYLESS_FIRST), keys
 
 
 def decode_utf8(data: bytes | None) -> str | None:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tablefeed.operators import elements as el
 from tablefeed.operators import routing as rt
+from tablefeed.operators.pieces import parse_pieces
 from tablefeed.plans import tables as tb
 from tablefeed.sources import archives as ar
 from tablefeed.session import broadcast_if_small, new_work_dir
@@ -42,23 +43,17 @@ class FeedLoad:
 
     ``members`` has the columns of :data:`tablefeed.sources.archives.MEMBER_SCHEMA`
     (from archives or from a members table). ``element_text`` says which
-element texts to keep ('rejects' is enough for loading); ``carry`` names more
-    columns of ``members`` that :meth:`where` can ask for.
+    element texts to keep ('rejects' is enough for loading); ``carry`` names more
+    columns of ``members`` that :meth:`where` can ask for. ``pieces`` holds further
+    members, too large for one cell, as :func:`tablefeed.sources.archives.read_pieces` gives them.
     """
 
     def __init__(self, spark: SparkSession, members: DataFrame, work_dir: str | None = None, element_text: str = "rejects",
-                 carry: tuple[str, ...] = ()):
+                 carry: tuple[str, ...] = (), pieces: DataFrame | None = None):
         self.spark = spark
         self.work_dir = work_dir or new_work_dir(spark, "load")
-        loadable = members.where(ar.is_loadable(F.col("member_name"), F.col("is_dir"))).select(
-            "landing_dir",
-            "archive_path",
-            "member_idx",
-            "member_name",
-            rt.table_name_of(F.col("member_name")).alias("table_name"),
-            "content",
-            *carry,
-        )
+        about = ["landing_dir", *MEMBER_KEY, "member_name", rt.table_name_of(F.col("member_name")).alias("table_name")]
+        loadable = members.where(ar.is_loadable(F.col("member_name"), F.col("is_dir"))).select(*about, "content", *carry)
         # Spread members over tasks before the Python splitter runs when the
         # input has fewer partitions than task slots, so a few large input
         # files do not leave the parsing to a few tasks.
@@ -68,6 +63,9 @@ element texts to keep ('rejects' is enough for loading); ``carry`` names more
         parsed = el.parse_members(loadable, element_text=element_text)
         path = f"{self.work_dir}/parsed"
         parsed.write.mode("errorifexists").parquet(path)
+        if pieces is not None:
+            large = parse_pieces(pieces.select(*about, *carry, "piece", "data"), element_text=element_text)
+            large.select(*parsed.columns).write.mode("append").parquet(path)
         self.parsed = spark.read.parquet(path)
 
     def where(self, condition) -> "FeedLoad":
@@ -230,30 +228,28 @@ def written_rows(spark: SparkSession, path: str) -> DataFrame:
     return df.where(~F.col("header")).select(F.col("from_dir").alias("landing_dir"), "table_name", "row")
 
 
-def members_of_landing(spark: SparkSession, root: str, landing_dirs: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """List landing directories, select their archives and unpack them.
-
-    Returns ``(files, selected, members)``.
-    """
-    files = ar.list_landing(spark, root, landing_dirs)
+def entries_of_landing(spark: SparkSession, root: str, landing_dirs: list[str]) -> DataFrame:
+    """List landing directories, select their archives and list the entries of these."""
     path = new_work_dir(spark, "listing")
-    files.write.mode("errorifexists").parquet(path)
-    files = spark.read.parquet(path)
-    selected = ar.select_archives(files)
-    members = ar.expand_archives(spark, root, selected)
-    return files, selected, members
+    ar.list_landing(spark, root, landing_dirs).write.mode("errorifexists").parquet(f"{path}/files")
+    selected = ar.select_archives(spark.read.parquet(f"{path}/files"))
+    ar.list_entries(spark, root, selected).write.mode("errorifexists").parquet(f"{path}/entries")
+    return spark.read.parquet(f"{path}/entries")
 
 
 def load_archives(spark: SparkSession, root: str, landing_dirs: list[str], staging_path: str | None = None,
-                  warehouse=None) -> tuple[FeedLoad, str]:
+                  warehouse=None, large_bytes: int = ar.LARGE_MEMBER_BYTES) -> tuple[FeedLoad, str]:
     """Load the current archives of ``landing_dirs`` (relative to ``root``) into
     staging tables written under ``staging_path``. Returns the load and the path.
 
     With a ``warehouse`` (:class:`tablefeed.plans.zones.Warehouse`) each
     release's staging tables are also named in its dataset's staging database.
+    Members of more than ``large_bytes`` bytes are split by many tasks.
     """
-    _, _, members = members_of_landing(spark, root, landing_dirs)
-    load = FeedLoad(spark, members)
+    entries = entries_of_landing(spark, root, landing_dirs)
+    large = entries.where(ar.is_large(large_bytes))
+    members = ar.read_entries(spark, root, entries.where(~ar.is_large(large_bytes)))
+    load = FeedLoad(spark, members, pieces=None if large.isEmpty() else ar.read_pieces(spark, root, large))
     staging_path = staging_path or f"{load.work_dir}/staging"
     load.write_staging(staging_path)
     if warehouse is not None:

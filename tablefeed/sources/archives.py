@@ -142,7 +142,14 @@ def is_loadable(member_name: Column, is_dir: Column) -> Column:
     return F.lower(member_name).endswith(".json") & ~F.coalesce(is_dir, F.lit(False))
 
 
-ENTRY_SCHEMA = T.StructType([f for f in MEMBER_SCHEMA.fields if f.name != "content"])
+ENTRY_FIELDS = [f for f in MEMBER_SCHEMA.fields if f.name != "content"]
+ENTRY_SCHEMA = T.StructType([*ENTRY_FIELDS, T.StructField("unpacked_bytes", T.LongType())])
+# One piece of a large member: its place among the member's pieces and its bytes.
+PIECE_SCHEMA = T.StructType([*ENTRY_FIELDS, T.StructField("piece", T.LongType()), T.StructField("data", T.BinaryType())])
+
+# Members over this size are read in pieces; a piece is small enough for many to be in memory.
+LARGE_MEMBER_BYTES = 256 << 20
+PIECE_BYTES = 4 << 20
 
 
 def list_entries(spark: SparkSession, root: str, archives: DataFrame) -> DataFrame:
@@ -159,7 +166,7 @@ def list_entries(spark: SparkSession, root: str, archives: DataFrame) -> DataFra
                     for idx, info in enumerate(archive.infolist()):
                         out.add(landing_dir=landing_dir, archive_path=archive_path, member_idx=idx,
                                 member_name=info.filename, modified_at=dt.datetime(*info.date_time),
-                                is_dir=info.is_dir())
+                                is_dir=info.is_dir(), unpacked_bytes=info.file_size)
                         if out.size >= 4096:
                             yield out.flush()
         if out.size:
@@ -207,10 +214,53 @@ def read_entries(spark: SparkSession, root: str, entries: DataFrame) -> DataFram
 
     ship_package(spark)
     parts = max(1, spark.sparkContext.defaultParallelism * 2)
-    spread = entries.select(*[f.name for f in ENTRY_SCHEMA.fields]).repartition(parts, "archive_path", "member_idx")
+    spread = entries.select(*[f.name for f in ENTRY_FIELDS]).repartition(parts, "archive_path", "member_idx")
     return spread.mapInArrow(read, MEMBER_SCHEMA)
 
 
+def is_large(limit: int = LARGE_MEMBER_BYTES) -> Column:
+    """Loadable archive entries that :func:`read_pieces` should read, as their text is too large for one cell."""
+    return is_loadable(F.col("member_name"), F.col("is_dir")) & (F.col("unpacked_bytes") > limit)
+
+
+def read_pieces(spark: SparkSession, root: str, entries: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Unpack archive entries into numbered pieces of ``piece_bytes`` bytes.
+
+    A task holds one piece at a time, however large the entry is. An entry that turns out to be damaged or
+    encrypted ends with a byte that no UTF-8 text holds, so that it is found bad like any undecodable text.
+    """
+
+    def read(batches):
+        filesys, base = filesystem(root)
+        for batch in batches:
+            for entry in batch.to_pylist():
+                with filesys.open_input_file(f"{base}/{entry['archive_path']}") as raw, zipfile.ZipFile(raw) as archive:
+                    for piece, data in enumerate(_entry_pieces(archive, archive.infolist()[entry["member_idx"]], piece_bytes)):
+                        yield pa.RecordBatch.from_pylist([{**entry, "piece": piece, "data": data}], schema=_arrow_schema(PIECE_SCHEMA))
+
+    ship_package(spark)
+    parts = max(1, spark.sparkContext.defaultParallelism * 2)
+    spread = entries.select(*[f.name for f in ENTRY_FIELDS]).repartition(parts, "archive_path", "member_idx")
+    return spread.mapInArrow(read, PIECE_SCHEMA)
+
+
+# What an entry raises that cannot be unpacked, whoever reads it and however often.
+DAMAGED = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, NotImplementedError, EOFError)
+
+
+def _entry_pieces(archive: zipfile.ZipFile, info: zipfile.ZipInfo, piece_bytes: int):
+    if info.flag_bits & 1:
+        yield b"\xff"
+        return
+    try:
+        with archive.open(info) as entry:
+            yield entry.read(piece_bytes)
+            while data := entry.read(piece_bytes):
+                yield data
+    except DAMAGED:
+        yield b"\xff"
+
+
 def _entry_bytes(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> bytes | None:
     """The bytes of an entry; None when it is damaged, encrypted or compressed in an
     unknown way. Errors of the storage are raised, so that the task is tried again."""
@@ -218,7 +268,7 @@ def _entry_bytes(archive: zipfile.ZipFile, info: zipfile.ZipInfo) -> bytes | Non
         return None
     try:
         return archive.read(info)
-    except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, NotImplementedError, EOFError):
+    except DAMAGED:
         return None
 
 
