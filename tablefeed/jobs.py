@@ -23,6 +23,7 @@ from tablefeed.operators.joins import left_join as plain_left_join
 from tablefeed.plans import backfill, history, profile, records, refresh, updates, zones
 from tablefeed.plans import tables as tb
 from tablefeed.plans.fanout import wide_rows_by_release as fanout_by_release
+from tablefeed.plans.fitment import fitment_guide
 from tablefeed.plans.intervals import RecordHistory
 from tablefeed.plans.load import FeedLoad, load_chunked
 from tablefeed.plans.typed import TypedTables
@@ -360,6 +361,16 @@ def build_part_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.part_catalog(merge_release_by_key(spark, data_dir))
 
 
+def discover_table_joins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the delivered tables join: for each column and table, how many of the column's values are ids of the table."""
+    return records.table_joins(merge_release_by_key(spark, data_dir))
+
+
+def build_fitment_guide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every model and engine, the unbroken ranges of model years in which it was offered."""
+    return fitment_guide(*(read_table(spark, data_dir, t) for t in ("vehicles", "vehicle_links", "engine_configs")))
+
+
 def build_record_history(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Every value each delivered record ever had, with the releases between which it held.
 

@@ -21,6 +21,7 @@ from tablefeed.operators import elements as el
 from tablefeed.operators import routing as rt
 from tablefeed.operators.pieces import parse_pieces
 from tablefeed.plans import tables as tb
+from tablefeed.plans.reuse import ParsedMembers
 from tablefeed.sources import archives as ar
 from tablefeed.session import broadcast_if_small, new_work_dir
 
@@ -46,10 +47,11 @@ class FeedLoad:
     element texts to keep ('rejects' is enough for loading); ``carry`` names more
     columns of ``members`` that :meth:`where` can ask for. ``pieces`` holds further
     members, too large for one cell, as :func:`tablefeed.sources.archives.read_pieces` gives them.
+    Texts that ``known`` has seen are not split again.
     """
 
     def __init__(self, spark: SparkSession, members: DataFrame, work_dir: str | None = None, element_text: str = "rejects",
-                 carry: tuple[str, ...] = (), pieces: DataFrame | None = None):
+                 carry: tuple[str, ...] = (), pieces: DataFrame | None = None, known: ParsedMembers | None = None):
         self.spark = spark
         self.work_dir = work_dir or new_work_dir(spark, "load")
         about = ["landing_dir", *MEMBER_KEY, "member_name", rt.table_name_of(F.col("member_name")).alias("table_name")]
@@ -60,7 +62,8 @@ class FeedLoad:
         slots = spark.sparkContext.defaultParallelism
         if loadable.rdd.getNumPartitions() < slots:
             loadable = loadable.repartition(slots * 2, "archive_path", "member_idx")
-        parsed = el.parse_members(loadable, element_text=element_text)
+        parse = known.parse if known else el.parse_members
+        parsed = parse(loadable, element_text=element_text)
         path = f"{self.work_dir}/parsed"
         parsed.write.mode("errorifexists").parquet(path)
         if pieces is not None:
@@ -238,18 +241,19 @@ def entries_of_landing(spark: SparkSession, root: str, landing_dirs: list[str])
 
 
 def load_archives(spark: SparkSession, root: str, landing_dirs: list[str], staging_path: str | None = None,
-                  warehouse=None, large_bytes: int = ar.LARGE_MEMBER_BYTES) -> tuple[FeedLoad, str]:
+                  warehouse=None, large_bytes: int = ar.LARGE_MEMBER_BYTES, known: ParsedMembers | None = None) -> tuple[FeedLoad, str]:
     """Load the current archives of ``landing_dirs`` (relative to ``root``) into
     staging tables written under ``staging_path``. Returns the load and the path.
 
     With a ``warehouse`` (:class:`tablefeed.plans.zones.Warehouse`) each
     release's staging tables are also named in its dataset's staging database.
-    Members of more than ``large_bytes`` bytes are split by many tasks.
+    Members of more than ``large_bytes`` bytes are split by many tasks, others
+    only if ``known`` has not seen their text.
     """
     entries = entries_of_landing(spark, root, landing_dirs)
     large = entries.where(ar.is_large(large_bytes))
     members = ar.read_entries(spark, root, entries.where(~ar.is_large(large_bytes)))
-    load = FeedLoad(spark, members, pieces=None if large.isEmpty() else ar.read_pieces(spark, root, large))
+    load = FeedLoad(spark, members, pieces=None if large.isEmpty() else ar.read_pieces(spark, root, large), known=known)
     staging_path = staging_path or f"{load.work_dir}/staging"
     load.write_staging(staging_path)
     if warehouse is not None:

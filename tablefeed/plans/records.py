@@ -85,3 +85,20 @@ def resolved_qualifiers(merged: DataFrame) -> DataFrame:
         F.when(F.col("ended"), F.col("QUALIFIERTEXT")).alias("final_text"),
         F.when(F.col("ended"), F.col("steps")).alias("replacements"),
     )
+
+
+def table_joins(merged: DataFrame) -> DataFrame:
+    """How well the values of each column of ``merged`` records fit the ids of each table, for pairs that share any.
+
+    Distinct values meet distinct ids, so a value that fills a column, or a table of any size, adds one row per column
+    and table that hold it.
+    """
+    spark = merged.sparkSession
+    folder = new_work_dir(spark, "table-joins")
+    column, table = ["dataset", "table_name", "column_name"], ["ref_dataset", "ref_table"]
+    merged.where("value IS NOT NULL").select(*column, "value").distinct().write.parquet(f"{folder}/values")
+    merged.select("dataset", "table_name", "key_value").distinct().toDF(*table, "value").write.parquet(f"{folder}/ids")
+    values, ids = spark.read.parquet(f"{folder}/values"), spark.read.parquet(f"{folder}/ids")
+    matched = values.join(ids, "value").groupBy(*column, *table).agg(F.count("*").alias("matched"))
+    found = matched.join(values.groupBy(*column).agg(F.count("*").alias("column_values")), column)
+    return found.join(ids.groupBy(*table).agg(F.count("*").alias("ref_ids")), table).select(*column, *table, "column_values", "matched", "ref_ids")

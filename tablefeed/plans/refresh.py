@@ -20,6 +20,7 @@ from tablefeed.plans import tables as tb
 from tablefeed.plans import zones
 from tablefeed.plans.journal import Journal
 from tablefeed.plans.load import FeedLoad, read_staging, staging_zone_path
+from tablefeed.plans.reuse import ParsedMembers
 from tablefeed.plans.vehicle import VehicleData, build_full_vehicle
 from tablefeed.sources import archives as ar
 
@@ -167,10 +168,12 @@ def refresh_dataset(
     landing_dir: str,
     vehicle: VehicleData | None = None,
     stop_after: str | None = None,
+    known: ParsedMembers | None = None,
 ) -> DataFrame:
     """Refresh ``dataset`` from the archives of ``landing_dir`` (relative to the
     landing ``root``): load, snapshot under the release date, promote the loaded
-    tables and, for vehicle data, build and publish the wide table.
+    tables and, for vehicle data, build and publish the wide table. Members that
+    repeat a text which ``known`` has seen are not split again.
 
     Returns the report: per live table its action ('created', 'replaced' or
     'kept'), row count and the landing directory its rows come from.
@@ -183,7 +186,7 @@ def refresh_dataset(
 
         if ar.select_archives(ar.list_landing(spark, root, [landing_dir])).isEmpty():
             raise ValueError(f"{landing_dir} holds no current archive; nothing was changed")
-        result, path = load_archives(spark, root, [landing_dir], f"{wh.root.rstrip('/')}/_loads/{dataset}-{release.yyyymmdd}-{_token()}")
+        result, path = load_archives(spark, root, [landing_dir], f"{wh.root.rstrip('/')}/_loads/{dataset}-{release.yyyymmdd}-{_token()}", known=known)
         return staging_zone_path(path, landing_dir)
 
     rows = run_release(spark, wh, release, load=load, vehicle=vehicle, stop_after=stop_after)
