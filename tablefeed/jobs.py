@@ -39,17 +39,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def feed_members(spark: SparkSession, data_dir: str, selected_only: bool = True) -> DataFrame:
-    """Members of the landing listing's archives (only selected ones by default)."""
+def feed_members(spark: SparkSession, data_dir: str, selected_only: bool = True, datasets: list[str] | None = None) -> DataFrame:
+    """Members of the landing listing's archives (only selected ones by default), of some ``datasets`` only if asked."""
     archives = read_table(spark, data_dir, "feed_archives")
+    if datasets is not None:
+        archives = archives.where(F.col("dataset").isin(datasets))
     if selected_only:
         archives = ar.select_archives(archives)
     return ar.members_from_table(read_table(spark, data_dir, "feed_members"), archives)
 
 
-def feed_load(spark: SparkSession, data_dir: str, selected_only: bool = True, element_text: str = "rejects") -> FeedLoad:
+def feed_load(spark: SparkSession, data_dir: str, selected_only: bool = True, element_text: str = "rejects",
+              datasets: list[str] | None = None) -> FeedLoad:
     """The load of the listing's members (selected archives only by default), split once and written."""
-    return FeedLoad(spark, feed_members(spark, data_dir, selected_only), element_text=element_text)
+    return FeedLoad(spark, feed_members(spark, data_dir, selected_only, datasets), element_text=element_text)
 
 
 def vehicle_data(spark: SparkSession, data_dir: str) -> VehicleData:
@@ -319,7 +322,7 @@ def feed_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_full_vehicle_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide table with bridges from the latest vehicle release's loaded
     bridge tables, joined as text to the vehicle view and relations."""
-    load = feed_load(spark, data_dir)
+    load = feed_load(spark, data_dir, datasets=[presets.WIDE_DATASET])
     return profile.full_vehicle_from_feed(load, vehicle_data(spark, data_dir))
 
 
@@ -398,13 +401,13 @@ def latest_release(spark: SparkSession, data_dir: str, dataset: str) -> str:
 
 def live_state_as_of(spark: SparkSession, data_dir: str, dataset: str = "vehicle", date=None) -> DataFrame:
     """Live rows of ``dataset`` at ``date`` (default: its latest release date)."""
-    load = feed_load(spark, data_dir)
+    load = feed_load(spark, data_dir, datasets=[dataset])
     date = date or latest_release(spark, data_dir, dataset).split("/")[-1]
     return history.live_state_as_of(load, dataset, date)
 
 
 def _replay_setup(spark: SparkSession, data_dir: str, datasets: list[str] | None = None):
-    load = feed_load(spark, data_dir)
+    load = feed_load(spark, data_dir, datasets=datasets)
     staging_path = f"{load.work_dir}/staging"
     load.write_staging(staging_path)
     wh = zones.Warehouse(new_work_dir(spark, "warehouse"), prefix=f"tf{_short()}")
@@ -417,8 +420,8 @@ def _replay_setup(spark: SparkSession, data_dir: str, datasets: list[str] | None
 def wide_rows_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows the wide vehicle table has after each vehicle release, to see its fan-out grow without building it."""
     archives = ar.select_archives(read_table(spark, data_dir, "feed_archives")).where(F.col("dataset") == presets.WIDE_DATASET)
-    members = ar.members_from_table(read_table(spark, data_dir, "feed_members"), archives)
-    return fanout_by_release(FeedLoad(spark, members), vehicle_data(spark, data_dir), archives)
+    load = feed_load(spark, data_dir, datasets=[presets.WIDE_DATASET])
+    return fanout_by_release(load, vehicle_data(spark, data_dir), archives)
 
 
 def update_full_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -427,9 +430,9 @@ def update_full_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     Only the stored buckets that hold vehicles with changed configurations are written again.
     """
     archives = ar.select_archives(read_table(spark, data_dir, "feed_archives")).where(F.col("dataset") == presets.WIDE_DATASET)
-    members = ar.members_from_table(read_table(spark, data_dir, "feed_members"), archives)
+    load = feed_load(spark, data_dir, datasets=[presets.WIDE_DATASET])
     wh = zones.Warehouse(new_work_dir(spark, "warehouse"), prefix=f"tf{_short()}")
-    return updates.update_by_release(spark, wh, FeedLoad(spark, members), vehicle_data(spark, data_dir), archives)
+    return updates.update_by_release(spark, wh, load, vehicle_data(spark, data_dir), archives)
 
 
 def backfill_late_members(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablefeed import presets
 from tablefeed.operators.joins import Arm, denormalize
-from tablefeed.session import broadcast_if_small
+from tablefeed.session import broadcast_if_small, is_small
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,7 @@ class VehicleData:
         links = self.bridge(spec).selectExpr(f"{key('vehicle_id')} AS link_key", f"{key('config_id')} AS config_key")
         rel = self.relation(spec).selectExpr(f"{key('id')} AS rel_key", *[f"`{src}` AS `{dst}`" for dst, src in spec.attributes])
         if spec.bridge not in self._sized:
-            self._sized[spec.bridge] = _is_small(self.relation(spec))
+            self._sized[spec.bridge] = is_small(rel)
         return Arm(links, rel, spec.config_column, broadcast=self._sized[spec.bridge])
 
     def relation_ids(self) -> DataFrame:
@@ -87,13 +87,6 @@ class VehicleData:
         return out.groupBy("bridge", "id").agg(F.count(F.lit(1)).alias("copies"))
 
 
-def _is_small(df: DataFrame, max_rows: int | None = None) -> bool:
-    from tablefeed.session import BROADCAST_ROWS
-
-    limit = max_rows or BROADCAST_ROWS
-    return df.limit(limit + 1).count() <= limit
-
-
 def root_frame(vehicles: DataFrame) -> DataFrame:
     """The root columns of the wide table, renamed and in order."""
     return vehicles.selectExpr(*[f"`{src}` AS `{dst}`" for dst, src in presets.ROOT_COLUMNS])

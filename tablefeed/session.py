@@ -7,8 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Most rows a join side may hold before it is broadcast instead of shuffled.
+# Most rows and bytes a join side may hold before it is broadcast instead of shuffled.
 BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 256 << 20
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -26,12 +27,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tablefeed/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows; otherwise leave the
-    join strategy to Catalyst (sort-merge, with AQE skew handling)."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+def is_small(df: DataFrame, max_rows: int = BROADCAST_ROWS, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Whether ``df`` may be broadcast. A row counts as its length in JSON plus eight bytes a column, about what it takes in memory."""
+    row = F.octet_length(F.to_json(F.struct("*"))) + 8 * len(df.columns)
+    rows, size = df.limit(max_rows + 1).select(row.alias("size")).agg(F.count("*"), F.sum("size")).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Broadcast ``df`` when :func:`is_small` allows it; otherwise leave the join strategy to Catalyst
+    (sort-merge, with AQE skew handling)."""
+    return F.broadcast(df) if is_small(df) else df
 
 
 _SHIPPED: set[str] = set()
