@@ -22,9 +22,13 @@ from tablefeed.streaming.sinks import KeyedSink, run_to_end
 
 LATE_DAYS = 7
 
+# Bytes of files that a micro-batch takes at most, though always one file. Each batch has fixed costs, such as a
+# commit of every state partition, so their number must follow the data and not the number of files.
+BATCH_BYTES = 256 << 20
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A table's Parquet files as a stream, ``files_per_batch`` files per
+
+def read_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A table's Parquet files as a stream, about ``batch_bytes`` bytes of them per
     micro-batch. The table is ``<data_dir>/<name>.parquet``: one file, or a
     folder of files that arrive over time."""
     from pyarrow import fs
@@ -32,7 +36,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     folder = data_dir.rstrip("/")
     table = f"{folder}/{name}.parquet"
     schema = spark.read.parquet(table).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     filesys, base = ar.filesystem(table)
     if filesys.get_file_info(base).type == fs.FileType.Directory:
         return reader.parquet(table)
@@ -60,7 +64,7 @@ def stream_late_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members that arrive more than a week after their release date, flagged as they stream in."""
     work = new_work_dir(spark, "late-members")
     stream = late_members(read_stream(spark, data_dir, "feed_members"))
-    run_to_end(stream.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint")
+    run_to_end(spark, stream.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out")
 
 
@@ -69,7 +73,7 @@ def stream_link_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     (checkpointed), and the file sink commits each batch exactly once."""
     work = new_work_dir(spark, "link-dedup")
     links = read_stream(spark, data_dir, "vehicle_links").dropDuplicates(["link_id"])
-    run_to_end(links.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint")
+    run_to_end(spark, links.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/out")
 
 
@@ -89,7 +93,7 @@ def stream_vehicle_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     sums = [F.sum(F.when(F.col("bridge") == a.bridge, F.col("w"))).alias(f"e{i}") for i, a in enumerate(presets.ARMS)]
     state = weighted.groupBy("vehicle_id").agg(*sums)
     sink = KeyedSink(f"{work}/state", ["vehicle_id"])
-    run_to_end(state.writeStream.outputMode("update").foreachBatch(sink), f"{work}/checkpoint")
+    run_to_end(spark, state.writeStream.outputMode("update").foreachBatch(sink), f"{work}/checkpoint")
     entry_cols = ", ".join(f"e{i} bigint" for i in range(len(presets.ARMS)))
     current = sink.read(spark, f"vehicle_id bigint, {entry_cols}")
     product = F.lit(1).cast("long")
@@ -122,7 +126,7 @@ def stream_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.col("elements") - F.col("objects")).alias("rejected_elements"),
     )
     sink = KeyedSink(f"{work}/state", ["day", "table_name"])
-    run_to_end(counts.writeStream.outputMode("update").foreachBatch(sink), f"{work}/checkpoint")
+    run_to_end(spark, counts.writeStream.outputMode("update").foreachBatch(sink), f"{work}/checkpoint")
     out = sink.read(spark, "day timestamp_ntz, table_name string, members bigint, bad bigint, rejected_elements bigint")
     return out.select("day", "table_name", *[F.col(c).cast("long").alias(c) for c in ("members", "bad", "rejected_elements")])
 
@@ -176,15 +180,15 @@ class MemberIngest:
         return rows.join(winners.select(*rt.TABLE_KEY, "generation"), [*rt.TABLE_KEY, "generation"]).select(*rt.TABLE_KEY, "row")
 
 
-def stream_member_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_member_ingest(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Load members as they arrive into staging tables; the end state equals a
     batch load of all members."""
     work = new_work_dir(spark, "member-ingest")
     archives = ar.select_archives(spark.read.parquet(f"{data_dir.rstrip('/')}/feed_archives.parquet"))
-    members = read_stream(spark, data_dir, "feed_members")
+    members = read_stream(spark, data_dir, "feed_members", batch_bytes)
     selected = members.join(broadcast_if_small(archives.select("archive_path")), "archive_path", "left_semi")
     ingest = MemberIngest(work, archives)
-    run_to_end(selected.writeStream.foreachBatch(ingest), f"{work}/checkpoint")
+    run_to_end(spark, selected.writeStream.foreachBatch(ingest), f"{work}/checkpoint")
     return ingest.staging_rows(spark)
 
 

@@ -5,6 +5,8 @@ from collections import Counter
 from tablefeed import jobs
 from tablefeed.streaming import jobs as streams
 
+from tablefeed.streaming.sinks import run_to_end
+
 from .test_feed_load import rows_of
 
 
@@ -45,5 +47,18 @@ def test_member_ingest_in_many_batches(spark, data_dir):
     members = spark.read.parquet(os.path.join(data_dir, "feed_members.parquet"))
     ordered = members.orderBy(members.archive_path.desc(), members.member_idx.desc()).coalesce(1)
     ordered.repartitionByRange(4, members.archive_path.desc()).write.parquet(os.path.join(folder, "feed_members.parquet"))
-    streamed = Counter(rows_of(streams.stream_member_ingest(spark, folder)))
+    streamed = Counter(rows_of(streams.stream_member_ingest(spark, folder, batch_bytes=1)))  # a file at a time
     assert streamed == Counter(rows_of(jobs.load_archives_from_table(spark, data_dir)))
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    spark.range(40).repartition(8).write.parquet(f"{tmp_path}/numbers.parquet")
+
+    def batches(name, **size):
+        numbers = streams.read_stream(spark, str(tmp_path), "numbers", **size).dropDuplicates(["id"])
+        run_to_end(spark, numbers.writeStream.format("parquet").option("path", f"{tmp_path}/{name}"), f"{tmp_path}/{name}-state")
+        assert sorted(r.id for r in spark.read.parquet(f"{tmp_path}/{name}").collect()) == list(range(40))
+        return len([f for f in (tmp_path / f"{name}-state" / "commits").iterdir() if f.name.isdigit()])
+
+    assert batches("together") == 1
+    assert batches("single", batch_bytes=1) == 8
