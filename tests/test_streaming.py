@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from tablefeed import jobs
+from tablefeed import jobs, presets
 from tablefeed.streaming import jobs as streams
 
 from tablefeed.streaming.sinks import run_to_end
@@ -62,3 +62,13 @@ def test_small_files_share_a_batch(spark, tmp_path):
 
     assert batches("together") == 1
     assert batches("single", batch_bytes=1) == 8
+
+
+def test_fanout_state_is_written_once_for_small_files(spark, data_root, tmp_path, monkeypatch):
+    for table in ("vehicles", *presets.RELATIONS):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{data_root}/sf0.001/{table}.parquet")
+    spark.read.parquet(f"{data_root}/sf0.001/vehicle_links.parquet").repartition(6).write.parquet(f"{tmp_path}/vehicle_links.parquet")
+    monkeypatch.setattr(streams, "new_work_dir", lambda spark, name: f"{tmp_path}/{name}")
+    streamed = set(rows_of(streams.stream_vehicle_fanout(spark, str(tmp_path))))
+    assert streamed == set(rows_of(jobs.vehicle_fanout(spark, f"{data_root}/sf0.001")))
+    assert len(list(tmp_path.glob("vehicle-fanout/state/batch=*"))) == 1
