@@ -81,6 +81,18 @@ def test_diff_law(spark):
     assert r["new_rows"] - r["old_rows"] == r["added"] - r["removed"]
 
 
+def test_diff_tells_where_a_null_stands(spark):
+    columns = "VEHICLEID bigint, a string, b string"
+    old, new = (spark.createDataFrame(rows, columns) for rows in ([(1, None, "x"), (2, "x", None)], [(1, "x", None), (2, "x", None)]))
+    assert [tuple(r) for r in full_vehicle_diff(old, new).collect()] == [(1, 1, 1, 1, 1)]
+
+
+def test_diff_does_not_group_whole_rows(spark):
+    wide = build_full_vehicle(small_case(spark))
+    plan = full_vehicle_diff(wide, wide)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate [" in line and "SUB_MODEL" in line]
+
+
 @pytest.mark.parametrize("name", ["top_configs_per_arm", "vehicle_config_lists", "arm_coverage"])
 def test_link_reports_run(spark, data_dir, name):
     assert getattr(jobs, name)(spark, data_dir).count() > 0
