@@ -217,8 +217,10 @@ def test_wide_table_is_updated_in_place(spark, data_root):
     for r in wide.collect():
         found[r.VEHICLEID][tuple(tuple(r[c] for c in own) for own in names)] += 1
     assert found == published
-    generations = set(updates.BucketedWideTable(spark, wh).state["generations"].values())
+    stored = updates.BucketedWideTable(spark, wh)
+    generations = set(stored.state["generations"].values())
     assert len(generations) > 2  # buckets without changed vehicles kept their first files
+    assert len({g for bucket, g in stored.state["generations"].items() if int(bucket) < stored.buckets}) == 1  # so did all vehicles that never change
     assert updates.update_by_release(spark, wh, load, data, dirs).collect() == []
 
 
