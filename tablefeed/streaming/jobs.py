@@ -99,7 +99,8 @@ def stream_vehicle_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     product = F.lit(1).cast("long")
     for i in range(len(presets.ARMS)):
         product = product * F.greatest(F.coalesce(F.col(f"e{i}"), F.lit(1)), F.lit(1))
-    per_vehicle = current.select("vehicle_id", product.alias("wide_rows"))
+    # Written counts take so few bytes that they would pass for small and be broadcast, millions of vehicles at once.
+    per_vehicle = current.select("vehicle_id", product.alias("wide_rows")).hint("merge")
     return data.vehicles.select("vehicle_id").join(per_vehicle, "vehicle_id", "left").select(
         "vehicle_id", F.coalesce("wide_rows", F.lit(1)).cast("long").alias("wide_rows")
     )
