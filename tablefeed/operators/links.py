@@ -3,7 +3,8 @@
 All of these are aggregations over the link table. Grouping keys always
 include the vehicle or the link id where the result is per vehicle, so a hot
 configuration (one may carry a tenth of all links) never lands in one task;
-per-configuration counts use partial aggregation before the shuffle.
+per-configuration counts use partial aggregation before the shuffle. Links are
+spread over tasks by their number, so a task holds no more in a larger table.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Window
 
 from tablefeed import presets
 from tablefeed.plans.vehicle import VehicleData
-from tablefeed.session import broadcast_if_small
+from tablefeed.session import broadcast_if_small, tasks_for
 
 LINK_COLUMNS = ["link_id", "bridge", "vehicle_id", "config_id", "source"]
 
@@ -119,11 +120,13 @@ def vehicle_config_lists(data: VehicleData) -> DataFrame:
 def vehicles_per_config(data: VehicleData) -> DataFrame:
     """For every configuration id of each bridge's relation: distinct vehicles
     linked through that bridge and the first and last model year among them."""
-    years = data.vehicles.select("vehicle_id", "year").where(F.col("vehicle_id").isNotNull())
-    links = data.links.where(F.col("config_id").isNotNull()).select("bridge", "config_id", "vehicle_id")
-    pairs = links.join(years, "vehicle_id").select("bridge", "config_id", "vehicle_id", "year").distinct()
+    years = data.by_vehicle(data.vehicles.select("vehicle_id", "year")).groupBy("vehicle_id").agg(
+        F.min("year").alias("first_year"), F.max("year").alias("last_year")
+    )
+    links = data.by_vehicle(data.links.where(F.col("config_id").isNotNull()).select("bridge", "config_id", "vehicle_id"))
+    pairs = links.distinct().join(years.hint("shuffle_hash"), "vehicle_id")
     stats = pairs.groupBy("bridge", "config_id").agg(
-        F.count(F.lit(1)).alias("vehicles"), F.min("year").alias("first_year"), F.max("year").alias("last_year")
+        F.count(F.lit(1)).alias("vehicles"), F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year")
     )
     ids = data.relation_ids().select("bridge", F.col("id").alias("config_id"))
     return ids.join(stats, ["bridge", "config_id"], "left").select(
