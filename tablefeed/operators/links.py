@@ -21,7 +21,8 @@ LINK_COLUMNS = ["link_id", "bridge", "vehicle_id", "config_id", "source"]
 
 
 def known_vehicles(data: VehicleData) -> DataFrame:
-    return data.vehicles.select("vehicle_id").where(F.col("vehicle_id").isNotNull())
+    """Each vehicle id once. It is joined by hash table, one for each task of :meth:`VehicleData.by_vehicle`."""
+    return data.by_vehicle(data.vehicles.select("vehicle_id")).distinct().hint("shuffle_hash")
 
 
 def orphan_config_links(data: VehicleData) -> DataFrame:
@@ -88,8 +89,8 @@ def arm_coverage(data: VehicleData) -> DataFrame:
 
 def config_vehicle_counts(data: VehicleData) -> DataFrame:
     """``(bridge, config_id, vehicles)``: distinct known vehicles per non-NULL config id."""
-    links = data.links.where(F.col("config_id").isNotNull()).join(known_vehicles(data).distinct(), "vehicle_id", "left_semi")
-    pairs = links.select("bridge", "config_id", "vehicle_id").distinct()
+    links = data.by_vehicle(data.links.where(F.col("config_id").isNotNull()).select("bridge", "config_id", "vehicle_id"))
+    pairs = links.join(known_vehicles(data), "vehicle_id", "left_semi").distinct()
     return pairs.groupBy("bridge", "config_id").agg(F.count(F.lit(1)).alias("vehicles"))
 
 

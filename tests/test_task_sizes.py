@@ -36,3 +36,7 @@ def test_streamed_counts_are_not_broadcast(spark, data_root):
     assert "SortMergeJoin [vehicle_id" in plan and "BroadcastHashJoin" not in plan
 def test_vehicles_per_config(monkeypatch, data):
     assert spread(monkeypatch, lk.vehicles_per_config, data)
+
+
+def test_top_configs(monkeypatch, data):
+    assert spread(monkeypatch, lk.top_configs_per_arm, data)
