@@ -62,7 +62,7 @@ def duplicate_links(data: VehicleData) -> DataFrame:
 def _resolved_links(data: VehicleData) -> DataFrame:
     """Links of known vehicles, flagged when their config id is in the relation."""
     ids = broadcast_if_small(data.relation_ids().select("bridge", F.col("id").alias("config_id"), F.lit(True).alias("in_relation")))
-    links = data.links.join(known_vehicles(data).distinct(), "vehicle_id", "left_semi")
+    links = data.by_vehicle(data.links.select("bridge", "vehicle_id", "config_id")).join(known_vehicles(data), "vehicle_id", "left_semi")
     return links.join(ids, ["bridge", "config_id"], "left")
 
 

@@ -40,3 +40,7 @@ def test_vehicles_per_config(monkeypatch, data):
 
 def test_top_configs(monkeypatch, data):
     assert spread(monkeypatch, lk.top_configs_per_arm, data)
+
+
+def test_arm_coverage(monkeypatch, data):
+    assert spread(monkeypatch, lk.arm_coverage, data)
