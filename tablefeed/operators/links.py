@@ -39,15 +39,18 @@ def orphan_config_links(data: VehicleData) -> DataFrame:
 def dangling_vehicle_links(data: VehicleData) -> DataFrame:
     """Per bridge: all rows, rows with NULL vehicle id, rows whose vehicle id
     names no vehicle, and distinct such vehicle ids."""
-    known = known_vehicles(data).distinct().withColumn("known", F.lit(True))
-    tagged = data.links.join(known, "vehicle_id", "left")
-    dangling = F.col("vehicle_id").isNotNull() & F.col("known").isNull()
-    return tagged.groupBy("bridge").agg(
-        F.count(F.lit(1)).alias("links"),
-        F.count_if(F.col("vehicle_id").isNull()).alias("null_vehicle_links"),
-        F.count_if(dangling).alias("dangling_links"),
-        F.countDistinct(F.when(dangling, F.col("vehicle_id"))).alias("dangling_vehicles"),
+    none = F.lit(0).cast("long")
+    rows = data.links.groupBy("bridge").agg(
+        F.count(F.lit(1)).alias("links"), F.count_if(F.col("vehicle_id").isNull()).alias("null_vehicle_links")
     )
+    unknown = data.by_vehicle(data.links.select("bridge", "vehicle_id")).join(known_vehicles(data), "vehicle_id", "left_anti")
+    per_vehicle = unknown.groupBy("bridge", "vehicle_id").agg(F.count(F.lit(1)).alias("links"))
+    dangling = per_vehicle.groupBy("bridge").agg(F.sum("links").alias("dangling_links"), F.count(F.lit(1)).alias("dangling_vehicles"))
+    both = rows.select("*", none.alias("dangling_links"), none.alias("dangling_vehicles")).unionByName(
+        dangling.select("bridge", none.alias("links"), none.alias("null_vehicle_links"), "dangling_links", "dangling_vehicles")
+    )
+    counts = ("links", "null_vehicle_links", "dangling_links", "dangling_vehicles")
+    return both.groupBy("bridge").agg(*[F.sum(c).alias(c) for c in counts])
 
 
 def duplicate_links(data: VehicleData) -> DataFrame:

@@ -44,3 +44,7 @@ def test_top_configs(monkeypatch, data):
 
 def test_arm_coverage(monkeypatch, data):
     assert spread(monkeypatch, lk.arm_coverage, data)
+
+
+def test_dangling_vehicle_links(monkeypatch, data):
+    assert spread(monkeypatch, lk.dangling_vehicle_links, data)
