@@ -56,7 +56,8 @@ def dangling_vehicle_links(data: VehicleData) -> DataFrame:
 def duplicate_links(data: VehicleData) -> DataFrame:
     """Distinct link rows (all columns equal, NULLs equal) delivered at least twice."""
     return (
-        data.links.groupBy(*LINK_COLUMNS)
+        data.links.repartition(tasks_for(data.links), *LINK_COLUMNS)
+        .groupBy(*LINK_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )

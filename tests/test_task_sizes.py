@@ -48,3 +48,7 @@ def test_arm_coverage(monkeypatch, data):
 
 def test_dangling_vehicle_links(monkeypatch, data):
     assert spread(monkeypatch, lk.dangling_vehicle_links, data)
+
+
+def test_duplicate_links(monkeypatch, data):
+    assert spread(monkeypatch, lk.duplicate_links, data, "link_id")
