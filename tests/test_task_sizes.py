@@ -52,3 +52,7 @@ def test_dangling_vehicle_links(monkeypatch, data):
 
 def test_duplicate_links(monkeypatch, data):
     assert spread(monkeypatch, lk.duplicate_links, data, "link_id")
+
+
+def test_vehicle_fanout(monkeypatch, data):
+    assert spread(monkeypatch, vehicle.vehicle_fanout, data)
