@@ -111,11 +111,13 @@ def top_configs_per_arm(data: VehicleData, k: int = 5) -> DataFrame:
 def vehicle_config_lists(data: VehicleData) -> DataFrame:
     """One row per vehicle with, per bridge, its ascending distinct config ids
     (an empty list when it has none)."""
-    aggs = [
-        F.array_sort(F.collect_set(F.when(F.col("bridge") == a.bridge, F.col("config_id")))).alias(a.list_column)
-        for a in presets.ARMS
-    ]
-    lists = data.links.where(F.col("vehicle_id").isNotNull()).groupBy("vehicle_id").agg(*aggs)
+    links = data.by_vehicle(data.links.where(F.col("config_id").isNotNull()).select("bridge", "vehicle_id", "config_id")).distinct()
+    held = links.groupBy("vehicle_id").agg(F.array_sort(F.collect_list(F.struct("config_id", "bridge"))).alias("held"))
+
+    def of_bridge(name: str):
+        return F.filter("held", lambda x: x["bridge"] == name)["config_id"]
+
+    lists = held.select("vehicle_id", *[of_bridge(a.bridge).alias(a.list_column) for a in presets.ARMS])
     empty = F.array().cast("array<bigint>")
     return data.vehicles.select("vehicle_id").join(lists, "vehicle_id", "left").select(
         "vehicle_id", *[F.coalesce(a.list_column, empty).alias(a.list_column) for a in presets.ARMS]

@@ -56,3 +56,7 @@ def test_duplicate_links(monkeypatch, data):
 
 def test_vehicle_fanout(monkeypatch, data):
     assert spread(monkeypatch, vehicle.vehicle_fanout, data)
+
+
+def test_vehicle_config_lists(monkeypatch, data):
+    assert spread(monkeypatch, lk.vehicle_config_lists, data)
