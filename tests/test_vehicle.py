@@ -112,3 +112,10 @@ def test_sample_is_reproducible_across_partitionings(spark, data_dir):
 def test_wide_plan_shuffles_each_input_at_most_once(spark, data_dir):
     plan = jobs.build_full_vehicle(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") <= 1 + len(presets.ARMS)
+
+
+@pytest.mark.parametrize("as_text", [False, True])
+def test_wide_plan_joins_the_vehicles_to_their_bridges_once(spark, as_text):
+    plan = build_full_vehicle(small_case(spark), as_text=as_text)._jdf.queryExecution().optimizedPlan().toString()
+    key = "__root_key" if as_text else "VEHICLEID"
+    assert len([line for line in plan.splitlines() if "Join LeftOuter" in line and key in line]) == 1
