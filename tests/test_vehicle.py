@@ -1,9 +1,12 @@
 """The wide table and its arms on a hand-checked case and on the given tables."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from tablefeed import jobs, presets
+from tablefeed.operators.joins import denormalize
 from tablefeed.plans.vehicle import VehicleData, build_full_vehicle, full_vehicle_diff, vehicle_fanout
 
 
@@ -119,3 +122,17 @@ def test_wide_plan_joins_the_vehicles_to_their_bridges_once(spark, as_text):
     plan = build_full_vehicle(small_case(spark), as_text=as_text)._jdf.queryExecution().optimizedPlan().toString()
     key = "__root_key" if as_text else "VEHICLEID"
     assert len([line for line in plan.splitlines() if "Join LeftOuter" in line and key in line]) == 1
+
+
+def test_large_relations_and_missing_ids_give_the_same_combinations(spark):
+    data = small_case(spark)
+    unnamed = spark.createDataFrame([(11, "VehicleToBedConfig", 3, None, "s")], data.links.schema)
+    data = VehicleData(data.vehicles, data.links.unionByName(unnamed), data.relations)
+    root = data.vehicles.selectExpr("vehicle_id AS VEHICLEID", "make")
+    arms = [data.arm(presets.arm(b)) for b in ("VehicleToBedConfig", "VehicleToEngineConfig")]
+    rows = denormalize(root, "VEHICLEID", arms)
+    mixed = denormalize(root, "VEHICLEID", [arms[0], replace(arms[1], broadcast=False)])
+    assert rows.columns == mixed.columns
+    found = sorted(map(tuple, rows.collect()), key=repr)
+    assert found == sorted(map(tuple, mixed.collect()), key=repr)
+    assert sorted((r[2] for r in found if r[0] == 3), key=repr) == [99, None]
